@@ -57,6 +57,16 @@ def _positive(c: str) -> Column:
     return (F.col(c) > 0) & ~F.isnan(F.col(c))
 
 
+def positive_after_fill(c: str) -> Column:
+    """True when the value is above 0 once null and NaN count as 0."""
+    return F.coalesce(F.nanvl(F.col(c), F.lit(0.0)), F.lit(0.0)) > 0
+
+
+def kept_by_positive_rule() -> Column:
+    """The row filter of :func:`clean_positive_trips` as one condition on raw values."""
+    return positive_after_fill("passenger_count") & positive_after_fill("trip_distance")
+
+
 def keep_valid_trips(
     df: DataFrame, passengers: str = "passenger_count", distance: str = "trip_distance"
 ) -> DataFrame:
