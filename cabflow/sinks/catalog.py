@@ -25,3 +25,22 @@ def materialize_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def register_external_table(spark: SparkSession, name: str, schema, location: str,
+                            partition_cols: list[str]) -> DataFrame:
+    """(Re)declare ``name`` over the Parquet folder ``location`` with an explicit schema.
+
+    Partition folders already present are discovered at once, so the table
+    never reads as empty while the folder holds data.
+    """
+    if "." in name:
+        ensure_database(spark, name.split(".", 1)[0])
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = ", ".join(f"`{c}`" for c in partition_cols)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({parts}) LOCATION '{location}'"
+    )
+    spark.catalog.recoverPartitions(name)
+    return spark.table(name)
