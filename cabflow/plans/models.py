@@ -12,7 +12,7 @@ shuffle of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.codes import payment_type_code, payment_type_description
@@ -150,9 +150,22 @@ def stg_rides(source: DataFrame, is_test_run: bool = True) -> DataFrame:
     run only the 100 smallest tripids remain.
     """
     first = keep_first(drop_null_vendor(source), STAGING_KEY, SURVIVOR_ORDER)
+    return test_run_limit(typed_staging(first), is_test_run).select(*STAGING_COLUMNS)
+
+
+def survivor_order() -> Column:
+    """The staging survivor order of a source row as one comparable struct (nulls last)."""
+    fields = []
+    for i, c in enumerate(SURVIVOR_ORDER):
+        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
+    return F.struct(*fields)
+
+
+def typed_staging(first: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Staging columns typed and renamed from surviving source rows, plus ``carry`` columns."""
     vendor = truncate_int("vendorid")
     pickup = F.col("tpep_pickup_datetime")
-    staged = first.select(
+    return first.select(
         surrogate_key(vendor, wallclock_text(pickup)).alias("tripid"),
         vendor.alias("vendorid"),
         truncate_int("ratecode_id").alias("ratecode_id"),
@@ -166,8 +179,8 @@ def stg_rides(source: DataFrame, is_test_run: bool = True) -> DataFrame:
         *[as_cents(c).alias(c) for c in MONEY_COLUMNS],
         payment_type_code("payment_type").alias("payment_type"),
         payment_type_description("payment_type").alias("payment_type_description"),
+        *carry,
     )
-    return test_run_limit(staged, is_test_run).select(*STAGING_COLUMNS)
 
 
 def stg_service(spark: SparkSession, tables_dir: str, service: str, is_test_run: bool = True):
