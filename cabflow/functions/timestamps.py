@@ -80,3 +80,21 @@ def date_parts(date: Column | str) -> list[Column]:
 def file_month(source_file: Column | str) -> Column:
     """The 'YYYY-MM' a monthly file name carries, e.g. green_tripdata_2021-03.parquet."""
     return F.regexp_extract(_col(source_file), r"([0-9]{4}-[0-9]{2})", 1)
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def wallclock_as_instant(ts: Column | str) -> Column:
+    """A wall-clock time as the zoned timestamp of the same reading in UTC.
+
+    Event-time watermarks need zoned timestamps; mapping through UTC keeps
+    every wall-clock value, daylight-saving gaps included, one to one.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def instant_as_wallclock(ts: Column | str) -> Column:
+    """Inverse of :func:`wallclock_as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))
