@@ -22,6 +22,7 @@ from cabflow.sources import tables
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-14
 SQUARINGS = 3
+ROUNDS_PER_JOB = 4
 MAX_ROUNDS = 500
 
 
@@ -67,7 +68,7 @@ def _step(matrix: DataFrame, vector: DataFrame, offset: DataFrame) -> DataFrame:
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = DAMPING,
              tolerance: float = PAGERANK_TOLERANCE, squarings: int = SQUARINGS,
-             max_rounds: int = MAX_ROUNDS) -> DataFrame:
+             rounds_per_job: int = ROUNDS_PER_JOB, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """PageRank with uniform teleport; a zone without out-links jumps to every zone.
 
     The rank r solves r = (1-d)/N + d * (P^T r + (dangling mass)/N). The
@@ -80,9 +81,11 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = DAMPING,
     several steps: ``squarings`` doublings (S_2k = S_k + M^k S_k,
     M^2k = M^k M^k, each a join on the middle node over at most zones x
     zones entries) give Q = M^K and S = S_K with K = 2^squarings, and each
-    round x <- Q x + S then advances K steps. Rounds stop when no zone's x
-    moves by more than ``tolerance`` of its value. Every round's result is
-    checkpointed, so lineage stays one round long.
+    round x <- Q x + S then advances K steps. One Spark job runs
+    ``rounds_per_job`` rounds and checkpoints the result together with how
+    far the last round moved each zone, so lineage stays a few rounds long
+    and the convergence test reads only the checkpoint. Rounds stop when no
+    zone's x moved by more than ``tolerance`` of its value.
     """
     n = nodes.count()
     out_weight = links.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -97,14 +100,18 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = DAMPING,
         power = _checkpoint(_square(power))
     power = _maybe_broadcast(power)
     x = partial
-    for _ in range(max_rounds):
-        nxt = _checkpoint(_step(power, x, partial))
-        change = (
-            nxt.alias("a").join(x.alias("b"), "id")
-            .select(F.max(F.abs(F.col("a.x") - F.col("b.x")) / F.col("a.x")).alias("d"))
-            .first()["d"]
+    for _ in range(0, max_rounds, rounds_per_job):
+        before = x
+        for _ in range(rounds_per_job - 1):
+            before = _step(power, before, partial)
+        after = _step(power, before, partial)
+        block = _checkpoint(
+            after.join(before.select("id", F.col("x").alias("x_before")), "id").select(
+                "id", "x", (F.abs(F.col("x") - F.col("x_before")) / F.col("x")).alias("change")
+            )
         )
-        x = nxt
+        change = block.agg(F.max("change")).first()[0]
+        x = block.select("id", "x")
         if change is None or change <= tolerance:
             break
     norm = x.select(F.sum("x")).scalar()
