@@ -1,6 +1,6 @@
-"""Reports over the trip fact.
+"""Reports over the trip fact, and one over the raw rows for a column the fact drops.
 
-Every report is a grouped aggregation of ``fact_trips`` (is_test_run false).
+Every fact report is a grouped aggregation of ``fact_trips`` (is_test_run false).
 Aggregations are combined on the map side before their shuffle, so a hot
 pickup zone or a busy day costs one partial row per task, not one task. Windows
 (ranks, shares, trailing sums) run only over the already aggregated rows, whose
@@ -13,11 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.timestamps import month_start, pickup_date
+from cabflow.operators.joins import fits_broadcast
 from cabflow.plans.models import FACT_TRIPS_SQL, fact_from_tables
+from cabflow.plans.quality import TIMED_TRIPS_SQL
 from cabflow.sources import tables
 
 AIRPORT_SERVICE_ZONES = ["Airports", "ZAP"]
 
+# Bands of the pickup hour for travel times: (band, first hour, hour after the last).
+HOUR_BANDS = [
+    ("overnight", 0, 6),
+    ("morning_peak", 6, 10),
+    ("midday", 10, 16),
+    ("evening_peak", 16, 20),
+    ("evening", 20, 24),
+]
+
 
 def _trips() -> Column:
     return F.count(F.lit(1))
@@ -129,6 +140,39 @@ def trip_duration_percentiles(fact: DataFrame) -> DataFrame:
     )
 
 
+def hour_band(ts: Column) -> Column:
+    """The ``HOUR_BANDS`` name of a time's hour (null for a null time)."""
+    hour = F.hour(ts)
+    out = None
+    for name, first, end in HOUR_BANDS:
+        cond = (hour >= first) & (hour < end)
+        out = F.when(cond, name) if out is None else out.when(cond, name)
+    return out
+
+
+def zone_pair_travel_times(fact: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile of minutes per pickup zone, drop-off zone and hour band.
+
+    A routing estimate for every zone pair at each time of day. As in
+    :func:`trip_duration_percentiles`, each group's state is a count per
+    distinct duration, merged map-side, so a busy pair costs no more than a
+    quiet one with as many distinct durations.
+    """
+    valid = fact.where(F.col("dropoff_datetime") >= F.col("pickup_datetime"))
+    minutes = _duration_micros() / F.lit(60_000_000.0)
+    agg = valid.groupBy("pickup_zone_id", "dropoff_zone_id", hour_band(_pickup()).alias("hour_band")).agg(
+        _trips().alias("trips"), F.percentile(minutes, [0.5, 0.9]).alias("_q")
+    )
+    return agg.select(
+        "pickup_zone_id",
+        "dropoff_zone_id",
+        "hour_band",
+        "trips",
+        F.col("_q")[0].alias("median_min"),
+        F.col("_q")[1].alias("p90_min"),
+    )
+
+
 def vendor_daily_share(fact: DataFrame) -> DataFrame:
     daily = (
         fact.where(_pickup().isNotNull())
@@ -281,6 +325,44 @@ def payment_mix_by_service(fact: DataFrame) -> DataFrame:
     return counts.withColumn("share", _share("trips", "service_type", "pickup_month"))
 
 
+# --------------------------------------------------------------------------- raw rows
+
+
+def congestion_surcharge_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Congestion surcharge per service, pickup month and pickup borough.
+
+    ``trips`` are both services' raw rows with ``service``, ``pickup_datetime``,
+    ``PULocationID`` and ``congestion_surcharge``; every delivered row counts,
+    in the month of its pickup time (rows without one are left out). Rows with
+    a positive surcharge are charged, rows with a negative one are refunds, and
+    ``surcharge_total`` is the exact net sum. A pickup zone missing from the
+    lookup has a null borough.
+
+    The rows are first reduced per (service, month, pickup zone), which the
+    map side combines, so only that small result meets the zone lookup.
+    """
+    amount = F.nanvl(F.col("congestion_surcharge"), F.lit(None).cast("double"))
+    per_zone = (
+        trips.where(_pickup().isNotNull())
+        .groupBy("service", month_start(_pickup()).alias("pickup_month"), F.col("PULocationID").alias("_zone"))
+        .agg(
+            _trips().alias("trips"),
+            F.count_if(amount > 0).alias("charged_trips"),
+            F.count_if(amount < 0).alias("refunded_trips"),
+            F.sum(amount.cast("decimal(10,2)")).alias("surcharge_total"),
+        )
+    )
+    boroughs = zones.select(F.col("locationid").alias("_zone"), F.col("borough").alias("pickup_borough"))
+    boroughs = F.broadcast(boroughs) if fits_broadcast(boroughs) else boroughs
+    out = per_zone.join(boroughs, "_zone", "left").groupBy("service", "pickup_month", "pickup_borough").agg(
+        F.sum("trips").alias("trips"),
+        F.sum("charged_trips").alias("charged_trips"),
+        F.sum("refunded_trips").alias("refunded_trips"),
+        F.sum("surcharge_total").alias("surcharge_total"),
+    )
+    return out
+
+
 # --------------------------------------------------------------------------- entry points
 
 
@@ -300,6 +382,7 @@ run_hourly_demand_by_zone = _on_fact(hourly_demand_by_zone)
 run_weekday_hour_heatmap = _on_fact(weekday_hour_heatmap)
 run_avg_speed_by_hour = _on_fact(avg_speed_by_hour)
 run_trip_duration_percentiles = _on_fact(trip_duration_percentiles)
+run_zone_pair_travel_times = _on_fact(zone_pair_travel_times)
 run_vendor_daily_share = _on_fact(vendor_daily_share)
 run_monthly_zone_revenue = _on_fact(monthly_zone_revenue)
 run_zone_rank_by_revenue = _on_fact(zone_rank_by_revenue)
@@ -317,6 +400,11 @@ def run_zone_activity_calendar(spark: SparkSession, tables_dir: str) -> DataFram
     return zone_activity_calendar(fact_from_tables(spark, tables_dir), tables.taxi_zones(spark, tables_dir))
 
 
+def run_congestion_surcharge_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    trips = tables.both_services(spark, tables_dir, ["pickup_datetime", "PULocationID", "congestion_surcharge"])
+    return congestion_surcharge_by_borough(trips, tables.taxi_zones(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what each report returns.
 
@@ -368,6 +456,17 @@ SELECT service_type, pickup_borough, count(*) AS trips,
        quantile_cont({_MICROS} / 60000000.0, 0.9) AS p90_min
 FROM fact WHERE dropoff_datetime >= pickup_datetime GROUP BY 1, 2"""
 
+_BAND_SQL = "CASE " + " ".join(
+    f"WHEN hour(pickup_datetime) >= {first} AND hour(pickup_datetime) < {end} THEN '{name}'"
+    for name, first, end in HOUR_BANDS
+) + " END"
+
+ZONE_PAIR_TRAVEL_TIMES_SQL = f"""{_F}
+SELECT pickup_zone_id, dropoff_zone_id, {_BAND_SQL} AS hour_band, count(*) AS trips,
+       quantile_cont({_MICROS} / 60000000.0, 0.5) AS median_min,
+       quantile_cont({_MICROS} / 60000000.0, 0.9) AS p90_min
+FROM fact WHERE dropoff_datetime >= pickup_datetime GROUP BY 1, 2, 3"""
+
 VENDOR_DAILY_SHARE_SQL = f"""{_F},
 d AS (SELECT service_type, CAST(pickup_datetime AS DATE) AS pickup_date, vendorid, count(*) AS trips
       FROM fact WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2, 3)
@@ -452,3 +551,15 @@ PAYMENT_MIX_BY_SERVICE_SQL = f"""{_F},
 c AS (SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
              payment_type_description, count(*) AS trips FROM fact GROUP BY 1, 2, 3)
 SELECT *, trips / sum(trips) OVER (PARTITION BY service_type, pickup_month) AS share FROM c"""
+
+CONGESTION_SURCHARGE_BY_BOROUGH_SQL = f"""
+WITH t AS (SELECT service, pickup, PULocationID,
+                  CASE WHEN isnan(congestion_surcharge) THEN NULL ELSE congestion_surcharge END AS amount
+           FROM ({TIMED_TRIPS_SQL}) x WHERE pickup IS NOT NULL)
+SELECT service, CAST(date_trunc('month', pickup) AS DATE) AS pickup_month, z.Borough AS pickup_borough,
+       count(*) AS trips,
+       count(*) FILTER (WHERE amount > 0) AS charged_trips,
+       count(*) FILTER (WHERE amount < 0) AS refunded_trips,
+       sum(CAST(amount AS DECIMAL(10,2))) AS surcharge_total
+FROM t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+GROUP BY ALL"""

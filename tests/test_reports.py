@@ -11,6 +11,7 @@ CASES = [
     ("weekday_hour_heatmap", reports.weekday_hour_heatmap, reports.WEEKDAY_HOUR_HEATMAP_SQL),
     ("avg_speed_by_hour", reports.avg_speed_by_hour, reports.AVG_SPEED_BY_HOUR_SQL),
     ("trip_duration_percentiles", reports.trip_duration_percentiles, reports.TRIP_DURATION_PERCENTILES_SQL),
+    ("zone_pair_travel_times", reports.zone_pair_travel_times, reports.ZONE_PAIR_TRAVEL_TIMES_SQL),
     ("vendor_daily_share", reports.vendor_daily_share, reports.VENDOR_DAILY_SHARE_SQL),
     ("monthly_zone_revenue", reports.monthly_zone_revenue, reports.MONTHLY_ZONE_REVENUE_SQL),
     ("zone_rank_by_revenue", reports.zone_rank_by_revenue, reports.ZONE_RANK_BY_REVENUE_SQL),
@@ -52,3 +53,44 @@ def test_rollup_has_grand_total(setup):
     out = reports.revenue_rollup(fact)
     total = out.where("pickup_borough IS NULL AND service_type IS NULL").collect()
     assert len(total) == 1 and total[0]["trips"] == fact.count()
+
+
+def test_congestion_surcharge_by_borough(spark, setup):
+    folder, _, con = setup
+    out = reports.run_congestion_surcharge_by_borough(spark, folder)
+    assert_same_rows(out, con, reports.CONGESTION_SURCHARGE_BY_BOROUGH_SQL)
+
+
+def test_congestion_surcharge_on_built_rows(spark):
+    # Made-up rows: a charge, a refund, a null amount, a NaN amount, no pickup time and a zone outside the lookup.
+    import datetime as dt
+
+    t = dt.datetime(2021, 3, 5, 8, 30)
+    trips = spark.createDataFrame(
+        [
+            ("yellow", t, 1, 2.5),
+            ("yellow", t, 1, -2.5),
+            ("yellow", t, 1, None),
+            ("yellow", t, 1, float("nan")),
+            ("yellow", None, 1, 2.5),
+            ("green", t, 999, 2.75),
+        ],
+        "service string, pickup_datetime timestamp_ntz, PULocationID bigint, congestion_surcharge double",
+    )
+    zones = spark.createDataFrame([(1, "Harbor")], "locationid bigint, borough string")
+    rows = {(r.service, r.pickup_borough): r for r in reports.congestion_surcharge_by_borough(trips, zones).collect()}
+    assert set(rows) == {("yellow", "Harbor"), ("green", None)}
+    y = rows[("yellow", "Harbor")]
+    assert (y.trips, y.charged_trips, y.refunded_trips, float(y.surcharge_total)) == (4, 1, 1, 0.0)
+    assert y.pickup_month == dt.date(2021, 3, 1)
+    g = rows[("green", None)]
+    assert (g.trips, g.charged_trips, float(g.surcharge_total)) == (1, 1, 2.75)
+
+
+def test_hour_bands_cover_the_day(spark):
+    import datetime as dt
+
+    hours = spark.createDataFrame([(dt.datetime(2021, 1, 1, h, 59),) for h in range(24)], "t timestamp_ntz")
+    bands = [r[0] for r in hours.select(reports.hour_band(hours["t"])).collect()]
+    assert None not in bands
+    assert bands[0] == "overnight" and bands[8] == "morning_peak" and bands[23] == "evening"
