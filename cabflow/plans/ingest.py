@@ -282,6 +282,35 @@ def partition_stats(lake: DataFrame) -> DataFrame:
     )
 
 
+def compact_daily_lake(spark: SparkSession, lake: str, out: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write the daily lake at ``lake`` again at ``out`` with few, full files per day; return it.
+
+    Appends (a stream's micro-batches, repeated small loads) leave many small
+    files in a day folder. The copy gives every day ceil(rows / rows_per_file)
+    files, so one file for any ordinary day, while a very busy day is still
+    spread over several tasks. Rows and partition values are unchanged. The
+    lake is only read: the copy goes to a new folder ``out``, which readers
+    switch to once it is written. A lake written by a streaming file sink is
+    read through its log, so only committed files are copied.
+    """
+    if out.rstrip("/") == lake.rstrip("/"):
+        raise ValueError("the compacted copy needs a folder of its own")
+    rows = files.read_daily_lake(spark, lake)
+    per_day = rows.groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
+    write_daily_lake(rows, out, per_day, rows_per_file)
+    return files.read_daily_lake(spark, out)
+
+
+def files_per_day(lake: DataFrame) -> DataFrame:
+    """Number of data files in each day folder of a daily lake read from Parquet."""
+    return (
+        lake.select(*LAKE_PARTITIONS, F.col("_metadata.file_path").alias("_file"))
+        .distinct()
+        .groupBy(*LAKE_PARTITIONS)
+        .agg(F.count(F.lit(1)).alias("files"))
+    )
+
+
 # --------------------------------------------------------------------------- over the raw tables
 
 
