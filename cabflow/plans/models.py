@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.codes import payment_type_code, payment_type_description
 from cabflow.functions.keys import surrogate_key
 from cabflow.functions.numbers import as_cents, truncate_int
-from cabflow.functions.timestamps import parse_wallclock, wallclock_text
+from cabflow.functions.timestamps import month_start, parse_wallclock, wallclock_text
 from cabflow.functions.zones import relabel_service_zone
 from cabflow.operators.cleaning import (
     drop_null_vendor,
@@ -255,6 +255,42 @@ def fact_trips(spark: SparkSession, tables_dir: str, is_test_run: bool = False)
     return materialize_table(fact, "fact_trips", f"{run_dir(spark, 'fact-trips')}/fact_trips")
 
 
+# Rows per file that the month-partitioned fact aims at; smaller months get one file.
+FACT_ROWS_PER_FILE = 5_000_000
+FACT_PARTITIONS = ["service_type", "pickup_month"]
+
+
+def fact_trips_by_month(spark: SparkSession, tables_dir: str, is_test_run: bool = False,
+                        rows_per_file: int = FACT_ROWS_PER_FILE) -> DataFrame:
+    """Rebuild table ``fact_trips_by_month``: the trip fact partitioned by service and pickup month.
+
+    A report over some months then reads only their folders, for example
+    ``spark.table("fact_trips_by_month").where("pickup_month >= '2021-10-01'")``
+    (the scan shows them as PartitionFilters). Each (service, month) gets
+    ceil(rows / rows_per_file) files, its rows spread over them by trip key,
+    so a busy month is written by several tasks. Returns the table with the
+    fact's columns and ``pickup_month``.
+    """
+    fact = fact_from_tables(spark, tables_dir, is_test_run).withColumn(
+        "pickup_month", month_start("pickup_datetime")
+    )
+    months = fact.groupBy(*FACT_PARTITIONS).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_files")
+    )
+    months = F.broadcast(months) if fits_broadcast(months) else months
+    keyed = fact.join(months, [fact[c].eqNullSafe(months[c]) for c in FACT_PARTITIONS]).drop(
+        *[months[c] for c in FACT_PARTITIONS]
+    )
+    spread = F.pmod(F.xxhash64("tripid"), F.col("_files"))
+    laid_out = keyed.repartition(*[F.col(c) for c in FACT_PARTITIONS], spread).drop("_files")
+    path = f"{run_dir(spark, 'fact-trips-by-month')}/fact_trips_by_month"
+    (
+        laid_out.write.mode("overwrite").format("parquet").option("path", path)
+        .partitionBy(*FACT_PARTITIONS).saveAsTable("fact_trips_by_month")
+    )
+    return spark.table("fact_trips_by_month").select(*FACT_COLUMNS, "pickup_month")
+
+
 # --------------------------------------------------------------------------- build
 
 
@@ -398,3 +434,7 @@ JOIN z dz ON t.dropoff_location_id = dz.locationid
 
 
 FACT_TRIPS_SQL = fact_sql(is_test_run=False)
+
+FACT_TRIPS_BY_MONTH_SQL = (
+    f"SELECT *, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month FROM ({FACT_TRIPS_SQL}) f"
+)

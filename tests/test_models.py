@@ -56,3 +56,16 @@ def test_dedupe_is_independent_of_partitioning(spark, tiny):
     a = models.stg_rides(src, False)
     b = models.stg_rides(src.repartition(7, "fare_amount"), False)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_fact_by_month_matches_fact_and_prunes_months(spark, small, con):
+    table = models.fact_trips_by_month(spark, small)
+    assert_same_rows(table, con, models.FACT_TRIPS_BY_MONTH_SQL)
+    late = table.where("pickup_month >= DATE'2021-10-01'").select("tripid")
+    late.createOrReplaceTempView("late_months")
+    plan = spark.sql("EXPLAIN SELECT * FROM late_months").first()[0]
+    assert "PartitionFilters: [isnotnull(pickup_month" in plan
+    want = con.execute(
+        f"SELECT count(*) FROM ({models.FACT_TRIPS_BY_MONTH_SQL}) t WHERE pickup_month >= DATE '2021-10-01'"
+    ).fetchone()[0]
+    assert late.count() == want
