@@ -16,10 +16,17 @@ from cabflow.functions.timestamps import month_start, pickup_date
 from cabflow.operators.joins import fits_broadcast
 from cabflow.plans.models import FACT_TRIPS_SQL, fact_from_tables
 from cabflow.plans.quality import TIMED_TRIPS_SQL
+from cabflow.session import shared_dir
 from cabflow.sources import tables
 
 AIRPORT_SERVICE_ZONES = ["Airports", "ZAP"]
 
+# Fare-per-mile outliers: fences lie this many interquartile ranges beyond the
+# quartiles; pairs with fewer trips get no fences; rank accuracy of the quartiles.
+FENCE_WIDTH = 1.5
+MIN_PAIR_TRIPS = 10
+QUARTILE_ACCURACY = 10_000
+
 # Bands of the pickup hour for travel times: (band, first hour, hour after the last).
 HOUR_BANDS = [
     ("overnight", 0, 6),
@@ -173,6 +180,64 @@ def zone_pair_travel_times(fact: DataFrame) -> DataFrame:
     )
 
 
+def fare_per_mile_outliers(fact: DataFrame, min_trips: int = MIN_PAIR_TRIPS,
+                           accuracy: int = QUARTILE_ACCURACY) -> DataFrame:
+    """Trips whose fare per mile lies outside their zone pair's interquartile fences.
+
+    Meter and distance errors show up as fares per mile far from what the
+    same route usually costs. For every (pickup zone, drop-off zone) with at
+    least ``min_trips`` trips of positive distance and known fare, the
+    quartiles Q1 and Q3 of fare per mile give the fences
+    Q1 - 1.5 (Q3 - Q1) and Q3 + 1.5 (Q3 - Q1); every trip of the pair beyond
+    them is returned with the pair's figures and the side it falls on.
+
+    Fares per mile are continuous, so exact quartiles would hold a busy
+    pair's every distinct value in one task. ``percentile_approx`` keeps a
+    bounded sketch per pair instead, merged map-side, whose rank error is at
+    most 1/``accuracy`` of the pair's trips (exact for pairs of up to about
+    ``accuracy`` trips). The fences, one row per zone pair, are checkpointed
+    and broadcast back to the trips when their size allows.
+    """
+    pair = ["pickup_zone_id", "dropoff_zone_id"]
+    priced = fact.where((F.col("trip_distance") > 0) & F.col("fare_amount").isNotNull()).withColumn(
+        "fare_per_mile", F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double")
+    )
+    quartiles = priced.groupBy(*pair).agg(
+        _trips().alias("pair_trips"),
+        F.percentile_approx("fare_per_mile", [0.25, 0.75], accuracy).alias("_q"),
+    ).where(F.col("pair_trips") >= min_trips)
+    q1, q3 = F.col("_q")[0], F.col("_q")[1]
+    spread = F.lit(FENCE_WIDTH) * (q3 - q1)
+    fences = quartiles.select(
+        *pair,
+        "pair_trips",
+        q1.alias("q1_per_mile"),
+        q3.alias("q3_per_mile"),
+        (q1 - spread).alias("low_fence"),
+        (q3 + spread).alias("high_fence"),
+    )
+    shared_dir(fact.sparkSession)
+    fences = fences.checkpoint(eager=True)
+    fences = F.broadcast(fences) if fits_broadcast(fences) else fences
+    fare = F.col("fare_per_mile")
+    flagged = priced.join(fences, pair).where((fare < F.col("low_fence")) | (fare > F.col("high_fence")))
+    return flagged.select(
+        "service_type",
+        "tripid",
+        *pair,
+        "pickup_datetime",
+        "trip_distance",
+        "fare_amount",
+        "fare_per_mile",
+        "pair_trips",
+        "q1_per_mile",
+        "q3_per_mile",
+        "low_fence",
+        "high_fence",
+        F.when(fare < F.col("low_fence"), "low").otherwise("high").alias("side"),
+    )
+
+
 def vendor_daily_share(fact: DataFrame) -> DataFrame:
     daily = (
         fact.where(_pickup().isNotNull())
@@ -383,6 +448,7 @@ run_weekday_hour_heatmap = _on_fact(weekday_hour_heatmap)
 run_avg_speed_by_hour = _on_fact(avg_speed_by_hour)
 run_trip_duration_percentiles = _on_fact(trip_duration_percentiles)
 run_zone_pair_travel_times = _on_fact(zone_pair_travel_times)
+run_fare_per_mile_outliers = _on_fact(fare_per_mile_outliers)
 run_vendor_daily_share = _on_fact(vendor_daily_share)
 run_monthly_zone_revenue = _on_fact(monthly_zone_revenue)
 run_zone_rank_by_revenue = _on_fact(zone_rank_by_revenue)

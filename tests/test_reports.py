@@ -94,3 +94,62 @@ def test_hour_bands_cover_the_day(spark):
     bands = [r[0] for r in hours.select(reports.hour_band(hours["t"])).collect()]
     assert None not in bands
     assert bands[0] == "overnight" and bands[8] == "morning_peak" and bands[23] == "evening"
+
+
+def _rank_bounds_hold(values, q, p):
+    import numpy as np
+
+    v = np.sort(np.asarray(values))
+    below, upto = np.searchsorted(v, q, "left"), np.searchsorted(v, q, "right")
+    return below <= p * len(v) + 1e-9 and upto >= p * len(v) - 1e-9
+
+
+def test_fare_per_mile_outliers_against_brute_force(spark, setup):
+    folder, fact, _ = setup
+    out = reports.fare_per_mile_outliers(fact).toPandas()
+    trips = (
+        fact.where("trip_distance > 0 AND fare_amount IS NOT NULL")
+        .selectExpr("tripid", "service_type", "pickup_zone_id", "dropoff_zone_id",
+                    "CAST(fare_amount AS DOUBLE) / CAST(trip_distance AS DOUBLE) AS fpm")
+        .toPandas()
+    )
+    fences = out.drop_duplicates(["pickup_zone_id", "dropoff_zone_id"]).set_index(["pickup_zone_id", "dropoff_zone_id"])
+    flagged = set()
+    for key, group in trips.groupby(["pickup_zone_id", "dropoff_zone_id"]):
+        if key not in fences.index:
+            continue
+        f = fences.loc[key]
+        assert f["pair_trips"] == len(group) >= reports.MIN_PAIR_TRIPS
+        assert _rank_bounds_hold(group["fpm"], f["q1_per_mile"], 0.25)
+        assert _rank_bounds_hold(group["fpm"], f["q3_per_mile"], 0.75)
+        iqr = f["q3_per_mile"] - f["q1_per_mile"]
+        assert abs(f["low_fence"] - (f["q1_per_mile"] - 1.5 * iqr)) < 1e-9
+        outside = group[(group["fpm"] < f["low_fence"]) | (group["fpm"] > f["high_fence"])]
+        flagged |= set(zip(outside["service_type"], outside["tripid"]))
+    assert set(zip(out["service_type"], out["tripid"])) == flagged
+    assert len(out) == len(flagged)
+
+
+def test_fare_per_mile_outliers_on_built_rows(spark):
+    # Made-up trips: one route of twelve ordinary fares, one far too high and one far too low,
+    # a zero-distance trip, and a route with too few trips for fences.
+    import datetime as dt
+    from decimal import Decimal
+
+    t = dt.datetime(2021, 5, 1, 9, 0)
+    rows = [(f"a{i}", "Green", 1, 2, t, Decimal("2.00"), Decimal(f"{6 + i % 3}.00")) for i in range(12)]
+    rows += [
+        ("high", "Green", 1, 2, t, Decimal("2.00"), Decimal("90.00")),
+        ("low", "Green", 1, 2, t, Decimal("2.00"), Decimal("0.50")),
+        ("nodist", "Green", 1, 2, t, Decimal("0.00"), Decimal("500.00")),
+    ]
+    rows += [(f"b{i}", "Yellow", 3, 4, t, Decimal("1.00"), Decimal("999.00")) for i in range(3)]
+    fact = spark.createDataFrame(
+        rows,
+        "tripid string, service_type string, pickup_zone_id bigint, dropoff_zone_id bigint, "
+        "pickup_datetime timestamp_ntz, trip_distance decimal(10,2), fare_amount decimal(10,2)",
+    )
+    out = {r.tripid: r for r in reports.fare_per_mile_outliers(fact).collect()}
+    assert set(out) == {"high", "low"}
+    assert out["high"].side == "high" and out["low"].side == "low"
+    assert out["high"].pair_trips == 14
