@@ -238,6 +238,68 @@ def fare_per_mile_outliers(fact: DataFrame, min_trips: int = MIN_PAIR_TRIPS,
     )
 
 
+def _hour_index(ts: Column) -> Column:
+    """Hours since 1970-01-01 00:00 of a wall-clock time, from its date and hour (no time zone)."""
+    return F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)
+
+
+def _hour_of_index(index: Column) -> Column:
+    """The wall-clock time at the start of an hour index."""
+    day = F.date_from_unix_date(F.floor(index / 24).cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day), F.pmod(index, F.lit(24)).cast("int"),
+        F.lit(0), F.lit(0).cast("decimal(8,6)"),
+    )
+
+
+def borough_hourly_occupancy(fact: DataFrame) -> DataFrame:
+    """Trips in progress per pickup borough and clock hour, as runs of hours with one count.
+
+    A trip is in progress in every clock hour from its pickup's hour to its
+    drop-off's hour, both included (trips with a missing time or a drop-off
+    before the pickup are left out). Each row says that from ``hour_start``
+    for ``hours`` consecutive hours, ``vehicles`` trips of the borough were in
+    progress; hours with none are not listed, and neighbouring runs differ.
+
+    Every trip becomes two events, +1 at its first hour and -1 at the hour
+    after its last, summed per (borough, hour) on the map side; hours are
+    counted on the wall clock (days since 1970 x 24 + hour), so a daylight
+    saving change neither drops nor doubles an hour. A running sum
+    over each borough's event hours gives the count. The work grows with trips
+    and event hours, never with how long a trip lasts, so a bad drop-off years
+    after its pickup adds two events, not years of rows.
+    """
+    timed = fact.where(
+        _pickup().isNotNull()
+        & F.col("dropoff_datetime").isNotNull()
+        & (F.col("dropoff_datetime") >= _pickup())
+    )
+    first = _hour_index(_pickup())
+    after = _hour_index(F.col("dropoff_datetime")) + 1
+    events = timed.select(
+        "pickup_borough",
+        F.explode(
+            F.array(
+                F.struct(first.alias("hour"), F.lit(1).alias("delta")),
+                F.struct(after.alias("hour"), F.lit(-1).alias("delta")),
+            )
+        ).alias("e"),
+    )
+    deltas = (
+        events.groupBy("pickup_borough", F.col("e.hour").alias("hour"))
+        .agg(F.sum(F.col("e.delta")).alias("delta"))
+        .where(F.col("delta") != 0)
+    )
+    hours = Window.partitionBy("pickup_borough").orderBy("hour")
+    runs = deltas.select(
+        "pickup_borough",
+        _hour_of_index(F.col("hour")).alias("hour_start"),
+        (F.lead("hour").over(hours) - F.col("hour")).alias("hours"),
+        F.sum("delta").over(hours.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("vehicles"),
+    )
+    return runs.where(F.col("vehicles") > 0)
+
+
 def vendor_daily_share(fact: DataFrame) -> DataFrame:
     daily = (
         fact.where(_pickup().isNotNull())
@@ -449,6 +511,7 @@ run_avg_speed_by_hour = _on_fact(avg_speed_by_hour)
 run_trip_duration_percentiles = _on_fact(trip_duration_percentiles)
 run_zone_pair_travel_times = _on_fact(zone_pair_travel_times)
 run_fare_per_mile_outliers = _on_fact(fare_per_mile_outliers)
+run_borough_hourly_occupancy = _on_fact(borough_hourly_occupancy)
 run_vendor_daily_share = _on_fact(vendor_daily_share)
 run_monthly_zone_revenue = _on_fact(monthly_zone_revenue)
 run_zone_rank_by_revenue = _on_fact(zone_rank_by_revenue)

@@ -153,3 +153,60 @@ def test_fare_per_mile_outliers_on_built_rows(spark):
     assert set(out) == {"high", "low"}
     assert out["high"].side == "high" and out["low"].side == "low"
     assert out["high"].pair_trips == 14
+
+
+def _hours_of_runs(rows):
+    import pandas as pd
+
+    out = {}
+    for r in rows:
+        for k in range(r["hours"]):
+            out[(r["pickup_borough"], pd.Timestamp(r["hour_start"]) + pd.Timedelta(hours=k))] = r["vehicles"]
+    return out
+
+
+def test_borough_hourly_occupancy_against_brute_force(spark, setup):
+    import pandas as pd
+
+    _, fact, _ = setup
+    runs = reports.borough_hourly_occupancy(fact).collect()
+    trips = fact.select("pickup_borough", "pickup_datetime", "dropoff_datetime").toPandas()
+    trips = trips.dropna()
+    trips = trips[trips["dropoff_datetime"] >= trips["pickup_datetime"]]
+    want = {}
+    for b, p, d in trips.itertuples(index=False):
+        h, last = pd.Timestamp(p).floor("h"), pd.Timestamp(d).floor("h")
+        while h <= last:
+            want[(b, h)] = want.get((b, h), 0) + 1
+            h += pd.Timedelta(hours=1)
+    assert _hours_of_runs([r.asDict() for r in runs]) == want
+    by_borough = {}
+    for r in sorted(runs, key=lambda r: (r["pickup_borough"], r["hour_start"])):
+        prev = by_borough.get(r["pickup_borough"])
+        if prev is not None and prev["hour_start"] + pd.Timedelta(hours=prev["hours"]) == r["hour_start"]:
+            assert prev["vehicles"] != r["vehicles"]
+        by_borough[r["pickup_borough"]] = r
+
+
+def test_borough_hourly_occupancy_on_built_rows(spark):
+    # Made-up trips: one across three hours, one inside an hour, one ending before it starts,
+    # and one whose drop-off lies years later (two events, one long run).
+    import datetime as dt
+
+    t = dt.datetime
+    fact = spark.createDataFrame(
+        [
+            ("Harbor", t(2021, 1, 1, 8, 50), t(2021, 1, 1, 10, 5)),
+            ("Harbor", t(2021, 1, 1, 9, 10), t(2021, 1, 1, 9, 40)),
+            ("Harbor", t(2021, 1, 1, 12, 0), t(2021, 1, 1, 11, 0)),
+            ("Ridge", t(2021, 1, 1, 0, 0), t(2025, 1, 1, 0, 30)),
+        ],
+        "pickup_borough string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz",
+    )
+    runs = sorted(tuple(r) for r in reports.borough_hourly_occupancy(fact).collect())
+    assert runs == [
+        ("Harbor", t(2021, 1, 1, 8), 1, 1),
+        ("Harbor", t(2021, 1, 1, 9), 1, 2),
+        ("Harbor", t(2021, 1, 1, 10), 1, 1),
+        ("Ridge", t(2021, 1, 1, 0), (t(2025, 1, 1, 1) - t(2021, 1, 1)) // dt.timedelta(hours=1), 1),
+    ]
