@@ -91,13 +91,13 @@ def repeats(hashes: np.ndarray, docs: np.ndarray, positions: np.ndarray) -> np.n
     return again
 
 
-def _hash_windows(parts: int, window: int):
+def _hash_windows(parts: int, doc_parts: int, window: int):
     def settle(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         hashes, docs, positions = (np.concatenate(x) for x in zip(*held, strict=True))
         again = repeats(hashes, docs, positions)
         first = ~again
         yield _rows(hash_part(hashes[first], parts), hashes[first], docs[first], positions[first])
-        yield _rows(doc_part(docs[again], parts), None, docs[again], positions[again])
+        yield _rows(doc_part(docs[again], doc_parts), None, docs[again], positions[again])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -122,7 +122,7 @@ def _hash_windows(parts: int, window: int):
     return run
 
 
-def _mark(parts: int):
+def _mark(doc_parts: int):
     def mark(table: pa.Table) -> pa.Table:
         found, passed = [], []
         for row in table.to_pylist():
@@ -137,7 +137,7 @@ def _mark(parts: int):
             passed.append((docs[again], positions[again]))
         docs, positions = (np.concatenate(x) for x in zip(*passed, strict=True))
         order = np.lexsort((positions, docs))
-        batch = _rows(doc_part(docs[order], parts), None, docs[order], positions[order])
+        batch = _rows(doc_part(docs[order], doc_parts), None, docs[order], positions[order])
         return pa.Table.from_batches([batch]).drop_columns(["hashes"])
 
     return mark
@@ -209,16 +209,17 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
     space. Null and short texts lose nothing; further columns are ignored.
     """
     parts = slice_count(docs.sparkSession)
+    doc_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = ids_and_texts(docs)
     marks = (
-        texts.mapInArrow(_hash_windows(parts, window), _PLACES)
+        texts.mapInArrow(_hash_windows(parts, doc_parts, window), _PLACES)
         .groupBy("part")
-        .applyInArrow(_mark(parts), "part int, docs binary, positions binary")
+        .applyInArrow(_mark(doc_parts), "part int, docs binary, positions binary")
     )
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part = doc_part(batch.column("doc_id").to_numpy(), parts).astype(np.int32)
+            part = doc_part(batch.column("doc_id").to_numpy(), doc_parts).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns], ["part", "doc_id", "text"])
 
     numbered = texts.mapInArrow(number, "part int, doc_id bigint, text string")
