@@ -162,8 +162,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns."""
-    kept = duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    dropped = duplicate_groups(docs).where("not kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ its words and n-grams.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -203,5 +204,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, model: SubwordModel, keep_from: float = KEEP_FROM) -> DataFrame:
     """The documents whose score reaches ``keep_from``, with all their columns."""
-    good = score(docs, model).where(F.col("score") >= keep_from).select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+    shared = docs.sparkSession.sparkContext.broadcast(model.evidence())
+    offset = float(model.bias[1] - model.bias[0])
+    least = math.log(keep_from / (1 - keep_from))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            logit = offset + evidence_per_text(*text_bytes(chunk.column("text")), shared.value)
+            yield chunk.filter(pa.array(logit >= least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -277,7 +277,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 def distinct_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group of near duplicates (the smallest ``doc_id``), with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi")
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
