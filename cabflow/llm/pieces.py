@@ -34,7 +34,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 NEVER = 1 << 30
 PROBE_BITS = 20
 MEMORY_BITS = 21
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 DECODED_AT_ONCE = 500
 
 
