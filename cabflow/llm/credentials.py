@@ -21,6 +21,7 @@ the share of false reports.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,9 +170,11 @@ def evidence_threshold(tokens: DataFrame, false_share: float = FALSE_SHARE) -> f
     return least
 
 
-def find_credentials(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
+def find_credentials(docs: DataFrame, false_share: float = FALSE_SHARE, name: str = "credentials") -> DataFrame:
     """All columns of ``docs`` plus ``credentials``: (start, place, end, kind) by start, end exclusive.
 
+    A column of that ``name`` in ``docs`` is replaced.
+
     ``place`` orders kinds that start together. Places count code points.
     Random-looking tokens are reported where they overlap no pattern's match.
     Null and empty texts have none.
@@ -195,12 +198,13 @@ def find_credentials(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataF
         )
         return F.concat(spans, F.transform(new, lambda t: t["span"]))
 
-    return docs.withColumn("credentials", F.array_sort(F.transform(F.array(known), added)[0]))
+    return docs.withColumn(name, F.array_sort(F.transform(F.array(known), added)[0]))
 
 
 def redact(docs: DataFrame, mark: str = REDACTED) -> DataFrame:
     """The same documents with every credential in ``text`` replaced by ``mark``."""
-    found = find_credentials(docs)
+    name = f"credentials_{uuid.uuid4().hex}"
+    found = find_credentials(docs, name=name)
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
 
@@ -212,8 +216,8 @@ def redact(docs: DataFrame, mark: str = REDACTED) -> DataFrame:
     def finish(state: Column) -> Column:
         return F.concat(F.array_join(state["kept"], ""), F.substring(text, state["at"] + 1, F.length(text)))
 
-    redacted = F.when(F.size("credentials") > 0, F.aggregate("credentials", start, step, finish)).otherwise(text)
-    return found.withColumn("text", redacted).drop("credentials")
+    redacted = F.when(F.size(name) > 0, F.aggregate(name, start, step, finish)).otherwise(text)
+    return found.withColumn("text", redacted).drop(name)
 
 
 def _written(spans: Column) -> Column:
