@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WALLCLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,27 +25,14 @@ def try_parse_wallclock(text: Column | str) -> Column:
     real calendar date with hour 0-23 and minute and second 0-59.
     """
     t = _col(text)
-
-    def part(start: int, length: int) -> Column:
-        return t.substr(start, length).try_cast("int")
-
-    hour, minute, second = part(12, 2), part(15, 2), part(18, 2)
-    well_formed = t.rlike(_WALLCLOCK_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(
-        well_formed,
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second),
-    )
+    return F.when(t.rlike(_WALLCLOCK_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_wallclock(text: Column | str) -> Column:
     """Like :func:`try_parse_wallclock`, but a non-null text that does not parse fails the job."""
     t = _col(text)
-    parsed = try_parse_wallclock(t)
-    return (
-        F.when(t.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit("unparseable wall-clock time: "), t)))
-    )
+    failure = F.raise_error(F.concat(F.lit("unparseable wall-clock time: "), t)).cast("timestamp_ntz")
+    return F.coalesce(try_parse_wallclock(t), F.when(t.isNotNull(), failure))
 
 
 def wallclock_text(ts: Column | str) -> Column:

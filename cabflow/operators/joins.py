@@ -5,15 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only while its row count stays below this bound;
-# above it the join falls back to a shuffle join chosen by the optimizer.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def zone_role(zones: DataFrame, prefix: str) -> DataFrame:
     """The dimension's four columns renamed for one trip end (``pickup_zone_id`` ...)."""
@@ -25,19 +16,14 @@ def zone_role(zones: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def join_zone(
-    trips: DataFrame, zones: DataFrame, trip_col: str, prefix: str, broadcastable: bool = True
-) -> DataFrame:
+def join_zone(trips: DataFrame, zones: DataFrame, trip_col: str, prefix: str) -> DataFrame:
     """Inner equi-join of one trip end with the dimension; null or unmatched ids drop the trip."""
-    side = zone_role(zones, prefix)
-    if broadcastable:
-        side = F.broadcast(side)
-    return trips.join(side, F.col(trip_col) == F.col(f"{prefix}_zone_id"), "inner")
+    return trips.join(zone_role(zones, prefix), F.col(trip_col) == F.col(f"{prefix}_zone_id"), "inner")
 
 
-def join_pickup_zone(trips: DataFrame, zones: DataFrame, broadcastable: bool = True) -> DataFrame:
-    return join_zone(trips, zones, "pickup_locationid", "pickup", broadcastable)
+def join_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    return join_zone(trips, zones, "pickup_locationid", "pickup")
 
 
-def join_dropoff_zone(trips: DataFrame, zones: DataFrame, broadcastable: bool = True) -> DataFrame:
-    return join_zone(trips, zones, "dropoff_location_id", "dropoff", broadcastable)
+def join_dropoff_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    return join_zone(trips, zones, "dropoff_location_id", "dropoff")

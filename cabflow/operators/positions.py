@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.operators.joins import fits_broadcast
-
 # Rows of one physical Parquet file numbered together; bounds the largest window group.
 CHUNK_ROWS = 1 << 20
 
@@ -33,7 +31,5 @@ def with_source_row_index(
     chunks = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(file_col).orderBy("_path", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    if fits_broadcast(chunks):
-        chunks = F.broadcast(chunks)
     joined = ranked.join(chunks, keys)
     return joined.withColumn(name, (F.col("_offset") + F.col("_rank")).cast("bigint")).select(*df.columns, name)

@@ -14,15 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators.joins import fits_broadcast
 from cabflow.plans.models import fact_from_tables
 from cabflow.session import shared_dir
 from cabflow.sources import tables
 
 DAMPING = 0.85
-PAGERANK_TOLERANCE = 1e-14
-SQUARINGS = 3
-ROUNDS_PER_JOB = 4
+PAGERANK_TOLERANCE = 1e-12
 MAX_ROUNDS = 500
 
 
@@ -38,84 +35,43 @@ def flow_links(fact: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def _square(matrix: DataFrame) -> DataFrame:
-    """Matrix product of (src, dst, p) with itself: a join on the middle node."""
-    left = matrix.select(F.col("src"), F.col("dst").alias("mid"), F.col("p").alias("p1"))
-    right = matrix.select(F.col("src").alias("mid"), F.col("dst"), F.col("p").alias("p2"))
-    return left.join(right, "mid").groupBy("src", "dst").agg(F.sum(F.col("p1") * F.col("p2")).alias("p"))
-
-
-def _add(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).groupBy("id").agg(F.sum("x").alias("x"))
-
-
-def _step(matrix: DataFrame, vector: DataFrame, offset: DataFrame) -> DataFrame:
-    """matrix * vector + offset, both vectors as (id, x)."""
-    moved = vector.join(matrix, vector["id"] == matrix["src"]).select(
-        F.col("dst").alias("id"), (F.col("x") * F.col("p")).alias("x")
-    )
-    return _add(moved, offset)
-
-
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = DAMPING,
-             tolerance: float = PAGERANK_TOLERANCE, squarings: int = SQUARINGS,
-             rounds_per_job: int = ROUNDS_PER_JOB, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+             tolerance: float = PAGERANK_TOLERANCE, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """PageRank with uniform teleport; a zone without out-links jumps to every zone.
 
-    The rank r solves r = (1-d)/N + d * (P^T r + (dangling mass)/N). The
-    dangling and teleport terms are the same for every zone, so r is
-    proportional to the fixed point x of x = M x + b, with M = d * P^T over
-    real links only and b = 1/N everywhere; r = x / sum(x). That iteration
-    needs no global sum per round.
-
-    The fixed point converges like d^k, so rounds are made to count for
-    several steps: ``squarings`` doublings (S_2k = S_k + M^k S_k,
-    M^2k = M^k M^k, each a join on the middle node over at most zones x
-    zones entries) give Q = M^K and S = S_K with K = 2^squarings, and each
-    round x <- Q x + S then advances K steps. One Spark job runs
-    ``rounds_per_job`` rounds and checkpoints the result together with how
-    far the last round moved each zone, so lineage stays a few rounds long
-    and the convergence test reads only the checkpoint. Rounds stop when no
-    zone's x moved by more than ``tolerance`` of its value.
+    Every round moves rank along the real links only. What does not arrive
+    anywhere sat on zones without out-links and is spread evenly. Rounds stop
+    when no zone's rank moves by more than ``tolerance`` of its value; if
+    ``max_rounds`` do not suffice, the job fails.
     """
     n = nodes.count()
+    if not n:
+        return nodes.select(F.col("id").alias("zone_id"), F.lit(0.0).alias("rank"))
     out_weight = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    power = _checkpoint(
-        links.join(out_weight, "src").select(
-            "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p")
+    shares = _checkpoint(links.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"))
+    for _ in range(max_rounds):
+        arriving = (
+            ranks.join(shares, F.col("id") == F.col("src"))
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("rank") * F.col("p")).alias("arriving"))
         )
-    )
-    partial = _checkpoint(nodes.select("id", F.lit(1.0 / n).alias("x")))
-    for _ in range(squarings):
-        partial = _checkpoint(_step(power, partial, partial))
-        power = _checkpoint(_square(power))
-    power = _maybe_broadcast(power)
-    x = partial
-    for _ in range(0, max_rounds, rounds_per_job):
-        before = x
-        for _ in range(rounds_per_job - 1):
-            before = _step(power, before, partial)
-        after = _step(power, before, partial)
-        block = _checkpoint(
-            after.join(before.select("id", F.col("x").alias("x_before")), "id").select(
-                "id", "x", (F.abs(F.col("x") - F.col("x_before")) / F.col("x")).alias("change")
+        moved = _checkpoint(
+            ranks.join(arriving, "id", "left").select(
+                "id", F.col("rank").alias("before"), F.coalesce("arriving", F.lit(0.0)).alias("arriving")
             )
         )
-        change = block.agg(F.max("change")).first()[0]
-        x = block.select("id", "x")
-        if change is None or change <= tolerance:
-            break
-    norm = x.select(F.sum("x")).scalar()
-    return x.select(F.col("id").alias("zone_id"), (F.col("x") / norm).alias("rank"))
+        spread = 1 - moved.agg(F.sum("arriving")).first()[0]
+        after = (1 - damping) / n + damping * (F.col("arriving") + spread / n)
+        ranks = moved.select("id", after.alias("rank"))
+        if moved.agg(F.max(F.abs(after - F.col("before")) / after)).first()[0] <= tolerance:
+            return ranks.withColumnRenamed("id", "zone_id")
+    raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
 
 
 def zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,8 +95,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
     always name a node of the same component, so the rounds stop once no
     label changes, with every label the component's minimum.
     """
-    edges = undirected_links(links)
-    edges = _maybe_broadcast(_checkpoint(edges))
+    edges = _checkpoint(undirected_links(links))
     label = _checkpoint(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         offered = label.join(edges, label["id"] == edges["src"]).select(
@@ -161,6 +116,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
         label = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return label.join(sizes, "label").select(
         F.col("id").alias("zone_id"), F.col("label").alias("component_id"), "component_size"

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.timestamps import file_month, pickup_date
-from cabflow.operators.joins import fits_broadcast
 from cabflow.session import run_dir
 from cabflow.sources import tables
 
@@ -311,8 +310,7 @@ def zone_week_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)),
         lambda h: F.coalesce(F.col("by_hour")[h], F.lit(0)).cast("double") / F.col("trips"),
     )
-    side = F.broadcast(zones) if fits_broadcast(zones) else zones
-    return per_zone.join(side, "zone_id").select(
+    return per_zone.join(zones, "zone_id").select(
         "zone_id", "borough", "zone", "trips", array_to_vector(shares).alias("profile")
     )
 

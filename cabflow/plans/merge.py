@@ -1,28 +1,25 @@
 """Merging newly delivered trips into a stored trip fact by trip key.
 
-The store holds every staged survivor, one row per (service_type, tripid),
-with both ends' zone attributes and ``in_fact`` telling whether both ends
-are known zones; the trip fact is the ``in_fact`` rows. Keeping survivors
-whose zones are unknown matters: a later row of the same key that comes
-first in the survivor order must replace the stored row, and it may change
-whether the trip belongs in the fact at all.
-
-The store is partitioned by (service_type, pickup_date). A trip key fixes its
-pickup time, so a merge reads and rewrites only the partitions of the dates
-the new rows carry; every other partition keeps its files. Merging the same
-rows again changes nothing, because a key keeps the minimum of its rows in the
-survivor order.
+The store is a folder of batches. A merge stages the delivered rows and writes
+their survivors, one row per (service_type, tripid), as one batch; files
+written before are never touched. Reading the store keeps, for each key, the
+row that comes first in the survivor order over all batches. Delivering a
+batch again replaces its own folder, and rows that are merged twice change
+nothing. :func:`compact_store` folds all batches into a new store.
+
+Survivors carry both ends' zone attributes and ``in_fact``, which tells whether
+both ends are known zones; the trip fact is the ``in_fact`` rows. Survivors
+with unknown zones are kept because a row of the same key from another batch
+may replace them, or be replaced by them.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators.cleaning import drop_null_vendor, known_zones
-from cabflow.operators.joins import fits_broadcast, zone_role
+from cabflow.operators.joins import zone_role
 from cabflow.plans.models import (
     SERVICE_LABELS,
     STAGING_KEY,
@@ -37,7 +34,7 @@ from cabflow.session import run_dir
 from cabflow.sources import tables
 from cabflow.sources.tables import SERVICES
 
-PARTITIONS = ["service_type", "pickup_date"]
+BATCH = "batch"
 MERGE_KEY = ["service_type", "tripid"]
 _ZONE_COLUMNS = [f"{end}_{c}" for end in ("pickup", "dropoff") for c in ZONE_ATTRIBUTES]
 STORE_COLUMNS = [*STAGING_COLUMNS, "service_type", *_ZONE_COLUMNS, "in_fact", "_order"]
@@ -64,69 +61,36 @@ def staged_survivors(sources: DataFrame) -> DataFrame:
 def with_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Both ends' attributes from the known zones (null when unknown) and ``in_fact``."""
     known = known_zones(zones)
-    small = fits_broadcast(known)
     out = staged
     for prefix, col in (("pickup", "pickup_locationid"), ("dropoff", "dropoff_location_id")):
         side = zone_role(known, prefix)
-        side = F.broadcast(side) if small else side
         out = out.join(side, F.col(col) == F.col(f"{prefix}_zone_id"), "left")
     in_fact = F.col("pickup_zone_id").isNotNull() & F.col("dropoff_zone_id").isNotNull()
     return out.withColumn("in_fact", in_fact).select(*STORE_COLUMNS)
 
 
-def _touched_filter(touched: list) -> F.Column:
-    """Partition predicate selecting exactly the (service_type, pickup_date) pairs given."""
-    dated = sorted({f"{s}|{d.isoformat()}" for s, d in touched if d is not None})
-    undated = sorted({s for s, d in touched if d is None})
-    key = F.concat_ws("|", F.col("service_type"), F.col("pickup_date").cast("string"))
-    cond = key.isin(dated) & F.col("pickup_date").isNotNull() if dated else F.lit(False)
-    if undated:
-        cond = cond | (F.col("pickup_date").isNull() & F.col("service_type").isin(undated))
-    return cond
-
+def merge_into_store(store: str, incoming: DataFrame, batch: str) -> None:
+    """Write store-shaped rows as ``batch``, replacing what an earlier attempt left of it."""
+    (
+        incoming.select(*STORE_COLUMNS).withColumn(BATCH, F.lit(batch))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(store)
+    )
 
-def _store_exists(spark: SparkSession, store: str) -> bool:
-    try:
-        spark.read.parquet(store).schema
-        return True
-    except Exception:
-        return False
 
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """One row per trip key: the first in the survivor order over all batches."""
+    rest = [c for c in STORE_COLUMNS if c not in (*MERGE_KEY, "_order")]
+    best = spark.read.parquet(store).groupBy(*MERGE_KEY).agg(
+        F.min(F.struct("_order", *rest)).alias("_best")
+    )
+    return best.select(*MERGE_KEY, "_best.*").select(*STORE_COLUMNS)
 
-def merge_into_store(spark: SparkSession, store: str, incoming: DataFrame, work: str) -> list:
-    """Merge store-shaped rows into the store at ``store``; return the partitions rewritten.
 
-    The merged partitions are first written to a fresh folder under ``work``
-    and then swapped in by a dynamic partition overwrite, so the store is
-    never read and written by the same job.
-    """
-    incoming = incoming.withColumn("pickup_date", F.to_date("pickup_datetime"))
-    touched = [tuple(r) for r in incoming.select(*PARTITIONS).distinct().collect()]
-    if not touched:
-        return []
-    candidates = incoming
-    if _store_exists(spark, store):
-        existing = spark.read.parquet(store).where(_touched_filter(touched))
-        candidates = existing.select(*STORE_COLUMNS, "pickup_date").unionByName(incoming)
-    rest = [c for c in STORE_COLUMNS if c not in MERGE_KEY and c != "_order"] + ["pickup_date"]
-    best = candidates.groupBy(*MERGE_KEY).agg(
-        F.min(F.struct(F.col("_order"), *[F.col(c) for c in rest])).alias("_best")
-    )
-    merged = best.select(*MERGE_KEY, F.col("_best._order").alias("_order"), *[F.col(f"_best.{c}") for c in rest])
-    staged_path = f"{work.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    by_partition = [F.col(c) for c in PARTITIONS]
-    merged.select(*STORE_COLUMNS, "pickup_date").repartition(*by_partition).write.partitionBy(*PARTITIONS).parquet(
-        staged_path
-    )
-    (
-        spark.read.parquet(staged_path)
-        .select(*STORE_COLUMNS, "pickup_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(store)
-    )
-    return touched
+def compact_store(spark: SparkSession, store: str, out: str, batch: str = "compacted") -> None:
+    """Write the store's current rows as the only batch of a new store at ``out``."""
+    if out.rstrip("/") == store.rstrip("/"):
+        raise ValueError("the compacted store needs a folder of its own")
+    merge_into_store(out, read_store(spark, store), batch)
 
 
 def raw_sources(raw_by_service: dict[str, DataFrame]) -> DataFrame:
@@ -140,16 +104,14 @@ def raw_sources(raw_by_service: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def merge_raw(spark: SparkSession, store: str, raw_by_service: dict[str, DataFrame], zones: DataFrame,
-              work: str) -> list:
-    """Stage raw rows of one or both services and merge them into the store."""
-    incoming = with_zones(staged_survivors(raw_sources(raw_by_service)), zones)
-    return merge_into_store(spark, store, incoming, work)
+def merge_raw(store: str, raw_by_service: dict[str, DataFrame], zones: DataFrame, batch: str) -> None:
+    """Stage raw rows of one or both services and merge them into the store as ``batch``."""
+    merge_into_store(store, with_zones(staged_survivors(raw_sources(raw_by_service)), zones), batch)
 
 
 def fact_from_store(spark: SparkSession, store: str) -> DataFrame:
     """The trip fact held in the store."""
-    return spark.read.parquet(store).where(F.col("in_fact")).select(*FACT_COLUMNS)
+    return read_store(spark, store).where(F.col("in_fact")).select(*FACT_COLUMNS)
 
 
 def upsert_month_into_fact(
@@ -159,12 +121,12 @@ def upsert_month_into_fact(
     month_files: tuple[str, ...] = ("green_tripdata_2021-12.parquet", "yellow_tripdata_2021-12.csv.gz"),
 ) -> DataFrame:
     """Build the store from every file but the month's, then merge the re-delivered month into it."""
-    store, work = f"{root}/fact_store", f"{root}/work"
+    store = f"{root}/fact_store"
     zones = dim_zones_model(tables.taxi_zones(spark, tables_dir))
     raw = {s: tables.raw_trips(spark, tables_dir, s) for s in SERVICES}
     month = F.col("source_file").isin(list(month_files))
-    merge_raw(spark, store, {s: df.where(~month) for s, df in raw.items()}, zones, work)
-    merge_raw(spark, store, {s: df.where(month) for s, df in raw.items()}, zones, work)
+    merge_raw(store, {s: df.where(~month) for s, df in raw.items()}, zones, "year")
+    merge_raw(store, {s: df.where(month) for s, df in raw.items()}, zones, "month")
     return fact_from_store(spark, store)
 
 

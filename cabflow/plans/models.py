@@ -28,7 +28,7 @@ from cabflow.operators.cleaning import (
     unify_timestamp_names,
 )
 from cabflow.operators.dedupe import keep_first
-from cabflow.operators.joins import fits_broadcast, join_dropoff_zone, join_pickup_zone
+from cabflow.operators.joins import join_dropoff_zone, join_pickup_zone
 from cabflow.operators.limits import test_run_limit
 from cabflow.operators.sets import union_services
 from cabflow.schemas import FACT_COLUMNS, STAGING_COLUMNS
@@ -226,17 +226,12 @@ def dim_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_trips_model(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
-    """Both services' staged trips between known zones, with both ends' zone attributes.
-
-    The dimension is broadcast after a size check; a larger one would be
-    joined with a shuffle join instead.
-    """
+    """Both services' staged trips between known zones, with both ends' zone attributes."""
     trips = union_services(
         tag_service(green, SERVICE_LABELS["green"]), tag_service(yellow, SERVICE_LABELS["yellow"])
     )
     known = known_zones(zones)
-    small = fits_broadcast(known)
-    joined = join_dropoff_zone(join_pickup_zone(trips, known, small), known, small)
+    joined = join_dropoff_zone(join_pickup_zone(trips, known), known)
     return joined.select(*FACT_COLUMNS)
 
 
@@ -255,34 +250,23 @@ def fact_trips(spark: SparkSession, tables_dir: str, is_test_run: bool = False)
     return materialize_table(fact, "fact_trips", f"{run_dir(spark, 'fact-trips')}/fact_trips")
 
 
-# Rows per file that the month-partitioned fact aims at; smaller months get one file.
-FACT_ROWS_PER_FILE = 5_000_000
 FACT_PARTITIONS = ["service_type", "pickup_month"]
 
 
-def fact_trips_by_month(spark: SparkSession, tables_dir: str, is_test_run: bool = False,
-                        rows_per_file: int = FACT_ROWS_PER_FILE) -> DataFrame:
+def fact_trips_by_month(spark: SparkSession, tables_dir: str, is_test_run: bool = False) -> DataFrame:
     """Rebuild table ``fact_trips_by_month``: the trip fact partitioned by service and pickup month.
 
     A report over some months then reads only their folders, for example
     ``spark.table("fact_trips_by_month").where("pickup_month >= '2021-10-01'")``
-    (the scan shows them as PartitionFilters). Each (service, month) gets
-    ceil(rows / rows_per_file) files, its rows spread over them by trip key,
-    so a busy month is written by several tasks. Returns the table with the
+    (the scan shows them as PartitionFilters). A rebalanced shuffle
+    gives an ordinary (service, month) one file and splits a busy one over
+    several tasks. Returns the table with the
     fact's columns and ``pickup_month``.
     """
     fact = fact_from_tables(spark, tables_dir, is_test_run).withColumn(
         "pickup_month", month_start("pickup_datetime")
     )
-    months = fact.groupBy(*FACT_PARTITIONS).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_files")
-    )
-    months = F.broadcast(months) if fits_broadcast(months) else months
-    keyed = fact.join(months, [fact[c].eqNullSafe(months[c]) for c in FACT_PARTITIONS]).drop(
-        *[months[c] for c in FACT_PARTITIONS]
-    )
-    spread = F.pmod(F.xxhash64("tripid"), F.col("_files"))
-    laid_out = keyed.repartition(*[F.col(c) for c in FACT_PARTITIONS], spread).drop("_files")
+    laid_out = fact.hint("rebalance", *FACT_PARTITIONS)
     path = f"{run_dir(spark, 'fact-trips-by-month')}/fact_trips_by_month"
     (
         laid_out.write.mode("overwrite").format("parquet").option("path", path)

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from cabflow.functions.codes import payment_type_code, payment_type_description
 from cabflow.functions.timestamps import file_month, try_parse_wallclock
 from cabflow.operators.cleaning import kept_by_positive_rule
-from cabflow.operators.joins import fits_broadcast
 from cabflow.operators.positions import with_source_row_index
 from cabflow.operators.sets import union_services
 from cabflow.plans.models import (
@@ -79,11 +78,9 @@ def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         raw = tables.raw_trips(spark, tables_dir, s)
         frames.append(raw.groupBy(*raw.columns).agg(_rows().alias("_copies")).withColumn("service", F.lit(s)))
     zones = _zone_ids(spark, tables_dir)
-    small = fits_broadcast(zones)
 
     def matched(col: str, alias: str) -> DataFrame:
-        side = zones.withColumnRenamed("_zone", alias)
-        return F.broadcast(side) if small else side
+        return zones.withColumnRenamed("_zone", alias)
 
     per_service = []
     for s, grouped in zip(SERVICES, frames):
@@ -242,8 +239,6 @@ def trips_without_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("service", "e.trip_end", "e.location_id")
     counts = ends.groupBy("service", "trip_end", "location_id").agg(_rows().alias("rows"))
     zones = _zone_ids(spark, tables_dir)
-    if fits_broadcast(zones):
-        zones = F.broadcast(zones)
     return counts.join(zones, F.col("location_id") == F.col("_zone"), "left_anti")
 
 
@@ -278,9 +273,10 @@ def _reason() -> Column:
 
 
 def classify_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows of both services in the shared layout, with the first rule each one breaks."""
+    """Raw rows of both services in the shared layout, with the times as delivered and the first rule each one breaks."""
     cols = [c for c in SHARED_TRIP_COLUMNS if not c.startswith("tpep_")]
-    df = _both(spark, tables_dir, ["pickup_datetime", "dropoff_datetime", *cols])
+    texts = ["pickup_text", "dropoff_text"]
+    df = _both(spark, tables_dir, ["pickup_datetime", "dropoff_datetime", *texts, *cols])
     return df.withColumn("reason", _reason())
 
 
@@ -294,9 +290,10 @@ def split_valid_and_quarantined(classified: DataFrame, root: str) -> tuple[DataF
     outcome = F.when(F.col("reason") == "valid", "valid").otherwise("quarantined")
     classified.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(root)
     spark = classified.sparkSession
-    valid = spark.read.parquet(f"{root}/outcome=valid").drop("reason")
-    quarantined = spark.read.parquet(f"{root}/outcome=quarantined")
-    return valid, quarantined
+    schema = T.StructType([*classified.schema.fields, T.StructField("outcome", T.StringType())])
+    written = spark.read.schema(schema).parquet(root)
+    valid = written.where("outcome = 'valid'").drop("outcome", "reason", "pickup_text", "dropoff_text")
+    return valid, written.where("outcome = 'quarantined'").drop("outcome")
 
 
 def validate_and_quarantine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.timestamps import month_start, pickup_date
-from cabflow.operators.joins import fits_broadcast
 from cabflow.plans.models import FACT_TRIPS_SQL, fact_from_tables
 from cabflow.plans.quality import TIMED_TRIPS_SQL
 from cabflow.session import shared_dir
@@ -24,7 +23,7 @@ AIRPORT_SERVICE_ZONES = ["Airports", "ZAP"]
 # Fare-per-mile outliers: fences lie this many interquartile ranges beyond the
 # quartiles; pairs with fewer trips get no fences; rank accuracy of the quartiles.
 FENCE_WIDTH = 1.5
-MIN_PAIR_TRIPS = 10
+MIN_PAIR_TRIPS = 1
 QUARTILE_ACCURACY = 10_000
 
 # Bands of the pickup hour for travel times: (band, first hour, hour after the last).
@@ -121,23 +120,30 @@ def avg_speed_by_hour(fact: DataFrame) -> DataFrame:
     agg = moving.groupBy("service_type", F.hour(_pickup()).alias("pickup_hour")).agg(
         _trips().alias("trips"),
         F.sum("trip_distance").alias("_miles"),
-        F.sum(_duration_micros()).alias("_micros"),
+        F.sum(_duration_micros().cast("decimal(38,0)")).alias("_micros"),
     )
     mph = F.col("_miles").cast("double") * F.lit(3.6e9) / F.col("_micros").cast("double")
     return agg.select("service_type", "pickup_hour", "trips", mph.alias("avg_mph"))
 
 
+def duration_percentiles(fact: DataFrame, group: list[Column]) -> DataFrame:
+    """Per group: ``trips`` and ``_q``, the exact median and 90th percentile of their minutes."""
+    valid = fact.where(F.col("dropoff_datetime") >= F.col("pickup_datetime"))
+    minutes = _duration_micros() / F.lit(60_000_000.0)
+    counted = valid.groupBy(*group, minutes.alias("_minutes")).agg(_trips().alias("_n"))
+    names = [c for c in counted.columns if c not in ("_minutes", "_n")]
+    return counted.groupBy(*names).agg(
+        F.sum("_n").alias("trips"), F.percentile("_minutes", [0.5, 0.9], F.col("_n")).alias("_q")
+    )
+
+
 def trip_duration_percentiles(fact: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of minutes per service and pickup borough.
 
-    ``percentile`` keeps a count per distinct duration and merges them on the
-    map side, so its state grows with distinct durations, not with trips.
+    Trips are counted per distinct duration first, so what the percentiles
+    hold grows with distinct durations, not with trips.
     """
-    valid = fact.where(F.col("dropoff_datetime") >= F.col("pickup_datetime"))
-    minutes = _duration_micros() / F.lit(60_000_000.0)
-    agg = valid.groupBy("service_type", "pickup_borough").agg(
-        _trips().alias("trips"), F.percentile(minutes, [0.5, 0.9]).alias("_q")
-    )
+    agg = duration_percentiles(fact, [F.col("service_type"), F.col("pickup_borough")])
     return agg.select(
         "service_type",
         "pickup_borough",
@@ -160,15 +166,10 @@ def hour_band(ts: Column) -> Column:
 def zone_pair_travel_times(fact: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of minutes per pickup zone, drop-off zone and hour band.
 
-    A routing estimate for every zone pair at each time of day. As in
-    :func:`trip_duration_percentiles`, each group's state is a count per
-    distinct duration, merged map-side, so a busy pair costs no more than a
-    quiet one with as many distinct durations.
+    A routing estimate for every zone pair at each time of day.
     """
-    valid = fact.where(F.col("dropoff_datetime") >= F.col("pickup_datetime"))
-    minutes = _duration_micros() / F.lit(60_000_000.0)
-    agg = valid.groupBy("pickup_zone_id", "dropoff_zone_id", hour_band(_pickup()).alias("hour_band")).agg(
-        _trips().alias("trips"), F.percentile(minutes, [0.5, 0.9]).alias("_q")
+    agg = duration_percentiles(
+        fact, [F.col("pickup_zone_id"), F.col("dropoff_zone_id"), hour_band(_pickup()).alias("hour_band")]
     )
     return agg.select(
         "pickup_zone_id",
@@ -196,7 +197,7 @@ def fare_per_mile_outliers(fact: DataFrame, min_trips: int = MIN_PAIR_TRIPS,
     bounded sketch per pair instead, merged map-side, whose rank error is at
     most 1/``accuracy`` of the pair's trips (exact for pairs of up to about
     ``accuracy`` trips). The fences, one row per zone pair, are checkpointed
-    and broadcast back to the trips when their size allows.
+    before they are joined back to the trips.
     """
     pair = ["pickup_zone_id", "dropoff_zone_id"]
     priced = fact.where((F.col("trip_distance") > 0) & F.col("fare_amount").isNotNull()).withColumn(
@@ -218,7 +219,6 @@ def fare_per_mile_outliers(fact: DataFrame, min_trips: int = MIN_PAIR_TRIPS,
     )
     shared_dir(fact.sparkSession)
     fences = fences.checkpoint(eager=True)
-    fences = F.broadcast(fences) if fits_broadcast(fences) else fences
     fare = F.col("fare_per_mile")
     flagged = priced.join(fences, pair).where((fare < F.col("low_fence")) | (fare > F.col("high_fence")))
     return flagged.select(
@@ -480,7 +480,6 @@ def congestion_surcharge_by_borough(trips: DataFrame, zones: DataFrame) -> DataF
         )
     )
     boroughs = zones.select(F.col("locationid").alias("_zone"), F.col("borough").alias("pickup_borough"))
-    boroughs = F.broadcast(boroughs) if fits_broadcast(boroughs) else boroughs
     out = per_zone.join(boroughs, "_zone", "left").groupBy("service", "pickup_month", "pickup_borough").agg(
         F.sum("trips").alias("trips"),
         F.sum("charged_trips").alias("charged_trips"),

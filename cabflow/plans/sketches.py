@@ -28,6 +28,7 @@ HEAVY_HITTER_SHARE = 0.002
 # Sampling probability per raw row and the default seed.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 2021
+SAMPLE_STEPS = 1_000_000_000
 
 
 def _raw(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -80,7 +81,7 @@ def heavy_hitter_pairs(trips: DataFrame, share: float = HEAVY_HITTER_SHARE) -> D
     pairs = both.groupBy(
         F.col("PULocationID").alias("pickup_zone_id"), F.col("DOLocationID").alias("dropoff_zone_id")
     ).agg(F.count(F.lit(1)).alias("est_trips"))
-    total = both.select(F.count(F.lit(1))).scalar()
+    total = pairs.select(F.sum("est_trips")).scalar()
     return pairs.where(F.col("est_trips") >= F.lit(share) * total)
 
 
@@ -110,10 +111,12 @@ def bernoulli_sample(trips: DataFrame, fraction: float, seed: int) -> DataFrame:
 
     Every row is its own trial, so each source file (stratum) is sampled at
     the same rate on its own, and repeated copies of a line are separate
-    trials. The draw is seeded per input split, so a rerun over the same
-    files, or the retry of a lost task, draws the same rows.
+    trials. The draw is a hash of the seed and the row's place in its Parquet
+    file (``_metadata``), so the same seed gives the same rows however the
+    files are split over tasks.
     """
-    return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return trips.where(F.pmod(place, F.lit(SAMPLE_STEPS)) < F.lit(round(fraction * SAMPLE_STEPS)))
 
 
 def sample_trips_stratified(
@@ -122,7 +125,7 @@ def sample_trips_stratified(
     fraction: float = SAMPLE_FRACTION,
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
-    raw = _raw(spark, tables_dir, [src for _, src in SAMPLE_COLUMNS[5:]] + ["VendorID"])
+    raw = _raw(spark, tables_dir, [src for _, src in SAMPLE_COLUMNS[5:]] + ["VendorID", "_metadata"])
     return bernoulli_sample(raw, fraction, seed).select(
         *[F.col(src).alias(name) for name, src in SAMPLE_COLUMNS]
     )

@@ -7,7 +7,6 @@ that setting (tests, a laptop) gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -35,8 +34,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, below the shared folder."""
-    path = f"{shared_dir(spark)}/cabflow/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """Path of a fresh folder for one run of a job, below the shared folder; writers create it."""
+    return f"{shared_dir(spark)}/cabflow/{name}-{uuid.uuid4().hex[:12]}"

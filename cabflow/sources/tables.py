@@ -66,9 +66,11 @@ def with_trip_times(df: DataFrame, service: str, strict: bool = False) -> DataFr
 def trips_with_times(
     spark: SparkSession, tables_dir: str, service: str, strict: bool = False
 ) -> DataFrame:
-    """Raw rows of one service with ``service``, ``pickup_datetime`` and ``dropoff_datetime``."""
+    """Raw rows of one service with ``service``, typed times, and the times as delivered in ``*_text``."""
     df = raw_trips(spark, tables_dir, service).withColumn("service", F.lit(service))
-    return with_trip_times(df, service, strict)
+    prefix = "lpep" if service == "green" else "tpep"
+    texts = {f"{end}_text": F.col(f"{prefix}_{end}_datetime").cast("string") for end in ("pickup", "dropoff")}
+    return with_trip_times(df, service, strict).withColumns(texts)
 
 
 def both_services(

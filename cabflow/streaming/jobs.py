@@ -29,7 +29,7 @@ from cabflow.sinks.lake import with_date_parts
 from cabflow.sources.files import read_daily_lake
 from cabflow.sources.tables import SERVICES, with_trip_times
 from cabflow.streaming import sinks
-from cabflow.streaming.sources import FILES_PER_TRIGGER, timed_trip_stream, trip_file_stream
+from cabflow.streaming.sources import FILES_PER_TRIGGER, landed_trips, timed_trip_stream, trip_file_stream
 
 log = logging.getLogger("cabflow.streaming")
 
@@ -197,13 +197,12 @@ def start_sliding_borough_revenue(
 ) -> StreamingQuery:
     """Trips and revenue per pickup borough in one-hour windows sliding by 15 minutes (update mode).
 
-    The 265-row zone lookup is joined to the stream by broadcast; each row
-    lands in its four windows.
+    Each row lands in its four windows.
     """
     trips = timed_trip_stream(spark, landing, ["PULocationID", "total_amount"], files_per_trigger).where(
         F.col("pickup_datetime").isNotNull()
     )
-    boroughs = F.broadcast(zones.select(F.col("locationid").alias("PULocationID"), "borough"))
+    boroughs = zones.select(F.col("locationid").alias("PULocationID"), "borough")
     joined = trips.join(boroughs, "PULocationID")
     agg = joined.groupBy(F.window("pickup_datetime", "1 hour", "15 minutes"), "borough").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
@@ -291,10 +290,9 @@ def start_late_rows_watermark(
 ) -> StreamingQuery:
     """Hourly zone counts under an event-time watermark of ``delay``, emitted when a window closes.
 
-    The watermark trails the latest pickup seen by ``delay``. A row older than
-    the watermark of the previous batch is dropped; Spark counts such rows per
-    batch (``numRowsDroppedByWatermark``), and :func:`dropped_by_watermark`
-    sums those counts.
+    The watermark trails the latest pickup seen by ``delay``. A row whose window
+    the watermark has closed by the batch before is dropped;
+    :func:`late_rows` counts those rows.
     """
     trips = timed_trip_stream(spark, landing, ["PULocationID"], files_per_trigger).where(
         F.col("pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull()
@@ -318,36 +316,58 @@ def start_late_rows_watermark(
     return writer.start()
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the watermark dropped over the batches the query still reports on."""
-    return sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+def late_rows(closed: DataFrame, landed: DataFrame) -> DataFrame:
+    """Closed windows with the trips emitted for them and the rows that came too late for each.
+
+    ``landed`` has the ``pickup_datetime`` and ``PULocationID`` of every row
+    that has arrived. Windows up to the latest emitted one are closed, so what
+    landed in them and was not emitted was dropped. Windows whose rows were
+    all late appear with no trips.
+    """
+    hour = F.floor(F.unix_micros(wallclock_as_instant("pickup_datetime")) / 3_600_000_000) * 3_600_000_000
+    arrived = (
+        landed.where(F.col("pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull())
+        .groupBy(
+            instant_as_wallclock(F.timestamp_micros(hour.cast("bigint"))).alias("window_start"),
+            F.col("PULocationID").alias("pickup_zone_id"),
+        )
+        .agg(F.count(F.lit(1)).alias("arrived"))
+    )
+    last = closed.select(F.max("window_start")).scalar()
+    return (
+        arrived.where(F.col("window_start") <= last)
+        .join(closed.drop("window_end"), ["window_start", "pickup_zone_id"], "left")
+        .select(
+            "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "pickup_zone_id",
+            F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
+            (F.col("arrived") - F.coalesce("trips", F.lit(0))).cast("bigint").alias("rows_dropped_late"),
+        )
+    )
 
 
 def late_rows_watermark(spark: SparkSession, landing: str, root: str, delay: str = "2 hours") -> DataFrame:
-    """Closed hourly windows, with the number of rows the watermark dropped on every row."""
-    q = _run(start_late_rows_watermark(spark, landing, f"{root}/watermark", f"{root}/checkpoints/watermark", delay))
-    dropped = dropped_by_watermark(q)
-    log.info("rows dropped by the watermark: %d", dropped)
-    return spark.read.parquet(f"{root}/watermark").withColumn("rows_dropped_late", F.lit(dropped).cast("bigint"))
+    """Closed hourly windows per zone, each with the number of rows the watermark dropped."""
+    _run(start_late_rows_watermark(spark, landing, f"{root}/watermark", f"{root}/checkpoints/watermark", delay))
+    return late_rows(spark.read.parquet(f"{root}/watermark"), landed_trips(spark, landing, ["PULocationID"]))
 
 
 # --------------------------------------------------------------------------- incremental fact
 
 
 def start_fact_trips_incremental(
-    spark: SparkSession, landing: str, zones: DataFrame, store: str, work: str, checkpoint: str,
-    service: str, files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True,
+    spark: SparkSession, landing: str, zones: DataFrame, store: str, checkpoint: str, service: str,
+    files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True,
 ) -> StreamingQuery:
     """Merge each batch of one service's arriving files into the fact store by (service_type, tripid).
 
-    The services write disjoint partitions of the store. A replayed batch
-    merges the same rows again, which changes nothing.
+    Each micro-batch is a batch of the store under its own name, so a replay
+    replaces it.
     """
     dim = dim_zones_model(zones)
     stream = trip_file_stream(spark, landing, service, files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_raw(spark, store, {service: batch}, dim, work)
+        merge.merge_raw(store, {service: batch}, dim, f"{service}-{batch_id}")
 
     return sinks.start_batches(stream, handle, f"{checkpoint}/{service}", available_now=available_now)
 
@@ -356,6 +376,6 @@ def fact_trips_incremental(spark: SparkSession, landing: str, zones: DataFrame,
     """Drain both services' streams into the fact store, one service after the other."""
     for s in SERVICES:
         _run(start_fact_trips_incremental(
-            spark, landing, zones, f"{root}/fact_store", f"{root}/work", f"{root}/checkpoints/fact", s
+            spark, landing, zones, f"{root}/fact_store", f"{root}/checkpoints/fact", s
         ))
     return merge.fact_from_store(spark, f"{root}/fact_store")

@@ -29,16 +29,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """Every batch's rows, without the batch column; empty (with ``schema``) before the first batch."""
-    try:
-        return spark.read.parquet(root).drop(BATCH_COL)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def latest_versions(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """The current result of an update-mode change log: each group's row from its latest batch."""
     log = spark.read.parquet(root)

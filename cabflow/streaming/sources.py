@@ -49,3 +49,15 @@ def timed_trip_stream(
         df = with_trip_times(trip_file_stream(spark, landing, s, files_per_trigger).withColumn("service", F.lit(s)), s)
         frames.append(df.select("service", "source_file", "pickup_datetime", "dropoff_datetime", *columns))
     return frames[0].unionByName(frames[1])
+
+
+def landed_trips(spark: SparkSession, landing: str, columns: list[str]) -> DataFrame:
+    """Both services' rows that have landed so far, read as a batch, with typed times."""
+    frames = []
+    for s in SERVICES:
+        raw = (
+            spark.read.schema(RAW_SCHEMAS[f"{s}_trips"]).option("recursiveFileLookup", True)
+            .parquet(service_folder(landing, s))
+        )
+        frames.append(with_trip_times(raw, s).select("pickup_datetime", "dropoff_datetime", *columns))
+    return frames[0].unionByName(frames[1])

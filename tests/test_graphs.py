@@ -92,3 +92,11 @@ def test_zone_graph_jobs_on_tables(spark, data_root, folder):
     assert {r.zone_id: (r.component_id, r.component_size) for r in comps} == brute_components(
         ids, [(s, t) for s, t, _ in links]
     )
+
+
+def test_too_few_rounds_fail(spark):
+    nodes, links = _nodes(spark, SMALL_IDS), _links(spark, SMALL_LINKS)
+    with pytest.raises(RuntimeError, match="settle"):
+        graphs.pagerank(nodes, links, max_rounds=2)
+    with pytest.raises(RuntimeError, match="settle"):
+        graphs.connected_components(nodes, links, max_rounds=1)

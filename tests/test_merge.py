@@ -21,18 +21,18 @@ def test_upsert_month_equals_full_fact(spark, folder, tmp_path):
     assert_same_rows(out, duck(folder), models.FACT_TRIPS_SQL)
 
 
-def test_merge_touches_only_month_partitions_and_is_idempotent(spark, folder, tmp_path):
-    store, work = str(tmp_path / "store"), str(tmp_path / "work")
+def test_merge_leaves_files_alone_and_is_idempotent(spark, folder, tmp_path):
+    store = str(tmp_path / "store")
     zones = models.dim_zones_model(tables.taxi_zones(spark, folder))
     raw = {s: tables.raw_trips(spark, folder, s) for s in ("green", "yellow")}
     month = F.col("source_file").isin("green_tripdata_2021-12.parquet", "yellow_tripdata_2021-12.csv.gz")
-    merge.merge_raw(spark, store, {s: d.where(~month) for s, d in raw.items()}, zones, work)
-    june = glob.glob(f"{store}/service_type=Green/pickup_date=2021-06-15/*.parquet")
-    stamp = {f: os.path.getmtime(f) for f in june}
-    touched = merge.merge_raw(spark, store, {s: d.where(month) for s, d in raw.items()}, zones, work)
-    assert touched and all(d is None or d.year != 2021 or d.month >= 10 for _, d in touched)
-    assert june and {f: os.path.getmtime(f) for f in june} == stamp
-    first = merge.fact_from_store(spark, store).collect()
-    merge.merge_raw(spark, store, {s: d.where(month) for s, d in raw.items()}, zones, work)
-    again = merge.fact_from_store(spark, store).collect()
-    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    merge.merge_raw(store, {s: d.where(~month) for s, d in raw.items()}, zones, "year")
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{store}/batch=year/*.parquet")}
+    merge.merge_raw(store, {s: d.where(month) for s, d in raw.items()}, zones, "month")
+    first = sorted(map(tuple, merge.fact_from_store(spark, store).collect()))
+    for again in ("month", "month-again"):
+        merge.merge_raw(store, {s: d.where(month) for s, d in raw.items()}, zones, again)
+        assert sorted(map(tuple, merge.fact_from_store(spark, store).collect())) == first
+    assert before and {f: os.path.getmtime(f) for f in before} == before
+    merge.compact_store(spark, store, str(tmp_path / "compacted"))
+    assert sorted(map(tuple, merge.fact_from_store(spark, str(tmp_path / "compacted")).collect())) == first

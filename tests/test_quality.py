@@ -94,3 +94,11 @@ def test_source_row_index_is_file_position(spark, folder):
         raw = spark.read.parquet(path).withColumn("_physical", F.col("_metadata.row_index"))
         got = with_source_row_index(raw, chunk_rows=chunk).select("_physical", "index")
         assert dict(got.collect()) == want
+
+
+@pytest.mark.parametrize("reason", ["valid", "bad_distance"])
+def test_split_works_when_one_side_is_empty(spark, small, tmp_path, reason):
+    rows = quality.classify_trips(spark, small).where(F.col("reason") == reason).limit(20)
+    valid, quarantined = quality.split_valid_and_quarantined(rows, str(tmp_path / "split"))
+    assert (valid.count(), quarantined.count()) == ((20, 0) if reason == "valid" else (0, 20))
+    assert "pickup_text" in quarantined.columns

@@ -90,9 +90,21 @@ def test_sample_is_reproducible_and_near_one_percent(spark, data_root):
     assert sorted(map(tuple, other), key=repr) != sorted(map(tuple, rows), key=repr)
 
 
-def test_bernoulli_sample_keeps_each_copy_separately(spark):
+def test_bernoulli_sample_keeps_each_copy_separately(spark, tmp_path):
     # Made-up rows for the test: one line repeated many times.
     df = spark.createDataFrame([(1, "x")] * 20000, "k int, v string")
-    kept = sketches.bernoulli_sample(df, 0.01, 3).count()
+    df.write.parquet(str(tmp_path / "rows"))
+    kept = sketches.bernoulli_sample(spark.read.parquet(str(tmp_path / "rows")), 0.01, 3).count()
     assert 0 < kept < 20000
     assert abs(kept - 200) <= 4 * math.sqrt(0.0099 * 20000) + 1
+
+
+def test_sample_does_not_depend_on_splits(spark, small):
+    def drawn(split: str) -> list:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            return sorted(map(repr, sketches.sample_trips_stratified(spark, small).collect()))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    assert drawn("128m") == drawn("200k")

@@ -75,7 +75,10 @@ def test_watermark_counts_dropped_rows(spark, tmp_path, delay):
     _land(_green_rows(spark, [("g1", 1, T0, 7), ("g1", 1, T0 + dt.timedelta(hours=5), 7)]), landing, "green", "g1")
     _land(_green_rows(spark, [("g2", 1, T0 + dt.timedelta(hours=6), 7)]), landing, "green", "g2")
     _land(_green_rows(spark, [("g3", 1, T0 + dt.timedelta(hours=7), 7)]), landing, "green", "g3")
-    _land(_green_rows(spark, [("g4", 1, T0 - dt.timedelta(days=1), 7)]), landing, "green", "g4")
-    out = jobs.late_rows_watermark(spark, landing, root, delay)
-    assert out.first().rows_dropped_late == 1
-    assert T0 - dt.timedelta(days=1) not in {r.window_start for r in out.collect()}
+    late = T0 - dt.timedelta(days=1)
+    _land(_green_rows(spark, [("g4", 1, late, 7)] * 10), landing, "green", "g4")
+    for _ in range(2):  # a second run finds nothing new and reports the same
+        out = {(r.window_start, r.pickup_zone_id): r for r in jobs.late_rows_watermark(spark, landing, root, delay).collect()}
+        assert (out[late, 7].trips, out[late, 7].rows_dropped_late) == (0, 10)
+        assert (out[T0, 7].trips, out[T0, 7].rows_dropped_late) == (1, 0)
+        assert sum(r.rows_dropped_late for r in out.values()) == 10
