@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.operators.sets import concat_months
-from cabflow.plans import ingest
+from cabflow.plans import ingest, models
 from cabflow.sources import files
 
 
@@ -24,10 +24,16 @@ def _read(spark: SparkSession, paths: list[str], color: str) -> DataFrame:
     return concat_months([files.scan_auto(spark, p, color) for p in paths])
 
 
+def _connection_args(p: argparse.ArgumentParser) -> None:
+    p.add_argument("--property", action="append", default=[], metavar="NAME=VALUE", help="setting of the database driver")
+    p.add_argument("--max-connections", type=int, help="connections that write at once")
+
+
 def _jdbc_args(p: argparse.ArgumentParser, table: str | None) -> None:
     p.add_argument("--input", nargs="+", required=True, help="monthly trip files")
     p.add_argument("--url", required=True, help="JDBC URL of the target database")
     p.add_argument("--table", default=table, required=table is None)
+    _connection_args(p)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -53,14 +59,28 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--year", type=int, default=2021)
     p.add_argument("--month", type=int, default=1)
     p.add_argument("--max-rows", type=int, default=ingest.WAREHOUSE_MAX_ROWS)
+    p.add_argument("--all-rows", action="store_true", help="load the whole month")
+    _connection_args(p)
+    p = sub.add_parser("build-models", help="seed, staging views, dimension and trip fact from the raw tables")
+    p.add_argument("--tables", required=True, help="folder of the raw tables")
+    p.add_argument("--test-run", action="store_true", help="stage only the first 100 rows of each service")
     return parser
 
 
 def run(spark: SparkSession, argv: list[str] | None = None) -> ingest.LoadResult:
     args = build_parser().parse_args(argv)
     job = args.job
+    if job == "build-models":
+        return ingest.LoadResult(models.build_trip_models(spark, args.tables, args.test_run))
+    if "url" in args:
+        connection = {
+            "properties": dict(p.split("=", 1) for p in args.property), "max_connections": args.max_connections
+        }
     if job == "lake-to-warehouse":
-        return ingest.lake_to_warehouse(spark, args.root, args.url, args.color, args.year, args.month, args.max_rows)
+        rows = None if args.all_rows else args.max_rows
+        return ingest.lake_to_warehouse(
+            spark, args.root, args.url, args.color, args.year, args.month, rows, **connection
+        )
     if job == "csv-to-lake":
         return ingest.csv_to_lake(_read(spark, args.input, args.color), args.root, args.color)
     if job == "months-to-daily-lake":
@@ -68,12 +88,12 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> ingest.LoadResult
     color = "yellow" if job in ("yellow-csv-to-db", "clean-csv-to-db") else "green"
     raw = _read(spark, args.input, color)
     if job == "green-csv-to-db":
-        return ingest.green_csv_to_db(raw, args.url, args.table)
+        return ingest.green_csv_to_db(raw, args.url, args.table, **connection)
     if job == "yellow-csv-to-db":
-        return ingest.yellow_csv_to_db(raw, args.url, args.table)
+        return ingest.yellow_csv_to_db(raw, args.url, args.table, **connection)
     if job == "clean-csv-to-db":
-        return ingest.clean_csv_to_db(raw, args.url, args.table)
-    return ingest.months_to_db(raw, args.url, args.schema, args.table)
+        return ingest.clean_csv_to_db(raw, args.url, args.table, **connection)
+    return ingest.months_to_db(raw, args.url, args.schema, args.table, **connection)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -34,6 +34,7 @@ from cabflow.operators.cleaning import (
     unify_timestamp_names,
 )
 from cabflow.operators.limits import first_rows
+from cabflow.plans.quality import assert_conforms
 from cabflow.schemas import LAKE_COLUMNS, LAKE_PARTITIONS, LAKE_SCHEMA, SHARED_TRIP_COLUMNS
 from cabflow.session import run_dir
 from cabflow.sinks import jdbc
@@ -81,25 +82,30 @@ def source_file_names(df: DataFrame) -> list[str]:
 # --------------------------------------------------------------------------- database loads
 
 
-def green_csv_to_db(raw: DataFrame, url: str, table: str, source_files: list[str] | None = None) -> LoadResult:
+def green_csv_to_db(
+    raw: DataFrame, url: str, table: str, source_files: list[str] | None = None,
+    properties: dict | None = None, max_connections: int | None = None,
+) -> LoadResult:
     """Green rows into ``table``: shared columns then ``ehail_fee`` and ``trip_type``, times as ``tpep_``."""
     df = select_green_columns(parse_trip_times(unify_timestamp_names(chosen_files(raw, source_files))))
-    jdbc.load_table(df, url, table, jdbc.LOAD_BATCH_ROWS)
-    return LoadResult(jdbc.read_table(raw.sparkSession, url, table))
+    jdbc.load_table(df, url, table, jdbc.LOAD_BATCH_ROWS, max_connections, properties)
+    return LoadResult(jdbc.read_table(raw.sparkSession, url, table, properties, "tpep_pickup_datetime"))
 
 
 def yellow_csv_to_db(
-    raw: DataFrame, url: str, table: str = "yellow_taxi_data", source_files: list[str] | None = None
+    raw: DataFrame, url: str, table: str = "yellow_taxi_data", source_files: list[str] | None = None,
+    properties: dict | None = None, max_connections: int | None = None,
 ) -> LoadResult:
     """Every column of the yellow files, times parsed, into ``table``; nothing filtered."""
     picked = chosen_files(raw, source_files)
     df = parse_trip_times(picked.select(*[c for c in picked.columns if c != "source_file"]))
-    jdbc.load_table(df, url, table, jdbc.LOAD_BATCH_ROWS)
-    return LoadResult(jdbc.read_table(raw.sparkSession, url, table))
+    jdbc.load_table(df, url, table, jdbc.LOAD_BATCH_ROWS, max_connections, properties)
+    return LoadResult(jdbc.read_table(raw.sparkSession, url, table, properties, "tpep_pickup_datetime"))
 
 
 def clean_csv_to_db(
-    raw: DataFrame, url: str, table: str = "yellow_taxi_trips", source_files: list[str] | None = None
+    raw: DataFrame, url: str, table: str = "yellow_taxi_trips", source_files: list[str] | None = None,
+    properties: dict | None = None, max_connections: int | None = None,
 ) -> LoadResult:
     """The 18 shared columns, times parsed, rows with exactly zero passengers dropped.
 
@@ -107,17 +113,17 @@ def clean_csv_to_db(
     the rows are written, so they cost no extra pass over the data.
     """
     shared = select_common_columns(parse_trip_times(unify_timestamp_names(chosen_files(raw, source_files))))
-    jdbc.replace_with_empty(drop_zero_passengers(shared), url, table)
+    jdbc.replace_with_empty(drop_zero_passengers(shared), url, table, properties)
     before, after = Observation("before"), Observation("after")
     observed = shared.observe(before, zero_passenger_count().alias("zero_passengers"))
     df = drop_zero_passengers(observed).observe(after, zero_passenger_count().alias("zero_passengers"))
-    jdbc.append_rows(df, url, table, jdbc.LOAD_BATCH_ROWS)
+    jdbc.append_rows(df, url, table, jdbc.LOAD_BATCH_ROWS, max_connections, properties)
     counts = {
         "zero_passengers_before": before.get["zero_passengers"],
         "zero_passengers_after": after.get["zero_passengers"],
     }
     _report("clean_csv_to_db", counts)
-    return LoadResult(jdbc.read_table(raw.sparkSession, url, table), counts)
+    return LoadResult(jdbc.read_table(raw.sparkSession, url, table, properties, "tpep_pickup_datetime"), counts)
 
 
 def positive_green(raw: DataFrame, source_files: list[str] | None = None) -> DataFrame:
@@ -134,20 +140,25 @@ def months_to_db(
     schema: str = "prefect",
     table: str = "green_taxi",
     source_files: list[str] | None = None,
+    properties: dict | None = None,
+    max_connections: int | None = None,
 ) -> LoadResult:
     """Cleaned green rows with their pickup date into ``schema.table``; reports rows, vendors and dates."""
     df = positive_green(raw, source_files)
     stats = df.agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.count_distinct("vendor_id") + F.max(F.col("vendor_id").isNull().cast("int"))).alias("vendors"),
+        F.collect_set(F.struct("vendor_id")).alias("vendors"),
         (F.count_distinct("lpep_pickup_date") + F.max(F.col("lpep_pickup_date").isNull().cast("int"))).alias(
             "pickup_dates"
         ),
     ).first()
     counts = {k: (v or 0) for k, v in stats.asDict().items()}
+    counts["vendor_ids"] = sorted((r.vendor_id for r in stats.vendors), key=lambda v: (v is None, v))
+    counts["vendors"] = len(counts["vendor_ids"])
     _report("months_to_db", counts)
-    jdbc.load_table(df, url, f"{schema}.{table}", jdbc.LOAD_BATCH_ROWS)
-    return LoadResult(jdbc.read_table(raw.sparkSession, url, f"{schema}.{table}"), counts)
+    name = f"{schema}.{table}"
+    jdbc.load_table(df, url, name, jdbc.LOAD_BATCH_ROWS, max_connections, properties)
+    return LoadResult(jdbc.read_table(raw.sparkSession, url, name, properties, "lpep_pickup_datetime"), counts)
 
 
 # --------------------------------------------------------------------------- monthly lake
@@ -185,6 +196,18 @@ def csv_to_lake(
     return LoadResult(out, paths=paths)
 
 
+def up_to_row(df: DataFrame, day_rows: dict, max_rows: int) -> DataFrame:
+    """Only the pickup dates (nulls last) that can hold the first ``max_rows`` rows, given rows per date."""
+    seen, kept = 0, []
+    for day in sorted(day_rows, key=lambda d: (d is None, d)):
+        if seen >= max_rows:
+            last = kept[-1]
+            return df.where(pickup_date(_TIME_COLUMNS[0]) <= F.lit(last))
+        kept.append(day)
+        seen += day_rows[day]
+    return df
+
+
 def lake_to_warehouse(
     spark: SparkSession,
     root: str,
@@ -192,25 +215,30 @@ def lake_to_warehouse(
     color: str = "yellow",
     year: int = 2021,
     month: int = 1,
-    max_rows: int = WAREHOUSE_MAX_ROWS,
+    max_rows: int | None = WAREHOUSE_MAX_ROWS,
     table: str = "rides",
+    properties: dict | None = None,
+    max_connections: int | None = None,
 ) -> LoadResult:
     """One month of the monthly lake into ``table``, missing passenger counts as 0, first ``max_rows`` rows.
 
-    The full row count is observed while the capped rows are selected. The
-    first rows are ordered by pickup, drop-off and then every other column,
-    so the capped set is fixed; the cap is a top-k, not a sort of the month.
+    Rows are ordered by pickup, drop-off and then every other column, so the
+    capped set is fixed. Counting the rows of each pickup date first tells
+    where the cap falls, so later dates are never sorted. With ``max_rows``
+    None the whole month is loaded.
     """
     df = fill_missing(files.scan_lake_month(spark, root, color, year, month), ["passenger_count"])
     df = df.select(*SHARED_TRIP_COLUMNS)
-    order = SHARED_TRIP_COLUMNS[1:3] + [SHARED_TRIP_COLUMNS[0]] + SHARED_TRIP_COLUMNS[3:]
-    jdbc.replace_with_empty(df, url, table)
-    full = Observation("full")
-    capped = first_rows(df.observe(full, F.count(F.lit(1)).alias("rows")), max_rows, order)
-    jdbc.append_rows(capped, url, table, jdbc.WAREHOUSE_BATCH_ROWS)
-    counts = {"rows": full.get["rows"]}
+    days = df.groupBy(pickup_date(_TIME_COLUMNS[0]).alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()
+    jdbc.replace_with_empty(df, url, table, properties)
+    rows = df
+    if max_rows is not None:
+        order = SHARED_TRIP_COLUMNS[1:3] + [SHARED_TRIP_COLUMNS[0]] + SHARED_TRIP_COLUMNS[3:]
+        rows = first_rows(up_to_row(df, {r.day: r.n for r in days}, max_rows), max_rows, order)
+    jdbc.append_rows(rows, url, table, jdbc.WAREHOUSE_BATCH_ROWS, max_connections, properties)
+    counts = {"rows": sum(r.n for r in days)}
     _report("lake_to_warehouse", counts)
-    return LoadResult(jdbc.read_table(spark, url, table), counts)
+    return LoadResult(jdbc.read_table(spark, url, table, properties, _TIME_COLUMNS[0]), counts)
 
 
 # --------------------------------------------------------------------------- daily lake
@@ -318,36 +346,42 @@ def _url(spark: SparkSession) -> str:
     return jdbc.embedded_database_url()
 
 
+def checked_trips(spark: SparkSession, tables_dir: str, service: str) -> DataFrame:
+    """Raw rows of one service; a missing, mistyped or unexpected column stops the load."""
+    assert_conforms(spark, tables_dir)
+    return tables.raw_trips(spark, tables_dir, service)
+
+
 def run_green_csv_to_db(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return green_csv_to_db(tables.green_trips(spark, tables_dir), _url(spark), "green_taxi_data").output
+    return green_csv_to_db(checked_trips(spark, tables_dir, "green"), _url(spark), "green_taxi_data").output
 
 
 def run_yellow_csv_to_db(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return yellow_csv_to_db(tables.yellow_trips(spark, tables_dir), _url(spark)).output
+    return yellow_csv_to_db(checked_trips(spark, tables_dir, "yellow"), _url(spark)).output
 
 
 def run_clean_csv_to_db(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_csv_to_db(tables.yellow_trips(spark, tables_dir), _url(spark)).output
+    return clean_csv_to_db(checked_trips(spark, tables_dir, "yellow"), _url(spark)).output
 
 
 def run_months_to_db(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return months_to_db(tables.green_trips(spark, tables_dir), _url(spark)).output
+    return months_to_db(checked_trips(spark, tables_dir, "green"), _url(spark)).output
 
 
 def run_csv_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_to_lake(tables.yellow_trips(spark, tables_dir), run_dir(spark, "monthly-lake")).output
+    return csv_to_lake(checked_trips(spark, tables_dir, "yellow"), run_dir(spark, "monthly-lake")).output
 
 
 def run_lake_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "monthly-lake")
-    csv_to_lake(tables.yellow_trips(spark, tables_dir), root, source_files=["yellow_tripdata_2021-01.csv.gz"])
+    csv_to_lake(checked_trips(spark, tables_dir, "yellow"), root, source_files=["yellow_tripdata_2021-01.csv.gz"])
     return lake_to_warehouse(spark, root, _url(spark)).output
 
 
 def build_daily_lake(spark: SparkSession, tables_dir: str) -> str:
     """Build the daily green lake from all green files; return its root."""
     root = run_dir(spark, "daily-lake")
-    months_to_daily_lake(tables.green_trips(spark, tables_dir), root)
+    months_to_daily_lake(checked_trips(spark, tables_dir, "green"), root)
     return root
 
 
@@ -357,7 +391,7 @@ def run_months_to_daily_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_reload_days_into_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = build_daily_lake(spark, tables_dir)
-    months_to_daily_lake(tables.green_trips(spark, tables_dir), root, ["green_tripdata_2021-12.parquet"])
+    months_to_daily_lake(checked_trips(spark, tables_dir, "green"), root, ["green_tripdata_2021-12.parquet"])
     return files.read_daily_lake(spark, root)
 
 
@@ -371,7 +405,7 @@ def run_lake_external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_list_pickup_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return list_pickup_dates(tables.green_trips(spark, tables_dir))
+    return list_pickup_dates(checked_trips(spark, tables_dir, "green"))
 
 
 def run_daily_lake_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

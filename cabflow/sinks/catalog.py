@@ -27,17 +27,31 @@ def materialize_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def _declared_alike(spark: SparkSession, name: str, schema, location: str) -> bool:
+    """Whether the table exists with these columns over this folder."""
+    if not spark.catalog.tableExists(name):
+        return False
+    facts = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    place = facts.get("Location", "").removeprefix("file:").rstrip("/")
+    columns = {f.name: f.dataType.simpleString() for f in schema.fields}
+    have = {f.name: f.dataType.simpleString() for f in spark.table(name).schema.fields}
+    return place == location.removeprefix("file://").removeprefix("file:").rstrip("/") and have == columns
+
+
 def register_external_table(spark: SparkSession, name: str, schema, location: str,
                             partition_cols: list[str]) -> DataFrame:
     """(Re)declare ``name`` over the Parquet folder ``location`` with an explicit schema.
 
-    Partition folders already present are discovered at once, so the table
-    never reads as empty while the folder holds data.
+    A table that already says the same only has its partitions refreshed, so
+    its readers never find it missing or empty.
     """
     if "." in name:
         ensure_database(spark, name.split(".", 1)[0])
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{c}`" for c in partition_cols)
+    if _declared_alike(spark, name, schema, location):
+        spark.catalog.recoverPartitions(name)
+        return spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({parts}) LOCATION '{location}'"

@@ -210,3 +210,22 @@ def test_command_line_load(spark, data_root, url, tmp_path):
     result = cli.run(spark, ["green-csv-to-db", "--input", month, "--url", url, "--table", "cli_green"])
     assert result.output.count() == spark.read.parquet(month).count()
     assert result.output.columns[1] == "tpep_pickup_datetime"
+
+
+def test_warehouse_load_without_cap(spark, tmp_path, small):
+    root, name = str(tmp_path), "yellow_tripdata_2021-01.csv.gz"
+    ingest.csv_to_lake(tables.yellow_trips(spark, small), root, source_files=[name])
+    result = ingest.lake_to_warehouse(spark, root, jdbc.embedded_database_url(), max_rows=None)
+    month = tables.yellow_trips(spark, small).where(f"source_file = '{name}'").count()
+    assert result.output.count() == result.counts["rows"] == month
+    assert result.output.rdd.getNumPartitions() > 1
+
+
+def test_load_stops_on_a_mistyped_table(spark, tmp_path, tiny):
+    for name in ("yellow_trips", "green_trips", "taxi_zones"):
+        df = spark.read.parquet(f"{tiny}/{name}.parquet")
+        if name == "green_trips":
+            df = df.withColumn("VendorID", df.VendorID.cast("string"))
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(ValueError, match="VendorID"):
+        ingest.run_green_csv_to_db(spark, str(tmp_path))

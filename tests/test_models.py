@@ -69,3 +69,17 @@ def test_fact_by_month_matches_fact_and_prunes_months(spark, small, con):
         f"SELECT count(*) FROM ({models.FACT_TRIPS_BY_MONTH_SQL}) t WHERE pickup_month >= DATE '2021-10-01'"
     ).fetchone()[0]
     assert late.count() == want
+
+
+def test_build_trip_models_in_order(spark, tiny):
+    for _ in range(2):  # a rebuild gives the same
+        built = {r[0]: r for r in models.build_trip_models(spark, tiny, is_test_run=False).collect()}
+    stored = spark.table("fact_trips")
+    assert stored.count() == models.fact_from_tables(spark, tiny).count() > 0
+    assert spark.table("dim_zones").count() == spark.table("taxi_zone_lookup").count() == 265
+    assert len(built) >= 5
+
+
+def test_seed_and_sources_are_stored(spark, tiny):
+    assert_same_rows(models.load_zone_seed(spark, tiny), duck(tiny), models.ZONE_SEED_SQL)
+    assert_same_rows(models.load_staging_sources(spark, tiny), duck(tiny), models.STAGING_SOURCES_SQL)
