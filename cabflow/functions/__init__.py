@@ -1,42 +1 @@
 """Column -> Column helpers built only from Spark built-in expressions."""
-
-from cabflow.functions.codes import (
-    PAYMENT_TYPE_DESCRIPTIONS,
-    payment_type_code,
-    payment_type_description,
-)
-from cabflow.functions.keys import SURROGATE_NULL, surrogate_key
-from cabflow.functions.names import lake_key, snake_case
-from cabflow.functions.numbers import as_cents, truncate_int
-from cabflow.functions.timestamps import (
-    WALLCLOCK_FORMAT,
-    date_parts,
-    file_month,
-    month_start,
-    parse_wallclock,
-    pickup_date,
-    try_parse_wallclock,
-    wallclock_text,
-)
-from cabflow.functions.zones import relabel_service_zone
-
-__all__ = [
-    "PAYMENT_TYPE_DESCRIPTIONS",
-    "SURROGATE_NULL",
-    "WALLCLOCK_FORMAT",
-    "as_cents",
-    "date_parts",
-    "file_month",
-    "lake_key",
-    "month_start",
-    "parse_wallclock",
-    "payment_type_code",
-    "payment_type_description",
-    "pickup_date",
-    "relabel_service_zone",
-    "snake_case",
-    "surrogate_key",
-    "truncate_int",
-    "try_parse_wallclock",
-    "wallclock_text",
-]
