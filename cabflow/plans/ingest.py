@@ -472,6 +472,12 @@ _LAKE_SQL = (
 
 MONTHS_TO_DAILY_LAKE_SQL = _LAKE_SQL.format(rows=_CLEAN_GREEN_SQL)
 
+
+def daily_lake_sql(condition: str) -> str:
+    """Reference SQL of a daily lake that holds only the cleaned rows meeting ``condition``."""
+    return _LAKE_SQL.format(rows=f"SELECT * FROM ({_CLEAN_GREEN_SQL}) g WHERE {condition}")
+
+
 LAKE_EXTERNAL_TABLE_SQL = MONTHS_TO_DAILY_LAKE_SQL
 
 RELOAD_DAYS_INTO_LAKE_SQL = f"""
