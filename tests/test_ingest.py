@@ -41,9 +41,10 @@ def test_yellow_csv_to_db(spark, folder, url):
     assert_same_rows(out, duck(folder), ingest.YELLOW_CSV_TO_DB_SQL)
 
 
-def test_clean_csv_to_db_reports_zero_passengers(spark, folder, url):
+@pytest.mark.parametrize("max_connections", [None, 1])
+def test_clean_csv_to_db_reports_zero_passengers(spark, folder, url, max_connections):
     raw = tables.yellow_trips(spark, folder)
-    result = ingest.clean_csv_to_db(raw, url)
+    result = ingest.clean_csv_to_db(raw, url, max_connections=max_connections)
     assert_same_rows(result.output, duck(folder), ingest.CLEAN_CSV_TO_DB_SQL)
     assert result.counts["zero_passengers_before"] == raw.where("passenger_count = 0").count() > 0
     assert result.counts["zero_passengers_after"] == 0
