@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.timestamps import file_month, pickup_date
-from cabflow.session import run_dir
+from cabflow.session import run_dir, shared_dir
 from cabflow.sources import tables
 
 TRAIN_MONTHS = ("2021-01", "2021-10")
@@ -123,8 +123,12 @@ def regression_pipeline(
 
 
 def fit_on_train(pipeline: Pipeline, rows: DataFrame, path: str) -> PipelineModel:
-    """Fit on the training split only, keep its rows for the passes, save the model."""
-    train = rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit on the training split only, keep the columns it learns from for the passes, save the model."""
+    stages = pipeline.getStages()
+    used = {c for stage in stages if stage.hasParam("inputCols") for c in stage.getInputCols()}
+    used.add(stages[-1].getLabelCol())
+    train = rows.where(F.col("split") == "train").select(*[c for c in rows.columns if c in used])
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = pipeline.fit(train)
     finally:
@@ -206,16 +210,14 @@ def tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FORECAST_START = "2021-12-01"
 FORECAST_DAYS = 31
-# The weekday profile comes from the 13 whole weeks before the forecast month.
-PROFILE_WEEKS = 13
 
 
 def daily_zone_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw pickups per pickup zone and date, repeats included."""
+    """Raw pickups per service, pickup zone and date, repeats included."""
     raw = tables.both_services(spark, tables_dir, ["pickup_datetime", "PULocationID"])
     return (
         raw.where(F.col("pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull())
-        .groupBy(F.col("PULocationID").alias("zone_id"), pickup_date("pickup_datetime").alias("day"))
+        .groupBy("service", F.col("PULocationID").alias("zone_id"), pickup_date("pickup_datetime").alias("day"))
         .agg(F.count(F.lit(1)).alias("pickups"))
     )
 
@@ -225,33 +227,36 @@ def forecast_daily_pickups(
 ) -> DataFrame:
     """Forecast each zone's daily pickups for ``days`` days from ``start``.
 
-    The level is the zone's mean daily count over the last month before
-    ``start``; the weekday profile is each weekday's share of all pickups in
-    the whole weeks before ``start``, times seven. Only dates before
-    ``start`` are read for fitting. Zones forecast are those with a pickup
-    in that last month; ``actual`` is the observed count (0 when none).
+    A zone's share of its service's pickups is steady over the year, while the
+    service's volume moves. So the level is the share over all dates before
+    ``start`` times the service's mean daily pickups in the last month, added
+    up over the services. The weekday profile is each weekday's median day
+    against the mean of those medians, which stray dates hardly move. Nothing
+    from ``start`` on is used for fitting. Zones forecast are those with a
+    pickup in that last month; ``actual`` is the observed count (0 when none).
     """
     first = F.to_date(F.lit(start))
     last_month_start = F.add_months(first, -1)
     fitted = daily.where(F.col("day") < first)
+    recent = F.sum(F.when(F.col("day") >= last_month_start, F.col("pickups")).otherwise(0))
 
+    zones = fitted.groupBy("service", "zone_id").agg(F.sum("pickups").alias("zone_pickups"), recent.alias("zone_recent"))
+    services = zones.groupBy("service").agg(
+        F.sum("zone_pickups").alias("service_pickups"),
+        (F.sum("zone_recent") / F.datediff(first, last_month_start)).alias("service_level"),
+    )
+    share = F.col("zone_pickups") / F.col("service_pickups")
     level = (
-        fitted.where(F.col("day") >= last_month_start)
+        zones.join(services, "service")
         .groupBy("zone_id")
-        .agg(F.sum("pickups").alias("month_pickups"))
-        .select(
-            "zone_id",
-            (F.col("month_pickups") / F.datediff(first, last_month_start)).alias("level"),
-        )
+        .agg(F.sum(share * F.col("service_level")).alias("level"), F.sum("zone_recent").alias("recent"))
+        .where(F.col("recent") > 0)
     )
-    profile_start = F.date_sub(first, 7 * PROFILE_WEEKS)
-    weekly = fitted.where(F.col("day") >= profile_start).groupBy(
-        F.dayofweek("day").alias("weekday")
-    ).agg(F.sum("pickups").alias("weekday_pickups"))
-    all_pickups = weekly.select(F.sum("weekday_pickups")).scalar()
-    profile = weekly.select(
-        "weekday", (F.lit(7.0) * F.col("weekday_pickups") / all_pickups).alias("factor")
+    medians = (
+        fitted.groupBy("day").agg(F.sum("pickups").alias("pickups"))
+        .groupBy(F.dayofweek("day").alias("weekday")).agg(F.median("pickups").alias("usual"))
     )
+    profile = medians.select("weekday", (F.col("usual") / medians.select(F.avg("usual")).scalar()).alias("factor"))
 
     grid = level.select(
         "zone_id",
@@ -264,8 +269,10 @@ def forecast_daily_pickups(
         "forecast_date",
         (F.col("level") * F.coalesce(F.col("factor"), F.lit(1.0))).alias("forecast"),
     )
-    actual = daily.where(F.col("day").between(first, F.date_add(first, days - 1))).select(
-        "zone_id", F.col("day").alias("forecast_date"), "pickups"
+    actual = (
+        daily.where(F.col("day").between(first, F.date_add(first, days - 1)))
+        .groupBy("zone_id", F.col("day").alias("forecast_date"))
+        .agg(F.sum("pickups").alias("pickups"))
     )
     return forecast.join(actual, ["zone_id", "forecast_date"], "left").select(
         F.col("zone_id").cast("bigint").alias("zone_id"),
@@ -276,7 +283,8 @@ def forecast_daily_pickups(
 
 
 def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast_daily_pickups(daily_zone_pickups(spark, tables_dir))
+    shared_dir(spark)
+    return forecast_daily_pickups(daily_zone_pickups(spark, tables_dir).checkpoint())
 
 
 # --------------------------------------------------------------------------- zone clusters

@@ -71,13 +71,13 @@ def test_forecast_grid_actuals_and_quality(spark, folder):
     baseline = out.zone_id.map(nov_mean)
     wape = (out.forecast - out.actual).abs().sum() / out.actual.sum()
     base = (baseline - out.actual).abs().sum() / out.actual.sum()
-    assert wape <= 1.05 * base
+    assert wape < base
 
 
 def test_forecast_ignores_the_forecast_month(spark):
     # Made-up daily counts: a zone with a steady November and a huge December.
-    rows = [(7, f"2021-11-{d:02d}", 10) for d in range(1, 31)] + [(7, "2021-12-05", 100000)]
-    daily = spark.createDataFrame(rows, "zone_id bigint, day string, pickups bigint").withColumn(
+    rows = [("green", 7, f"2021-11-{d:02d}", 10) for d in range(1, 31)] + [("green", 7, "2021-12-05", 100000)]
+    daily = spark.createDataFrame(rows, "service string, zone_id bigint, day string, pickups bigint").withColumn(
         "day", F.to_date("day")
     )
     out = learning.forecast_daily_pickups(daily).collect()
@@ -86,6 +86,18 @@ def test_forecast_ignores_the_forecast_month(spark):
     assert {r.actual for r in out} == {0, 100000}
 
 
+def test_forecast_follows_each_service(spark):
+    """Made-up counts: yellow doubled in November, so a yellow zone's level doubles and a green one's stays."""
+    days = [(m, d) for m, last in ((10, 31), (11, 30)) for d in range(1, last + 1)]
+    rows = [("green", 1, f"2021-{m}-{d:02d}", 10) for m, d in days]
+    rows += [("yellow", zone, f"2021-{m}-{d:02d}", 20 * (m - 9)) for m, d in days for zone in (2, 3)]
+    daily = spark.createDataFrame(rows, "service string, zone_id bigint, day string, pickups bigint").withColumn(
+        "day", F.to_date("day")
+    )
+    out = learning.forecast_daily_pickups(daily, days=7).groupBy("zone_id").agg(F.avg("forecast").alias("f")).collect()
+    assert {r.zone_id: r.f for r in out} == pytest.approx({1: 10, 2: 40, 3: 40})
+
+
 def test_zone_clusters_assign_nearest_centre(spark, folder):
     profiles = learning.zone_week_profiles(spark, folder).cache()
     model = learning.fit_zone_clusters(profiles)
