@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,11 +33,8 @@ from cabflow.streaming.sources import FILES_PER_TRIGGER, landed_trips, timed_tri
 
 log = logging.getLogger("cabflow.streaming")
 
-# Session gap: a pickup 30 minutes or more after the previous one starts a new
-# session. Spark merges sessions whose gap equals the window length, so the
-# window is one microsecond shorter and the microsecond is added back to the end.
-SESSION_GAP = "30 minutes"
-_SESSION_WINDOW = "1799999999 microseconds"
+# A pickup this long or longer after the previous one starts a new session.
+SESSION_GAP_MINUTES = 30
 BRONZE_COLUMNS = ["service", "source_file"] + [
     {"tpep_pickup_datetime": "pickup_datetime", "tpep_dropoff_datetime": "dropoff_datetime"}.get(c, snake_case(c))
     for c in SHARED_TRIP_COLUMNS
@@ -219,34 +216,44 @@ def sliding_borough_revenue(spark: SparkSession, landing: str, zones: DataFrame,
     return sinks.latest_versions(spark, f"{root}/sliding", ["window_start", "window_end", "borough"])
 
 
-def start_zone_activity_sessions(
+def start_zone_minute_pickups(
     spark: SparkSession, landing: str, out: str, checkpoint: str,
     files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True,
 ) -> StreamingQuery:
-    """Sessions of pickups per zone closed by a 30-minute gap.
+    """Per zone and minute: the first and last pickup and their number.
 
-    Session windows keep no result that could be dropped for lateness only
-    in complete mode, so each batch writes the whole current session table;
-    its size is bounded by zones and active periods, not by trips.
+    A busy zone's pickups spread over its minutes, and a batch writes only the
+    minutes it changed.
     """
     trips = timed_trip_stream(spark, landing, ["PULocationID"], files_per_trigger).where(
         F.col("pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull()
     )
-    sessions = trips.groupBy(
-        F.col("PULocationID").alias("pickup_zone_id"), F.session_window("pickup_datetime", _SESSION_WINDOW)
-    ).agg(F.count(F.lit(1)).alias("trips"))
-    flat = sessions.select(
-        "pickup_zone_id",
-        F.col("session_window.start").alias("session_start"),
-        (F.col("session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-        "trips",
+    minute = F.floor(F.unix_micros(wallclock_as_instant("pickup_datetime")) / 60_000_000)
+    minutes = trips.groupBy(F.col("PULocationID").alias("pickup_zone_id"), minute.alias("minute")).agg(
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("pickup_datetime").alias("last_pickup"),
+        F.count(F.lit(1)).alias("trips"),
     )
-    return sinks.start_batches(flat, lambda df, i: sinks.write_batch(df, out, i), checkpoint, "complete", available_now)
+    return sinks.start_batches(minutes, lambda df, i: sinks.write_batch(df, out, i), checkpoint, "update", available_now)
+
+
+def activity_sessions(minutes: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions of pickups per zone, closed ``gap_minutes`` after the last one, from counts per minute."""
+    in_order = Window.partitionBy("pickup_zone_id").orderBy("minute")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("last_pickup").over(in_order), F.col("first_pickup"))
+    starts = F.when(pause < gap_minutes * 60_000_000, 0).otherwise(1)
+    numbered = minutes.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_order))
+    return numbered.groupBy("pickup_zone_id", "_session").agg(
+        F.min("first_pickup").alias("session_start"),
+        F.timestamp_add("MINUTE", F.lit(gap_minutes), F.max("last_pickup")).alias("session_end"),
+        F.sum("trips").alias("trips"),
+    ).drop("_session")
 
 
 def zone_activity_sessions(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    _run(start_zone_activity_sessions(spark, landing, f"{root}/sessions", f"{root}/checkpoints/sessions"))
-    return sinks.latest_batch(spark, f"{root}/sessions")
+    """Sessions over everything that has landed; only the counts per minute are streaming state."""
+    _run(start_zone_minute_pickups(spark, landing, f"{root}/minutes", f"{root}/checkpoints/minutes"))
+    return activity_sessions(sinks.latest_versions(spark, f"{root}/minutes", ["pickup_zone_id", "minute"]))
 
 
 # --------------------------------------------------------------------------- dedupe

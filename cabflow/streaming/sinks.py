@@ -37,13 +37,6 @@ def latest_versions(spark: SparkSession, root: str, keys: list[str]) -> DataFram
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def latest_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The output of the newest batch only (complete-mode results)."""
-    log = spark.read.parquet(root)
-    newest = log.agg(F.max(BATCH_COL)).first()[0]
-    return log.where(F.col(BATCH_COL) == F.lit(newest)).drop(BATCH_COL)
-
-
 def start_batches(
     df: DataFrame,
     handler: Callable[[DataFrame, int], None],

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cabflow.operators.positions import with_source_row_index
 from cabflow.plans import quality
 from tests.oracle import assert_same_rows, duck
 
@@ -80,8 +81,6 @@ def test_source_row_index_matches_file_order(spark, folder):
 
 def test_source_row_index_is_file_position(spark, folder):
     """Positions agree with DuckDB's row numbers read in physical order, also with tiny chunks."""
-    from cabflow.operators.positions import with_source_row_index
-
     path = f"{folder}/green_trips.parquet"
     con = duck(folder)
     want = dict(
@@ -96,6 +95,19 @@ def test_source_row_index_is_file_position(spark, folder):
         assert dict(got.collect()) == want
 
 
+@pytest.mark.parametrize("chunk", [1 << 20, 3])
+def test_source_row_index_of_scattered_rows(spark, tmp_path, chunk):
+    """Made-up files: rows of ``a`` and ``b`` alternate in one Parquet file, and both go on in the next."""
+    path = str(tmp_path / "rows")
+    first = [("ab"[i % 2], i // 2) for i in range(20)] + [("c", i) for i in range(5)]
+    second = [("a", 10 + i) for i in range(4)] + [("b", 10 + i) for i in range(4)]
+    for name, rows in (("part-0", first), ("part-1", second)):
+        spark.createDataFrame(rows, "source_file string, want bigint").coalesce(1).write.parquet(f"{path}/{name}")
+    raw = spark.read.option("recursiveFileLookup", "true").parquet(path)
+    got = with_source_row_index(raw, chunk_rows=chunk).collect()
+    assert len(got) == 33 and all(r["index"] == r["want"] for r in got)
+
+
 @pytest.mark.parametrize("reason", ["valid", "bad_distance"])
 def test_split_works_when_one_side_is_empty(spark, small, tmp_path, reason):
     rows = quality.classify_trips(spark, small).where(F.col("reason") == reason).limit(20)
