@@ -16,12 +16,8 @@ from cabflow.functions.timestamps import file_month, try_parse_wallclock
 from cabflow.operators.cleaning import kept_by_positive_rule
 from cabflow.operators.positions import with_source_row_index
 from cabflow.operators.sets import union_services
-from cabflow.plans.models import (
-    FACT_TRIPS_SQL,
-    SERVICE_LABELS,
-    fact_from_tables,
-    stg_service,
-)
+from cabflow.plans.merge import raw_sources, staged_survivors, with_zones
+from cabflow.plans.models import FACT_TRIPS_SQL, SERVICE_LABELS, dim_zones_model
 from cabflow.schemas import RAW_SCHEMAS, SHARED_TRIP_COLUMNS
 from cabflow.session import run_dir
 from cabflow.sources import tables
@@ -357,7 +353,10 @@ def assert_conforms(spark: SparkSession, tables_dir: str) -> None:
 
 
 def model_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows per service split into null-vendor, duplicate, zone-dropped and fact rows."""
+    """Raw rows per service split into null-vendor, duplicate, zone-dropped and fact rows.
+
+    The trips are staged once; survivors without two known zones are counted, not dropped.
+    """
     raw = union_services(
         *[
             tables.raw_trips(spark, tables_dir, s).select(
@@ -368,16 +367,12 @@ def model_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).groupBy("service_type").agg(
         _rows().alias("raw_rows"), F.count_if(F.col("VendorID").isNull()).alias("null_vendor_rows")
     )
-    staged = union_services(
-        *[
-            stg_service(spark, tables_dir, s, is_test_run=False).select(
-                F.lit(SERVICE_LABELS[s]).alias("service_type")
-            )
-            for s in SERVICES
-        ]
-    ).groupBy("service_type").agg(_rows().alias("staged_rows"))
-    fact = fact_from_tables(spark, tables_dir).groupBy("service_type").agg(_rows().alias("fact_rows"))
-    joined = raw.join(staged, "service_type", "left").join(fact, "service_type", "left")
+    sources = raw_sources({s: tables.raw_trips(spark, tables_dir, s) for s in SERVICES})
+    survivors = with_zones(staged_survivors(sources), dim_zones_model(tables.taxi_zones(spark, tables_dir)))
+    staged = survivors.groupBy("service_type").agg(
+        _rows().alias("staged_rows"), F.count_if("in_fact").alias("fact_rows")
+    )
+    joined = raw.join(staged, "service_type", "left")
     staged_rows = F.coalesce("staged_rows", F.lit(0))
     fact_rows = F.coalesce("fact_rows", F.lit(0))
     return joined.select(

@@ -196,12 +196,18 @@ def fare_per_mile_outliers(fact: DataFrame, min_trips: int = MIN_PAIR_TRIPS,
     pair's every distinct value in one task. ``percentile_approx`` keeps a
     bounded sketch per pair instead, merged map-side, whose rank error is at
     most 1/``accuracy`` of the pair's trips (exact for pairs of up to about
-    ``accuracy`` trips). The fences, one row per zone pair, are checkpointed
-    before they are joined back to the trips.
+    ``accuracy`` trips). The few columns of the priced trips are checkpointed,
+    so the fact is computed once for the fences and the flags.
     """
     pair = ["pickup_zone_id", "dropoff_zone_id"]
-    priced = fact.where((F.col("trip_distance") > 0) & F.col("fare_amount").isNotNull()).withColumn(
-        "fare_per_mile", F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double")
+    shared_dir(fact.sparkSession)
+    priced = (
+        fact.where((F.col("trip_distance") > 0) & F.col("fare_amount").isNotNull())
+        .select(
+            "service_type", "tripid", *pair, "pickup_datetime", "trip_distance", "fare_amount",
+            (F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double")).alias("fare_per_mile"),
+        )
+        .checkpoint()
     )
     quartiles = priced.groupBy(*pair).agg(
         _trips().alias("pair_trips"),
@@ -217,8 +223,6 @@ def fare_per_mile_outliers(fact: DataFrame, min_trips: int = MIN_PAIR_TRIPS,
         (q1 - spread).alias("low_fence"),
         (q3 + spread).alias("high_fence"),
     )
-    shared_dir(fact.sparkSession)
-    fences = fences.checkpoint(eager=True)
     fare = F.col("fare_per_mile")
     flagged = priced.join(fences, pair).where((fare < F.col("low_fence")) | (fare > F.col("high_fence")))
     return flagged.select(
