@@ -48,6 +48,7 @@ ENCODINGS = (
     (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef", 1.5),
     (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF", 1.5),
     (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.5),
+    (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 1.5),
     (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789", 1.5),
     (
         r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$",
@@ -108,11 +109,22 @@ def _pairs(values: Column, combine) -> Column:
 
 
 def surprise(token: Column) -> Column:
-    """Bits of evidence that a token was generated; null if no encoding fits or the tests find structure."""
-    result = F.lit(None).cast("double")
-    for pattern, alphabet, excess in reversed(ENCODINGS):
-        result = F.when(token.rlike(pattern), _surprise(_numbers(token, alphabet), len(alphabet), excess)).otherwise(result)
-    return result
+    """Bits of evidence that a token was generated; null if no encoding fits or the tests find structure.
+
+    Every token with digits and letters fits one. Only the encoding with both
+    cases has signs of its own; in all others they separate parts, such as a
+    prefix from its key, and are left out.
+    """
+
+    def judged(x: Column) -> Column:
+        result = F.lit(None).cast("double")
+        for pattern, alphabet, excess in reversed(ENCODINGS):
+            result = F.when(x.rlike(pattern), _surprise(_numbers(x, alphabet), len(alphabet), excess)).otherwise(result)
+        return result
+
+    both_cases = token.rlike("[a-z]") & token.rlike("[A-Z]")
+    plain = F.when(both_cases, token).otherwise(F.translate(token, "+/_-", ""))
+    return F.transform(F.array(plain), judged)[0]
 
 
 def _surprise(numbers: Column, letters: int, excess: float) -> Column:

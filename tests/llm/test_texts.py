@@ -62,6 +62,22 @@ def test_credentials(made_up_credentials):
     assert report[101].spans == report[102].spans == "" and report[103].n_assign == 2
 
 
+def test_keys_in_one_case_and_with_signs(spark):
+    """All keys are made up for the test."""
+    rng = random.Random(2)
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "abcdefghijklmnopqrstuvwxyz0123456789"
+    forms = [("", upper, 40), ("key-", lower, 32), ("sk_", lower, 40), ("KEY-", upper, 40)]
+    rows = [
+        (100 * n + i, f"see {prefix}{''.join(rng.choices(letters, k=length))} end")
+        for n, (prefix, letters, length) in enumerate(forms) for i in range(40)
+    ]
+    rows += [(1000 + i, f"see user-profile-image-final-version-{i} in archive/2021/reports/summary_{i}") for i in range(40)]
+    found = credentials.find_credentials(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    hits = [r.doc_id // 100 for r in found.where("size(credentials) > 0").collect()]
+    assert all(hits.count(n) >= 34 for n in range(len(forms)))
+    assert hits.count(10) <= credentials.FALSE_SHARE * len(hits)
+
+
 def test_redaction(made_up_credentials, no_docs):
     texts = {r.doc_id: r.text for r in credentials.redact(made_up_credentials).collect()}
     assert texts[103] == "[REDACTED] [REDACTED]" and texts[101] is None and texts[102] == ""
