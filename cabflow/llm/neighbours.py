@@ -70,18 +70,38 @@ def _vectors(column: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
 
 
+def largest(scores: np.ndarray, numbers: np.ndarray, wanted: int) -> np.ndarray:
+    """Places of the ``wanted`` largest scores of each row; of equal scores those with the smaller numbers."""
+    top = np.argpartition(-scores, wanted - 1, axis=1)[:, :wanted]
+    least = np.take_along_axis(scores, top, axis=1).min(axis=1)
+    tied = ((scores >= least[:, None]).sum(axis=1) > wanted) & (least > -np.inf)
+    top[tied] = np.lexsort((numbers[tied], -scores[tied]), axis=1)[:, :wanted]
+    return top
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, longest: float,
                  wanted: int, confidence: float = CONFIDENCE) -> tuple[np.ndarray, np.ndarray]:
     """For each query the numbers and inner products of the best vectors found in one block.
 
-    Short blocks fill up with products of minus infinity.
+    Equal vectors are searched as one, so the smallest of their numbers are
+    found however many there are. Short blocks fill up with products of minus
+    infinity.
     """
+    order = np.argsort(ids, kind="stable")
+    vectors = vectors[order] + 0.0  # turns negative zeros, so that equal vectors have equal bytes
+    raw = vectors.view(np.dtype((np.void, vectors.itemsize * vectors.shape[1]))).ravel()
+    _, first, group, copies = np.unique(raw, return_index=True, return_inverse=True, return_counts=True)
+    vectors = vectors[first]
+    numbered = ids[order][np.argsort(group, kind="stable")]
+    head = np.cumsum(copies) - copies
+    smallest, second = numbered[head], numbered[np.minimum(head + 1, len(numbered) - 1)]
     scaled = vectors / longest
     missing = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
     rng = np.random.default_rng(11)
     weights = rng.normal(size=(vectors.shape[1] + 1, DIRECTIONS))
     points = np.column_stack([scaled, missing]) @ weights
-    aims = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    lengths = np.linalg.norm(queries, axis=1)
+    aims = queries / lengths[:, None]
     targets = np.column_stack([aims, np.zeros(len(aims))]) @ weights
     leaves = kd_leaves(points)
     width = max(len(leaf) for leaf in leaves)
@@ -101,23 +121,29 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         active = np.arange(len(now))
         for step in range(0, len(leaves), LEAVES_AT_ONCE):
             visited = members[order[active, step : step + LEAVES_AT_ONCE]].reshape(len(active), -1)
-            product = np.matmul(scaled[visited], aims[now[active]][:, :, None])[:, :, 0]
-            product[(visited < 0) | (ids[visited] == query_ids[now[active]][:, None])] = -np.inf
+            product = np.matmul(vectors[visited], queries[now[active]][:, :, None])[:, :, 0]
+            asked = query_ids[now[active]][:, None]
+            product[(visited < 0) | ((smallest[visited] == asked) & (copies[visited] == 1))] = -np.inf
             together = np.concatenate([scores[now[active]], product], axis=1)
             found = np.concatenate([best[now[active]], visited], axis=1)
-            top = np.argpartition(-together, wanted - 1, axis=1)[:, :wanted]
+            top = largest(together, np.where(smallest[found] == asked, second[found], smallest[found]), wanted)
             scores[now[active]] = np.take_along_axis(together, top, axis=1)
             best[now[active]] = np.take_along_axis(found, top, axis=1)
             if step + LEAVES_AT_ONCE >= len(leaves):
                 break
-            worst = 2 - 2 * scores[now[active]].min(axis=1)
+            worst = 2 - 2 * scores[now[active]].min(axis=1) / (longest * lengths[now[active]])
             going = away[active, order[active, step + LEAVES_AT_ONCE]] < enough * worst
             active = active[going]
             if not len(active):
                 break
     exact = np.einsum("qnd,qd->qn", vectors[best], queries)
     exact[np.isneginf(scores)] = -np.inf
-    return ids[best], exact
+    copy = np.arange(min(wanted + 1, copies.max()))
+    numbers = numbered[np.minimum(head[best][:, :, None] + copy, len(numbered) - 1)].reshape(len(queries), -1)
+    products = np.where(copy < copies[best][:, :, None], exact[:, :, None], -np.inf).reshape(len(queries), -1)
+    products[numbers == query_ids[:, None]] = -np.inf
+    top = np.lexsort((numbers, -products), axis=1)[:, :wanted]
+    return np.take_along_axis(numbers, top, axis=1), np.take_along_axis(products, top, axis=1)
 
 
 def usable(vector: Column) -> Column:

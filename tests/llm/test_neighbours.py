@@ -33,6 +33,21 @@ def test_search_finds_the_best(spark):
     assert hits >= 0.9 * 600
 
 
+def test_ties_go_to_the_smaller_numbers(spark):
+    """Groups of equal vectors larger than what is wanted, and different vectors with equal products."""
+    rng = np.random.default_rng(5)
+    kinds = np.array([[3, 1, 0, 0], [3, 0, 1, 0], [3, 0, 0, 1], [1, 2, 2, 2]], float)
+    vectors = kinds[rng.integers(0, 4, 2000)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    asked = [0, 1, 2, 3, 1999]
+    found = largest_inner_products(df, df.where(df.vec_id.isin(asked)), 10).collect()
+    for query in asked:
+        products = vectors @ vectors[query]
+        products[query] = -np.inf
+        got = [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query]
+        assert got == np.lexsort((np.arange(2000), -products))[:10].tolist()
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in largest_inner_products(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1, 0.5)]
