@@ -17,7 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.sources.tables import read_table
@@ -157,31 +157,33 @@ def largest_inner_products(vectors: DataFrame, queries: DataFrame, wanted: int =
 
     Both inputs have ``vec_id`` and ``embedding``; further columns are ignored.
     A query does not find its own number. Vectors that are null, zero or hold
-    null or non-finite components take no part, nor do those that are not of
-    the most common length. Ties go to the smaller ``vec_id``. Every pair of a
-    block of vectors and a block of queries is searched by one task.
+    null or non-finite components take no part. A query is compared with the
+    vectors of its own length. Ties go to the smaller ``vec_id``. Every pair of
+    a block of vectors and a block of queries is searched by one task.
     """
-    spark = vectors.sparkSession
 
     def prepared(df: DataFrame) -> DataFrame:
         return df.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")).where(usable(F.col("embedding")))
 
     size = F.size("embedding")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
-    facts = prepared(vectors).groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max(norm).alias("longest"))
-    common = facts.orderBy(F.desc("n"), "size").first()
-    if common is None:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    asked = prepared(queries).where(size == common["size"])
-    blocks = max(1, -(-common["n"] // BLOCK_VECTORS))
-    parts = max(1, -(-asked.count() // BLOCK_QUERIES))
-    longest = common["longest"]
-
-    def dealt(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
+    stored = prepared(vectors).groupBy(size.alias("size")).agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"), F.max(norm).alias("longest")
+    )
+    asked = prepared(queries).groupBy(size.alias("size")).agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).cast("int").alias("parts")
+    )
+    # One row for each length of vector; a shuffle by length would gather all vectors in one task.
+    sizes = F.broadcast(stored.join(F.broadcast(asked), "size"))
+
+    def dealt(df: DataFrame, own: str, other: str) -> GroupedData:
         """Give each row its block, and a copy for every block of the other side."""
-        return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        )
+        rows = prepared(df).withColumn("size", size).join(sizes, "size")
+        return rows.select(
+            "size", "vec_id", "embedding", F.col("longest").alias("reach"),
+            F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+        ).groupBy("size", "block", "part")
 
     def search(data: pa.Table, wanting: pa.Table) -> pa.Table:
         kind = pa.schema([("query_id", pa.int64()), ("vec_ids", pa.list_(pa.int64())), ("scores", pa.list_(pa.float64()))])
@@ -189,14 +191,13 @@ def largest_inner_products(vectors: DataFrame, queries: DataFrame, wanted: int =
             return kind.empty_table()
         numbers, scores = search_block(
             data["vec_id"].to_numpy(), _vectors(data["embedding"]),
-            wanting["vec_id"].to_numpy(), _vectors(wanting["embedding"]), longest, wanted,
+            wanting["vec_id"].to_numpy(), _vectors(wanting["embedding"]), data["reach"][0].as_py(), wanted,
         )
         return pa.table([wanting["vec_id"], pa.array(list(numbers)), pa.array(list(scores))], schema=kind)
 
     found = (
-        dealt(prepared(vectors).where(size == common["size"]), "block", blocks, "part", parts)
-        .groupBy("block", "part")
-        .cogroup(dealt(asked, "part", parts, "block", blocks).groupBy("block", "part"))
+        dealt(vectors, "block", "part")
+        .cogroup(dealt(queries, "part", "block"))
         .applyInArrow(search, "query_id bigint, vec_ids array<bigint>, scores array<double>")
     )
     # Every block sends at most `wanted` candidates for a query.

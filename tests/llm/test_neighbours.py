@@ -48,6 +48,17 @@ def test_ties_go_to_the_smaller_numbers(spark):
         assert got == np.lexsort((np.arange(2000), -products))[:10].tolist()
 
 
+def test_every_length_is_searched(spark):
+    rng = np.random.default_rng(6)
+    vectors = [rng.normal(size=3 if i % 4 else 5) for i in range(80)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = largest_inner_products(df, df.where("vec_id < 8"), 5).collect()
+    for query in range(8):
+        same = [i for i, v in enumerate(vectors) if len(v) == len(vectors[query]) and i != query]
+        got = [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query]
+        assert got == sorted(same, key=lambda i: -(vectors[i] @ vectors[query]))[:5]
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in largest_inner_products(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1, 0.5)]
