@@ -323,29 +323,31 @@ def start_late_rows_watermark(
     return writer.start()
 
 
-def late_rows(closed: DataFrame, landed: DataFrame) -> DataFrame:
+def late_rows(closed: DataFrame, landed: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Closed windows with the trips emitted for them and the rows that came too late for each.
 
     ``landed`` has the ``pickup_datetime`` and ``PULocationID`` of every row
-    that has arrived. Windows up to the latest emitted one are closed, so what
-    landed in them and was not emitted was dropped. Windows whose rows were
-    all late appear with no trips.
+    that has arrived. Windows that end ``delay`` or more before the latest of
+    these pickups are closed, so what landed in them and was not emitted was
+    dropped. Windows whose rows were all late appear with no trips, also those
+    after the last emitted one: a single pickup dated far ahead closes them all.
     """
+    landed = landed.where(F.col("pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull())
     hour = F.floor(F.unix_micros(wallclock_as_instant("pickup_datetime")) / 3_600_000_000) * 3_600_000_000
     arrived = (
-        landed.where(F.col("pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull())
-        .groupBy(
+        landed.groupBy(
             instant_as_wallclock(F.timestamp_micros(hour.cast("bigint"))).alias("window_start"),
             F.col("PULocationID").alias("pickup_zone_id"),
         )
         .agg(F.count(F.lit(1)).alias("arrived"))
+        .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
     )
-    last = closed.select(F.max("window_start")).scalar()
+    watermark = landed.select(F.max("pickup_datetime") - F.lit(delay).cast("interval")).scalar()
     return (
-        arrived.where(F.col("window_start") <= last)
+        arrived.where(F.col("window_end") <= watermark)
         .join(closed.drop("window_end"), ["window_start", "pickup_zone_id"], "left")
         .select(
-            "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "pickup_zone_id",
+            "window_start", "window_end", "pickup_zone_id",
             F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
             (F.col("arrived") - F.coalesce("trips", F.lit(0))).cast("bigint").alias("rows_dropped_late"),
         )
@@ -355,7 +357,7 @@ def late_rows(closed: DataFrame, landed: DataFrame) -> DataFrame:
 def late_rows_watermark(spark: SparkSession, landing: str, root: str, delay: str = "2 hours") -> DataFrame:
     """Closed hourly windows per zone, each with the number of rows the watermark dropped."""
     _run(start_late_rows_watermark(spark, landing, f"{root}/watermark", f"{root}/checkpoints/watermark", delay))
-    return late_rows(spark.read.parquet(f"{root}/watermark"), landed_trips(spark, landing, ["PULocationID"]))
+    return late_rows(spark.read.parquet(f"{root}/watermark"), landed_trips(spark, landing, ["PULocationID"]), delay)
 
 
 # --------------------------------------------------------------------------- incremental fact

@@ -82,3 +82,15 @@ def test_watermark_counts_dropped_rows(spark, tmp_path, delay):
         assert (out[late, 7].trips, out[late, 7].rows_dropped_late) == (0, 10)
         assert (out[T0, 7].trips, out[T0, 7].rows_dropped_late) == (1, 0)
         assert sum(r.rows_dropped_late for r in out.values()) == 10
+
+
+def test_pickup_far_ahead_hides_no_dropped_rows(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "root")
+    spark.createDataFrame([], RAW_SCHEMAS["yellow_trips"]).write.parquet(f"{landing}/yellow/none")
+    month = dt.timedelta(days=30)
+    _land(_green_rows(spark, [("g1", 1, T0, 7), ("g1", 1, T0 + 1000 * month, 7)]), landing, "green", "g1")
+    for i in range(1, 5):
+        _land(_green_rows(spark, [(f"g{i + 1}", 1, T0 + i * month, 7)] * 10), landing, "green", f"g{i + 1}")
+    out = {r.window_start: (r.trips, r.rows_dropped_late) for r in jobs.late_rows_watermark(spark, landing, root).collect()}
+    assert out.keys() == {T0 + i * month for i in range(5)} and out[T0] == (1, 0)
+    assert all(sum(out[T0 + i * month]) == 10 for i in range(1, 5)) and out[T0 + 4 * month] == (0, 10)
