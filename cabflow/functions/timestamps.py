@@ -54,16 +54,6 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
-def date_parts(date: Column | str) -> list[Column]:
-    """Year, month and day of a date as integers, named for the lake's partitions."""
-    d = _col(date)
-    return [
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        F.dayofmonth(d).alias("day"),
-    ]
-
-
 def file_month(source_file: Column | str) -> Column:
     """The 'YYYY-MM' a monthly file name carries, e.g. green_tripdata_2021-03.parquet."""
     return F.regexp_extract(_col(source_file), r"([0-9]{4}-[0-9]{2})", 1)
@@ -72,14 +62,23 @@ def file_month(source_file: Column | str) -> Column:
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one wall-clock time to another, as the readings differ.
+
+    ``timestamp_diff`` would turn both into zoned times first and lose or add
+    the hour of a daylight-saving change; a subtraction does not.
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def wallclock_as_instant(ts: Column | str) -> Column:
     """A wall-clock time as the zoned timestamp of the same reading in UTC.
 
     Event-time watermarks need zoned timestamps; mapping through UTC keeps
     every wall-clock value, daylight-saving gaps included, one to one.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(micros_between(F.expr(_EPOCH_NTZ), ts))
 
 
 def instant_as_wallclock(ts: Column | str) -> Column:

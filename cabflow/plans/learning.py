@@ -23,7 +23,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.functions.timestamps import file_month, pickup_date
+from cabflow.functions.timestamps import file_month, micros_between, pickup_date
 from cabflow.session import run_dir, shared_dir
 from cabflow.sources import tables
 
@@ -46,10 +46,6 @@ _RAW_COLUMNS = [
 ]
 
 
-def _micros_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
-
-
 def trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of both services with split, duration and pickup time slots."""
     raw = tables.both_services(spark, tables_dir, _RAW_COLUMNS)
@@ -59,7 +55,7 @@ def trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.withColumns(
         {
             "split": split,
-            "duration_s": _micros_between(pickup, F.col("dropoff_datetime")) / 1e6,
+            "duration_s": micros_between(pickup, F.col("dropoff_datetime")) / 1e6,
             # A missing pickup time gets a slot of its own (hour 24, weekday 7).
             "pickup_hour": F.coalesce(F.hour(pickup), F.lit(24)).cast("double"),
             "pickup_weekday": F.coalesce(F.dayofweek(F.to_date(pickup)) - 1, F.lit(7)).cast("double"),

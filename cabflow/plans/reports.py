@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.timestamps import month_start, pickup_date
+from cabflow.functions.timestamps import micros_between, month_start, pickup_date
 from cabflow.plans.models import FACT_TRIPS_SQL, fact_from_tables
 from cabflow.plans.quality import TIMED_TRIPS_SQL
 from cabflow.session import shared_dir
@@ -45,7 +45,7 @@ def _pickup() -> Column:
 
 
 def _duration_micros() -> Column:
-    return F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    return micros_between("pickup_datetime", "dropoff_datetime")
 
 
 def _share(count: str, *partition: str) -> Column:

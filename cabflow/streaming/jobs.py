@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabflow.functions.names import snake_case
-from cabflow.functions.timestamps import instant_as_wallclock, pickup_date, wallclock_as_instant
+from cabflow.functions.timestamps import instant_as_wallclock, micros_between, pickup_date, wallclock_as_instant
 from cabflow.operators.cleaning import clean_positive_trips, snake_case_columns
 from cabflow.plans import merge
 from cabflow.plans.models import dim_zones_model
@@ -240,7 +240,7 @@ def start_zone_minute_pickups(
 def activity_sessions(minutes: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions of pickups per zone, closed ``gap_minutes`` after the last one, from counts per minute."""
     in_order = Window.partitionBy("pickup_zone_id").orderBy("minute")
-    pause = F.timestamp_diff("MICROSECOND", F.lag("last_pickup").over(in_order), F.col("first_pickup"))
+    pause = micros_between(F.lag("last_pickup").over(in_order), "first_pickup")
     starts = F.when(pause < gap_minutes * 60_000_000, 0).otherwise(1)
     numbered = minutes.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_order))
     return numbered.groupBy("pickup_zone_id", "_session").agg(
