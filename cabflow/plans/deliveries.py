@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cabflow.functions.timestamps import file_month
+from cabflow.operators.cleaning import filter_equals
 from cabflow.operators.sets import union_services
 from cabflow.plans import ingest
 from cabflow.plans.merge import BATCH, MERGE_KEY, merge_raw
@@ -44,7 +45,7 @@ def in_month_order(names: list[str]) -> list[str]:
 
 def deliver(store: str, raw: DataFrame, service: str, source_file: str, zones: DataFrame) -> None:
     """Merge one monthly file into the fact store; a repeat replaces the file's own batch."""
-    merge_raw(store, {service: raw.where(F.col("source_file") == source_file)}, zones, source_file)
+    merge_raw(store, {service: filter_equals(raw, "source_file", source_file)}, zones, source_file)
 
 
 def trip_changes(stored: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def monthly_delivery_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     service_of = {name: s for s, rows in raw.items() for name in ingest.source_file_names(rows)}
     for name in in_month_order(list(service_of)):
         deliver(store, raw[service_of[name]], service_of[name], name, zones)
-    return materialize_table(delivery_ledger(spark.read.parquet(store), raw), LEDGER_TABLE, f"{root}/ledger")
+    return materialize_table(delivery_ledger(spark.read.parquet(store), raw), LEDGER_TABLE)
 
 
 # --------------------------------------------------------------------------- bounded loads of the daily lake

@@ -32,8 +32,7 @@ from cabflow.operators.joins import join_dropoff_zone, join_pickup_zone
 from cabflow.operators.limits import test_run_limit
 from cabflow.operators.sets import union_services
 from cabflow.schemas import FACT_COLUMNS, STAGING_COLUMNS
-from cabflow.sinks.catalog import ensure_database, materialize_table, materialize_view
-from cabflow.session import run_dir
+from cabflow.sinks.catalog import materialize_table, materialize_view
 from cabflow.sources import tables
 
 # Columns of a staging source table, as the staging models read them.
@@ -128,12 +127,10 @@ def staging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_staging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write ``trip_data.green_rides`` and ``trip_data.yellow_rides``; return both read back."""
-    root = run_dir(spark, "staging-sources")
-    ensure_database(spark, "trip_data", f"{root}/trip_data.db")
     out = []
     for s in tables.SERVICES:
         src = staging_source(tables.raw_trips(spark, tables_dir, s), s)
-        stored = materialize_table(src, SOURCE_TABLES[s], f"{root}/{s}_rides")
+        stored = materialize_table(src, SOURCE_TABLES[s])
         out.append(stored.select(F.lit(s).alias("service"), *STAGING_SOURCE_COLUMNS))
     return union_services(*out)
 
@@ -213,13 +210,13 @@ def dim_zones_model(seed: DataFrame) -> DataFrame:
 def load_zone_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace catalog table ``taxi_zone_lookup`` with the zone lookup, text kept as given."""
     seed = tables.taxi_zones(spark, tables_dir).select("locationid", "borough", "zone", "service_zone")
-    return materialize_table(seed, "taxi_zone_lookup", f"{run_dir(spark, 'seed')}/taxi_zone_lookup")
+    return materialize_table(seed, "taxi_zone_lookup")
 
 
 def dim_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild table ``dim_zones`` from the zone lookup."""
     dim = dim_zones_model(tables.taxi_zones(spark, tables_dir))
-    return materialize_table(dim, "dim_zones", f"{run_dir(spark, 'dim-zones')}/dim_zones")
+    return materialize_table(dim, "dim_zones")
 
 
 # --------------------------------------------------------------------------- fact
@@ -246,8 +243,7 @@ def fact_from_tables(spark: SparkSession, tables_dir: str, is_test_run: bool = F
 
 def fact_trips(spark: SparkSession, tables_dir: str, is_test_run: bool = False) -> DataFrame:
     """Rebuild table ``fact_trips`` and return it."""
-    fact = fact_from_tables(spark, tables_dir, is_test_run)
-    return materialize_table(fact, "fact_trips", f"{run_dir(spark, 'fact-trips')}/fact_trips")
+    return materialize_table(fact_from_tables(spark, tables_dir, is_test_run), "fact_trips")
 
 
 FACT_PARTITIONS = ["service_type", "pickup_month"]
@@ -267,12 +263,8 @@ def fact_trips_by_month(spark: SparkSession, tables_dir: str, is_test_run: bool
         "pickup_month", month_start("pickup_datetime")
     )
     laid_out = fact.hint("rebalance", *FACT_PARTITIONS)
-    path = f"{run_dir(spark, 'fact-trips-by-month')}/fact_trips_by_month"
-    (
-        laid_out.write.mode("overwrite").format("parquet").option("path", path)
-        .partitionBy(*FACT_PARTITIONS).saveAsTable("fact_trips_by_month")
-    )
-    return spark.table("fact_trips_by_month").select(*FACT_COLUMNS, "pickup_month")
+    stored = materialize_table(laid_out, "fact_trips_by_month", tuple(FACT_PARTITIONS))
+    return stored.select(*FACT_COLUMNS, "pickup_month")
 
 
 # --------------------------------------------------------------------------- build
@@ -283,19 +275,15 @@ def build_trip_models(spark: SparkSession, tables_dir: str, is_test_run: bool =
 
     Returns one row per model with its materialization and row count.
     """
-    root = run_dir(spark, "models")
     seed_df = tables.taxi_zones(spark, tables_dir).select("locationid", "borough", "zone", "service_zone")
-    seed = materialize_table(seed_df, "taxi_zone_lookup", f"{root}/taxi_zone_lookup")
-    dim = materialize_table(dim_zones_model(spark.table("taxi_zone_lookup")), "dim_zones", f"{root}/dim_zones")
-    ensure_database(spark, "trip_data", f"{root}/trip_data.db")
+    seed = materialize_table(seed_df, "taxi_zone_lookup")
+    dim = materialize_table(dim_zones_model(seed), "dim_zones")
     staged = {}
     for s in tables.SERVICES:
-        src = materialize_table(
-            staging_source(tables.raw_trips(spark, tables_dir, s), s), SOURCE_TABLES[s], f"{root}/{s}_rides"
-        )
+        src = materialize_table(staging_source(tables.raw_trips(spark, tables_dir, s), s), SOURCE_TABLES[s])
         staged[s] = materialize_view(stg_rides(src, is_test_run), STAGING_VIEWS[s])
     fact_df = fact_trips_model(staged["green"], staged["yellow"], dim)
-    fact = materialize_table(fact_df, "fact_trips", f"{root}/fact_trips")
+    fact = materialize_table(fact_df, "fact_trips")
     built = [
         ("taxi_zone_lookup", "seed", seed),
         ("dim_zones", "table", dim),

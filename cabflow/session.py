@@ -33,6 +33,11 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """Folder of a stored catalog table: the same for every build and session."""
+    return f"{shared_dir(spark)}/cabflow/tables/{name}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """Path of a fresh folder for one run of a job, below the shared folder; writers create it."""
     return f"{shared_dir(spark)}/cabflow/{name}-{uuid.uuid4().hex[:12]}"

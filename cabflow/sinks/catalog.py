@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabflow.session import table_dir
+
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it does not exist, optionally at a chosen folder."""
@@ -17,14 +19,20 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def materialize_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store ``df`` as catalog table ``name`` at ``path``, replacing the table; return it read back.
+def materialize_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Store ``df`` as catalog table ``name``, replacing the table and its files; return it read back.
 
-    Each build writes to a fresh ``path`` so a leftover folder of an earlier
-    build can never clash with the new table.
+    A table has one folder below the shared folder, whichever session builds
+    it, so a rebuild leaves no earlier copy behind. ``df`` must not read the
+    table that it replaces.
     """
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    if "." in name:
+        ensure_database(spark, name.split(".", 1)[0], table_dir(spark, f"{name.split('.', 1)[0]}.db"))
+    writer = df.write.mode("overwrite").format("parquet").option("path", table_dir(spark, name))
+    writer = writer.option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
+    return spark.table(name)
 
 
 def _declared_alike(spark: SparkSession, name: str, schema, location: str) -> bool:

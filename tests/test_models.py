@@ -1,8 +1,11 @@
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from cabflow.plans import models
 from cabflow.schemas import FACT_COLUMNS, STAGING_COLUMNS
+from cabflow.session import table_dir
 from tests.oracle import assert_same_rows, duck
 
 
@@ -83,3 +86,20 @@ def test_build_trip_models_in_order(spark, tiny):
 def test_seed_and_sources_are_stored(spark, tiny):
     assert_same_rows(models.load_zone_seed(spark, tiny), duck(tiny), models.ZONE_SEED_SQL)
     assert_same_rows(models.load_staging_sources(spark, tiny), duck(tiny), models.STAGING_SOURCES_SQL)
+
+
+def test_rebuilt_tables_leave_no_earlier_files(spark, tiny):
+    first = {name: set(spark.table(name).inputFiles()) for name in _built(spark, tiny)}
+    spark.sql("DROP TABLE fact_trips")  # a new session knows no table, but finds the files
+    for name in _built(spark, tiny):
+        folder = table_dir(spark, name).removeprefix("file:")
+        held = {f for f in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+        now = {f.removeprefix("file://") for f in spark.table(name).inputFiles()}
+        assert held == now and not now & {f.removeprefix("file://") for f in first[name]}
+
+
+def _built(spark, tables_dir):
+    models.fact_trips(spark, tables_dir)
+    models.fact_trips_by_month(spark, tables_dir)
+    models.load_staging_sources(spark, tables_dir)
+    return ["fact_trips", "fact_trips_by_month", "trip_data.green_rides"]
