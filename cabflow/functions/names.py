@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _LOWER_UPPER = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
@@ -18,14 +16,6 @@ def snake_case(name: str) -> str:
     return _LOWER_UPPER.sub("_", name).lower()
 
 
-def lake_key(color: str, date: Column) -> Column:
-    """Object key of a row's daily file in the plain Y/MM/D layout (day not padded)."""
-    return F.format_string(
-        f"data/{color}/%d/%02d/%d/{color}_tripdata_%d-%02d-%02d.parquet",
-        F.year(date),
-        F.month(date),
-        F.dayofmonth(date),
-        F.year(date),
-        F.month(date),
-        F.dayofmonth(date),
-    )
+def lake_key(color: str, day: dt.date) -> str:
+    """Key of one day's file in a lake laid out by plain year, month and day folders (day not padded)."""
+    return f"data/{color}/{day.year}/{day.month:02d}/{day.day}/{color}_tripdata_{day:%Y-%m-%d}.parquet"

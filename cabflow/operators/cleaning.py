@@ -89,6 +89,7 @@ def known_zones(zones: DataFrame) -> DataFrame:
 
 
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
+    """Rows whose column equals a value; nulls never do."""
     return df.where(F.col(col) == F.lit(value))
 
 

@@ -8,10 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sort_by_pickup_date(df: DataFrame, col: str = "lpep_pickup_date") -> DataFrame:
-    return df.orderBy(F.col(col).asc_nulls_last())
-
-
 def schema_only(df: DataFrame) -> DataFrame:
     """The same columns with no rows."""
     return df.limit(0)

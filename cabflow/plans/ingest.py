@@ -27,6 +27,7 @@ from cabflow.operators.cleaning import (
     clean_positive_trips,
     drop_zero_passengers,
     fill_missing,
+    filter_equals,
     kept_by_positive_rule,
     select_common_columns,
     select_green_columns,
@@ -186,7 +187,7 @@ def csv_to_lake(
     paths, frames = [], []
     for name in names:
         stem = month_stem(name)
-        month = parse_trip_times(raw.where(F.col("source_file") == name).select(*SHARED_TRIP_COLUMNS))
+        month = parse_trip_times(filter_equals(raw, "source_file", name).select(*SHARED_TRIP_COLUMNS))
         path = write_monthly_parquet(month, files.monthly_lake_path(root, color, stem))
         paths.append(path)
         frames.append(spark.read.parquet(path).select(F.lit(stem).alias("dataset"), *SHARED_TRIP_COLUMNS))

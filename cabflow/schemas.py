@@ -29,16 +29,6 @@ SHARED_TRIP_COLUMNS = [
 # Green-only columns appended after the shared ones by the green loader.
 GREEN_EXTRA_COLUMNS = ["ehail_fee", "trip_type"]
 
-# Money columns that make up a trip's total amount.
-FARE_COMPONENTS = [
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "improvement_surcharge",
-]
-
 _D = T.DoubleType()
 _L = T.LongType()
 _S = T.StringType()

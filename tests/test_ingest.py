@@ -1,10 +1,13 @@
+import datetime as dt
 import glob
 import os
 import shutil
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from cabflow.functions.names import lake_key
 from cabflow.plans import ingest
 from cabflow.sinks import jdbc
 from cabflow.sources import files, tables
@@ -158,7 +161,7 @@ def test_range_scan_reads_plain_layout_alike(spark, folder, lake, tmp_path):
         if "__HIVE_DEFAULT_PARTITION__" in day:
             continue
         y, m, d = (int(p.split("=")[1]) for p in day.split("/")[-3:])
-        shutil.copytree(day, f"{plain}/{y}/{m:02d}/{d}")
+        shutil.copytree(day, f"{plain}/{lake_key('green', dt.date(y, m, d))}")
     keyed = files.scan_daily_lake_range(spark, root, "2021-03-01", "2021-03-31")
     flat = files.scan_plain_daily_lake_range(spark, plain, "2021-03-01", "2021-03-31")
     assert flat.columns == keyed.columns
@@ -222,6 +225,18 @@ def test_warehouse_load_without_cap(spark, tmp_path, small):
     assert result.output.rdd.getNumPartitions() > 1
 
 
+def test_stray_times_leave_read_back_parts_even(spark, url):
+    """Made-up rows: 4,000 pickups within two weeks, one in 2001, one in 2098 and one without a time."""
+    start = dt.datetime(2021, 3, 8)
+    times = [start + dt.timedelta(minutes=5 * i) for i in range(4000)]
+    rows = [(t,) for t in [*times, dt.datetime(2001, 1, 1), dt.datetime(2098, 1, 1), None]]
+    jdbc.load_table(spark.createDataFrame(rows, "t timestamp_ntz"), url, "stray_times")
+    back = jdbc.read_table(spark, url, "stray_times", time_column="t", parts=8)
+    sizes = [r[0] for r in back.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) == 8 and max(sizes) <= 2 * len(rows) / 8
+    assert sorted(back.collect(), key=str) == sorted(((t,) for (t,) in rows), key=lambda r: str(Row(t=r[0])))
+
+
 def test_load_stops_on_a_mistyped_table(spark, tmp_path, tiny):
     for name in ("yellow_trips", "green_trips", "taxi_zones"):
         df = spark.read.parquet(f"{tiny}/{name}.parquet")
