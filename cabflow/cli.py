@@ -16,8 +16,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.operators.sets import concat_months
-from cabflow.plans import ingest, models
-from cabflow.sources import files
+from cabflow.plans import deliveries, ingest, models
+from cabflow.sinks.lake import write_monthly_parquet
+from cabflow.sources import files, tables
 
 
 def _read(spark: SparkSession, paths: list[str], color: str) -> DataFrame:
@@ -52,6 +53,13 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("months-to-daily-lake", help="cleaned green months into the daily lake")
     p.add_argument("--input", nargs="+", required=True)
     p.add_argument("--root", required=True)
+    p.add_argument("--strays", help="load each file bounded to its month, and put rows of other days below this folder")
+    p = sub.add_parser("unify-months", help="monthly Parquet files of both services into one table of Parquet files")
+    p.add_argument("--base", required=True, help="folder of the monthly files")
+    p.add_argument("--services", nargs="+", default=list(tables.SERVICES), choices=tables.SERVICES)
+    p.add_argument("--year", type=int, default=2021)
+    p.add_argument("--months", type=int, nargs="+", help="by default all that exist")
+    p.add_argument("--out", required=True)
     p = sub.add_parser("lake-to-warehouse", help="one lake month into table rides")
     p.add_argument("--root", required=True)
     p.add_argument("--url", required=True)
@@ -83,6 +91,13 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> ingest.LoadResult
         )
     if job == "csv-to-lake":
         return ingest.csv_to_lake(_read(spark, args.input, args.color), args.root, args.color)
+    if job == "unify-months":
+        rows = ingest.unify_monthly_files(spark, args.base, tuple(args.services), args.year, args.months)
+        return ingest.LoadResult(spark.read.parquet(write_monthly_parquet(rows, args.out)), paths=[args.out])
+    if job == "months-to-daily-lake" and args.strays:
+        for path in args.input:
+            deliveries.load_bounded(files.scan_auto(spark, path, "green"), files.file_name(path), args.root, args.strays)
+        return ingest.LoadResult(files.read_daily_lake(spark, args.root), paths=[args.root, args.strays])
     if job == "months-to-daily-lake":
         return ingest.months_to_daily_lake(_read(spark, args.input, "green"), args.root)
     color = "yellow" if job in ("yellow-csv-to-db", "clean-csv-to-db") else "green"

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.functions.timestamps import micros_between
 from cabflow.plans.models import fact_from_tables
 from cabflow.session import shared_dir
 from cabflow.sources import tables
@@ -21,6 +22,7 @@ from cabflow.sources import tables
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-12
 MAX_ROUNDS = 500
+MIN_LINK_TRIPS = 5
 
 
 def zone_nodes(zones: DataFrame) -> DataFrame:
@@ -128,3 +130,58 @@ def zone_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Components of the undirected zone graph in which a trip links its two zones."""
     fact = fact_from_tables(spark, tables_dir)
     return connected_components(zone_nodes(tables.taxi_zones(spark, tables_dir)), flow_links(fact))
+
+
+def timed_links(fact: DataFrame, min_trips: int = MIN_LINK_TRIPS) -> DataFrame:
+    """Links (src, dst) between different zones with the median microseconds of their trips.
+
+    Equal durations are counted before the median is taken. Pairs with fewer
+    than ``min_trips`` trips that end after they start have no link.
+    """
+    took = micros_between("pickup_datetime", "dropoff_datetime")
+    counted = (
+        fact.where((took > 0) & (F.col("pickup_zone_id") != F.col("dropoff_zone_id")))
+        .groupBy(F.col("pickup_zone_id").alias("src"), F.col("dropoff_zone_id").alias("dst"), took.alias("_took"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    medians = counted.groupBy("src", "dst").agg(
+        F.percentile("_took", 0.5, F.col("_n")).alias("time"), F.sum("_n").alias("_trips")
+    )
+    return medians.where(F.col("_trips") >= min_trips).select("src", "dst", "time")
+
+
+def shortest_routes(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(src, dst, time, links) of the quickest route between every two nodes that one joins.
+
+    Of equally quick routes, that with the fewest links counts. Each round
+    joins routes end to end, which doubles the number of links they can have,
+    so the rounds stop soon after the longest is found. There are never more
+    routes than pairs of nodes. Fails if ``max_rounds`` do not suffice.
+    """
+    routes, before = _checkpoint(links.select("src", "dst", "time", F.lit(1).alias("links"))), None
+    for _ in range(max_rounds):
+        state = routes.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst", "time", "links"))).first()
+        if state == before:
+            return routes
+        before = state
+        onward = routes.select(F.col("src").alias("dst"), F.col("dst").alias("end"), F.col("time").alias("_time"), F.col("links").alias("_links"))
+        longer = routes.join(onward, "dst").where(F.col("src") != F.col("end")).select(
+            "src", F.col("end").alias("dst"), (F.col("time") + F.col("_time")).alias("time"), (F.col("links") + F.col("_links")).alias("links")
+        )
+        best = routes.unionByName(longer).groupBy("src", "dst").agg(F.min(F.struct("time", "links")).alias("_best"))
+        routes = _checkpoint(best.select("src", "dst", "_best.time", "_best.links"))
+    raise RuntimeError(f"routes did not settle within {max_rounds} rounds")
+
+
+def zone_route_times(fact: DataFrame, min_trips: int = MIN_LINK_TRIPS) -> DataFrame:
+    """Shortest travel time in seconds between any two zones, over other zones where that is quicker or the only way."""
+    links = _checkpoint(timed_links(fact, min_trips))
+    direct = links.select("src", "dst", (F.col("time") / 1e6).alias("direct_seconds"))
+    return shortest_routes(links).join(direct, ["src", "dst"], "left").select(
+        F.col("src").alias("pickup_zone_id"), F.col("dst").alias("dropoff_zone_id"),
+        (F.col("time") / 1e6).alias("seconds"), "links", "direct_seconds",
+    )
+
+
+def run_zone_route_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_route_times(fact_from_tables(spark, tables_dir))

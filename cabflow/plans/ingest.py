@@ -35,8 +35,9 @@ from cabflow.operators.cleaning import (
     unify_timestamp_names,
 )
 from cabflow.operators.limits import first_rows
+from cabflow.operators.sets import union_services
 from cabflow.plans.quality import assert_conforms
-from cabflow.schemas import LAKE_COLUMNS, LAKE_PARTITIONS, LAKE_SCHEMA, SHARED_TRIP_COLUMNS
+from cabflow.schemas import GREEN_RAW, LAKE_COLUMNS, LAKE_PARTITIONS, LAKE_SCHEMA, SHARED_TRIP_COLUMNS
 from cabflow.session import run_dir
 from cabflow.sinks import jdbc
 from cabflow.sinks.catalog import register_external_table
@@ -47,6 +48,8 @@ log = logging.getLogger("cabflow.ingest")
 
 LAKE_TABLE = "green_taxi_trips.tripdata"
 WAREHOUSE_MAX_ROWS = 100_000
+# The green columns, which are all that either service has, with the times' common names.
+UNIFIED_COLUMNS = {f.name.removeprefix("lpep_"): f.dataType for f in GREEN_RAW.fields if f.name != "source_file"}
 _TIME_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
 
@@ -135,6 +138,28 @@ def positive_green(raw: DataFrame, source_files: list[str] | None = None) -> Dat
     return snake_case_columns(df)
 
 
+def unify_monthly_files(
+    spark: SparkSession, base: str, services: tuple[str, ...] = tables.SERVICES, year: int = 2021,
+    months: list[int] | None = None,
+) -> DataFrame:
+    """Monthly Parquet files of both services below ``base`` as one table, whatever their columns look like.
+
+    Columns are matched by name in any case, order and number type, and are
+    null where a file lacks them. Rows carry ``service`` and ``file_month``;
+    none is filtered or changed. A time that does not parse fails the job, and
+    so does a month that was asked for and has no file.
+    """
+    frames = []
+    for service in services:
+        for month, rows in files.scan_monthly_parquet(spark, base, service, year, months):
+            timed = tables.with_trip_times(rows, service, strict=True)
+            columns = [F.col(c) if c in timed.columns else F.lit(None).cast(t).alias(c) for c, t in UNIFIED_COLUMNS.items()]
+            frames.append(timed.select(F.lit(service).alias("service"), F.lit(month).alias("file_month"), *columns))
+    if not frames:
+        raise FileNotFoundError(f"no monthly files of {year} in {base}")
+    return union_services(*frames)
+
+
 def months_to_db(
     raw: DataFrame,
     url: str,

@@ -1,12 +1,15 @@
 """Graph jobs against brute-force answers on small graphs built here and on the sample tables."""
 
+import heapq
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from cabflow.plans import graphs
-from cabflow.plans.models import fact_from_tables
+from cabflow.plans.models import FACT_TRIPS_SQL, fact_from_tables
+from tests.oracle import duck
 
 
 def _nodes(spark, ids):
@@ -100,3 +103,43 @@ def test_too_few_rounds_fail(spark):
         graphs.pagerank(nodes, links, max_rounds=2)
     with pytest.raises(RuntimeError, match="settle"):
         graphs.connected_components(nodes, links, max_rounds=1)
+
+
+def _dijkstra(links: dict) -> dict:
+    """Quickest (time, links) from every node to every other."""
+    out = {}
+    for start in {a for a, _ in links}:
+        waiting, done = [(0, 0, start)], {}
+        while waiting:
+            time, steps, at = heapq.heappop(waiting)
+            if at not in done:
+                done[at] = (time, steps)
+                for (a, b), more in links.items():
+                    if a == at:
+                        heapq.heappush(waiting, (time + more, steps + 1, b))
+        out |= {(start, end): best for end, best in done.items() if end != start}
+    return out
+
+
+def test_shortest_routes_equal_dijkstra(spark):
+    """A long chain, parts that no route joins, and ties between routes of different length."""
+    rng = random.Random(5)
+    links = {(i, i + 1): 1.0 for i in range(20)} | {(100, 101): 3.5}
+    links |= {(a, b): float(rng.randrange(1, 9)) for a, b in (rng.sample(range(30, 60), 2) for _ in range(90))}
+    df = spark.createDataFrame([(a, b, t) for (a, b), t in links.items()], "src bigint, dst bigint, time double")
+    got = {(r.src, r.dst): (r.time, r.links) for r in graphs.shortest_routes(df).collect()}
+    assert got == _dijkstra(links)
+    with pytest.raises(RuntimeError, match="settle"):
+        graphs.shortest_routes(df, max_rounds=3)
+
+
+def test_zone_route_times(spark, small):
+    trips = duck(small).execute(f"""
+        SELECT pickup_zone_id, dropoff_zone_id, median(epoch(dropoff_datetime) - epoch(pickup_datetime))
+        FROM ({FACT_TRIPS_SQL}) f WHERE dropoff_datetime > pickup_datetime AND pickup_zone_id <> dropoff_zone_id
+        GROUP BY ALL HAVING count(*) >= 5
+    """).fetchall()
+    links = {(a, b): t for a, b, t in trips}
+    got = graphs.run_zone_route_times(spark, small).collect()
+    assert {(r.pickup_zone_id, r.dropoff_zone_id): (r.seconds, r.links) for r in got} == _dijkstra(links)
+    assert {(r.pickup_zone_id, r.dropoff_zone_id): r.direct_seconds for r in got if r.direct_seconds} == links

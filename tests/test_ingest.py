@@ -4,11 +4,12 @@ import os
 import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cabflow.functions.names import lake_key
-from cabflow.plans import ingest
+from cabflow.plans import deliveries, ingest
 from cabflow.sinks import jdbc
 from cabflow.sources import files, tables
 from tests.oracle import assert_same_rows, duck
@@ -216,6 +217,51 @@ def test_command_line_load(spark, data_root, url, tmp_path):
     assert result.output.columns[1] == "tpep_pickup_datetime"
 
 
+def _month_files(spark, tables_dir, base, months):
+    for month in months:
+        raw = tables.green_trips(spark, tables_dir).where(f"source_file = 'green_tripdata_2021-{month:02d}.parquet'")
+        raw.drop("source_file").write.parquet(f"{base}/green_tripdata_2021-{month:02d}.parquet")
+
+
+def test_command_line_unifies_months(spark, tiny, tmp_path):
+    """One file lacks columns and names the others in capitals, in another order and as whole numbers."""
+    from cabflow import cli
+
+    _month_files(spark, tiny, tmp_path, [1, 2])
+    rows = [(2, 7, "2021-03-14 02:30:00", None)]
+    odd = spark.createDataFrame(rows, "PASSENGER_COUNT int, vendorid int, Tpep_Pickup_Datetime string, tpep_dropoff_datetime string")
+    odd.write.parquet(f"{tmp_path}/yellow_tripdata_2021-03.parquet")
+    result = cli.run(spark, ["unify-months", "--base", str(tmp_path), "--out", f"{tmp_path}/out"])
+    green = tables.green_trips(spark, tiny).where("source_file < 'green_tripdata_2021-03'").count()
+    assert dict(map(tuple, result.output.groupBy("service").count().collect())) == {"green": green, "yellow": 1}
+    only = result.output.where("service = 'yellow'").first()
+    assert (only.file_month, only.passenger_count, only.VendorID) == (3, 2.0, 7)
+    assert only.pickup_datetime == dt.datetime(2021, 3, 14, 2, 30) and only.dropoff_datetime is None and only.trip_type is None
+
+
+def test_unified_months_need_their_files_and_real_times(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ingest.unify_monthly_files(spark, str(tmp_path))
+    bad = spark.createDataFrame([("2021-13-01 00:00:00", None)], "tpep_pickup_datetime string, tpep_dropoff_datetime string")
+    bad.write.parquet(f"{tmp_path}/yellow_tripdata_2021-01.parquet")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        ingest.unify_monthly_files(spark, str(tmp_path), ("yellow",), months=[1, 2])
+    with pytest.raises(Exception, match="unparseable wall-clock time"):
+        ingest.unify_monthly_files(spark, str(tmp_path)).collect()
+
+
+def test_command_line_keeps_a_month_to_its_days(spark, tiny, tmp_path):
+    from cabflow import cli
+
+    _month_files(spark, tiny, tmp_path, [1, 2])
+    inputs = [f"{tmp_path}/green_tripdata_2021-0{m}.parquet" for m in (1, 2)]
+    lake, strays = f"{tmp_path}/lake", f"{tmp_path}/strays"
+    result = cli.run(spark, ["months-to-daily-lake", "--input", *inputs, "--root", lake, "--strays", strays])
+    kept = ingest.lake_rows(tables.green_trips(spark, tiny), [files.file_name(p) for p in inputs])
+    assert {r[0] for r in result.output.select("month").distinct().collect()} == {1, 2}
+    assert result.output.count() + deliveries.read_strays(spark, strays).count() == kept.count()
+
+
 def test_warehouse_load_without_cap(spark, tmp_path, small):
     root, name = str(tmp_path), "yellow_tripdata_2021-01.csv.gz"
     ingest.csv_to_lake(tables.yellow_trips(spark, small), root, source_files=[name])
