@@ -35,6 +35,25 @@ def materialize_table(df: DataFrame, name: str, partition_by: tuple[str, ...] =
     return spark.table(name)
 
 
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Show ``df`` under ``name`` from one moment to the next: readers find the rows before or after, never between.
+
+    ``name`` is a view over one of two stored tables. The one not shown is
+    written in full, then the view changes over, and the other is emptied.
+    """
+    spark = df.sparkSession
+    new, old, shown = f"{name}_a", f"{name}_b", ""
+    if spark.catalog.tableExists(name):
+        shown = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}["View Text"]
+    if shown.endswith(new):
+        new, old = old, new
+    stored = materialize_table(df, new)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {new}")
+    if shown:
+        materialize_table(stored.limit(0), old)
+    return spark.table(name)
+
+
 def _declared_alike(spark: SparkSession, name: str, schema, location: str) -> bool:
     """Whether the table exists with these columns over this folder."""
     if not spark.catalog.tableExists(name):
