@@ -58,9 +58,26 @@ ENCODINGS = (
 )
 
 REDACTED = "[REDACTED]"
+BLOCK_CHARACTERS = 4096
 _SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
 
 
+def _running(values: Column, combine) -> Column:
+    """Combine every element with all before it.
+
+    Each pass combines the elements a stride apart and doubles the stride, so
+    long lists take few passes and no list is copied element by element.
+    """
+    passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(2)))).cast("int")
+    strides = F.transform(F.sequence(F.lit(1), passes), lambda i: F.pow(2, i - 1).cast("int"))
+    return F.aggregate(
+        strides, values,
+        lambda done, stride: F.transform(
+            done, lambda x, at: F.when(at >= stride, combine(x, F.get(done, at - stride))).otherwise(x)
+        ),
+    )
+
+
 def _spans(text: Column, pattern: str, kind: str, value_group: int = 0, value_length: int = 0) -> Column:
     """Places of all leftmost matches that do not overlap, in code points.
 
@@ -68,34 +85,28 @@ def _spans(text: Column, pattern: str, kind: str, value_group: int = 0, value_le
     adding up lengths gives each match its place.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
-    pieces = F.arrays_zip(
-        F.transform(whole, lambda x: F.length(x)).alias("size"),
-        F.transform(F.split(text, pattern, -1), lambda x: F.length(x)).alias("gap"),
-        F.transform(values, lambda x: F.length(x) >= value_length).alias("valid"),
+    sizes = F.transform(whole, lambda x: F.length(x))
+    gaps = F.slice(F.transform(F.split(text, pattern, -1), lambda x: F.length(x)), F.lit(1), F.size(sizes))
+    ends = _running(F.zip_with(sizes, gaps, lambda size, gap: size + gap), lambda a, b: a + b)
+    places = F.zip_with(
+        ends, sizes,
+        lambda end, size: F.struct(
+            (end - size).alias("start"), F.lit(KINDS.index(kind)).alias("place"), end.alias("end"), F.lit(kind).alias("kind")
+        ),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
-
-    def step(state: Column, piece: Column) -> Column:
-        begin = state["at"] + piece["gap"]
-        end = begin + F.coalesce(piece["size"], F.lit(0))
-        span = F.struct(
-            begin.alias("start"), F.lit(KINDS.index(kind)).alias("place"), end.alias("end"), F.lit(kind).alias("kind")
+    if value_length:
+        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
+        places = F.filter(
+            F.zip_with(places, values, lambda span, value: F.when(F.length(value) >= value_length, span)),
+            lambda span: span.isNotNull(),
         )
-        found = F.when(piece["valid"], F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    places = F.aggregate(pieces, start, step, lambda state: state["found"])
     return F.when(text.rlike(pattern), places).otherwise(F.array().cast(_SPANS))
 
 
 def _numbers(token: Column, alphabet: str) -> Column:
     """Each character's place in the alphabet; the web-safe signs count as their usual ones."""
-    plain = F.translate(token, "-_", "+/")
-    return F.transform(
-        F.sequence(F.lit(1), F.length(token)),
-        lambda i: F.instr(F.lit(alphabet), F.substring(plain, i, F.lit(1))).cast("double") - 1,
-    )
+    characters = F.split(F.translate(token, "-_", "+/"), "")
+    return F.transform(characters, lambda c: F.instr(F.lit(alphabet), c).cast("double") - 1)
 
 
 def _sum(values: Column) -> Column:
@@ -143,9 +154,12 @@ def _surprise(numbers: Column, letters: int, excess: float) -> Column:
         usual = 2 * high * (n - high) / n + 1
         runs_off = (runs - usual) / F.sqrt(F.greatest((usual - 1) * (usual - 2) / (n - 1), F.lit(0.01)))
 
-        mean = _sum(x) / n
-        variance = _sum(F.transform(x, lambda v: (v - mean) * (v - mean)))
-        together = _sum(_pairs(x, lambda a, b: (a - mean) * (b - mean)))
+        # Products are summed before the mean comes in: within a sum it would be worked out for every character.
+        total = _sum(x)
+        mean = total / n
+        variance = _sum(F.transform(x, lambda v: v * v)) - n * mean * mean
+        ends = x[0] + F.element_at(x, -1)
+        together = _sum(_pairs(x, lambda a, b: a * b)) - mean * (2 * total - ends) + (n - 1) * mean * mean
         correlation_off = (together / F.greatest(variance, F.lit(1e-9)) + 1 / n) * F.sqrt(n)
 
         structured = (F.abs(runs_off) > STRUCTURE_LIMIT) | (F.abs(correlation_off) > STRUCTURE_LIMIT)
@@ -157,13 +171,11 @@ def _surprise(numbers: Column, letters: int, excess: float) -> Column:
 
 def _tokens(text: Column) -> Column:
     """Spans of long tokens with their evidence, for those that the tests let through."""
-    spans = F.transform(
-        _spans(text, TOKEN, "random"),
-        lambda s: F.struct(
-            s.alias("span"), surprise(F.substring(text, s["start"] + 1, s["end"] - s["start"])).alias("bits")
-        ),
+    tokens = F.zip_with(
+        _spans(text, TOKEN, "random"), F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)),
+        lambda span, token: F.struct(span.alias("span"), surprise(token).alias("bits")),
     )
-    return F.filter(spans, lambda t: t["bits"].isNotNull())
+    return F.filter(tokens, lambda t: t["bits"].isNotNull())
 
 
 def evidence_threshold(tokens: DataFrame, false_share: float = FALSE_SHARE) -> float:
@@ -213,23 +225,35 @@ def find_credentials(docs: DataFrame, false_share: float = FALSE_SHARE, name: st
     return docs.withColumn(name, F.array_sort(F.transform(F.array(known), added)[0]))
 
 
+def _part(blocks: Column, start: Column, end: Column) -> Column:
+    """Characters from start to end of a text given in blocks, without counting from its beginning."""
+    numbers = F.sequence(F.floor(start / BLOCK_CHARACTERS).cast("int"), F.floor((end - 1) / BLOCK_CHARACTERS).cast("int"))
+
+    def piece(number: Column) -> Column:
+        first = F.greatest(start - number * BLOCK_CHARACTERS, F.lit(0))
+        return F.substring(F.get(blocks, number), first + 1, end - number * BLOCK_CHARACTERS - first)
+
+    return F.when(end > start, F.array_join(F.transform(numbers, piece), "")).otherwise("")
+
+
 def redact(docs: DataFrame, mark: str = REDACTED) -> DataFrame:
     """The same documents with every credential in ``text`` replaced by ``mark``."""
     name = f"credentials_{uuid.uuid4().hex}"
     found = find_credentials(docs, name=name)
-    text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
+    text, spans = F.col("text"), F.col(name)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARACTERS}}}"), F.lit(0))
+    reach = _running(F.transform(spans, lambda s: s["end"]), F.greatest)  # end of each span or of one before
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = F.when(span["start"] >= state["at"], F.array(before, F.lit(mark))).otherwise(F.array().cast("array<string>"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["kept"], new).alias("kept"))
+    def redacted(cut: Column) -> Column:
+        def before(span: Column, at: Column) -> Column:
+            done = F.when(at > 0, F.get(cut["reach"], at - 1)).otherwise(0)
+            return F.when(span["start"] >= done, F.concat(_part(cut["blocks"], done, span["start"]), F.lit(mark))).otherwise("")
 
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state["kept"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+        rest = _part(cut["blocks"], F.element_at(cut["reach"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, before), ""), rest)
 
-    redacted = F.when(F.size(name) > 0, F.aggregate(name, start, step, finish)).otherwise(text)
-    return found.withColumn("text", redacted).drop(name)
+    cut = F.transform(F.array(F.struct(blocks.alias("blocks"), reach.alias("reach"))), redacted)[0]
+    return found.withColumn("text", F.when(F.size(name) > 0, cut).otherwise(text)).drop(name)
 
 
 def _written(spans: Column) -> Column:
