@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm.texts import documents, ids_and_texts, slice_count, stored
+from cabflow.llm.texts import ROW, documents, ids_and_texts, row_texts, slice_count, stored, with_row_numbers
 
 QUOTIENT_BITS = 16
 REMAINDER_BITS = 64 - QUOTIENT_BITS
@@ -161,9 +161,14 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One document of each text, with all its columns: the one with the largest ``doc_id``.
+
+    Of rows that repeat exactly one stays, and a ``doc_id`` that is missing or
+    stands on several texts drops none of them.
+    """
+    rows = with_row_numbers(docs)
+    dropped = duplicate_groups(row_texts(rows)).where("not kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

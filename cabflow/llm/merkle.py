@@ -18,14 +18,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.texts import stored
+from cabflow.llm.texts import numbered, stored
 
 RUN = 8
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
-_ROW_BITS = 33  # monotonically_increasing_id() keeps the partition above the row number
 
 
 def _no_siblings() -> Column:
@@ -56,26 +55,6 @@ def folded(digest: Column, siblings: Column) -> Column:
     )
 
 
-def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """Store ``rows`` with their place (from 0) in the given order as column ``place``.
-
-    Ranges of rows are sorted apart, and each range starts after the rows of
-    those before it, so no task sees more than its range.
-    """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = stored(
-        rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()),
-        name,
-    )
-    part = F.shiftright("place", _ROW_BITS)
-    # One row for each range.
-    sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"))
-    before = F.sum("rows").over(Window.orderBy("part")) - F.col("rows")
-    starts = F.broadcast(sizes.select("part", before.alias("start")))
-    place = F.col("start") + F.col("place").bitwiseAND((1 << _ROW_BITS) - 1)
-    return placed.join(starts, part == F.col("part")).withColumn("place", place).drop("part", "start")
-
-
 def _runs(nodes: DataFrame, tree: Column, level: Column, *more: Column) -> DataFrame:
     """The level above: up to eight neighbours become one node that keeps them as ``children``.
 
@@ -151,9 +130,9 @@ def manifest(docs: DataFrame, received: Column | None = None) -> DataFrame:
     """
     own = leaf()
     digests = docs.select("lang", "doc_id", own.alias("digest"), (own if received is None else received).alias("received"))
-    leaves = numbered(stored(digests, "manifest-digests"), ["lang", "doc_id", "digest"], "manifest-leaves")
+    leaves = numbered(stored(digests, "manifest-digests"), ["lang", "doc_id", "digest"], "manifest-leaves", "place")
     first = leaves.groupBy("lang").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
-    trees = numbered(first, ["first"], "manifest-trees").withColumnRenamed("place", "tree")
+    trees = numbered(first, ["first"], "manifest-trees", "tree")
     count = trees.count()
     in_trees = leaves.withColumnRenamed("lang", "own_lang").join(trees, F.col("own_lang").eqNullSafe(F.col("lang")))
     places = in_trees.withColumn("place", F.col("place") - F.col("first"))

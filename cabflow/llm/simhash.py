@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 from cabflow.llm.components import component_labels
 from cabflow.llm.texts import (
     IS_WORD,
+    ROW,
     documents,
     ids_and_texts,
+    row_texts,
     slice_count,
     stored,
     text_bytes,
     text_chunks,
+    with_row_numbers,
     word_spans,
 )
 
@@ -261,11 +264,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
     Links are transitive, and a document links to itself. Null, empty and
     blank texts have fingerprint zero and link like any others. Further
-    columns are ignored; an empty table gives an empty result.
+    columns are ignored; an empty table gives an empty result. Repeated rows
+    are reported once each. A fingerprint that only rows without a ``doc_id``
+    have links with no other, and has no component.
     """
     prints = stored(document_fingerprints(docs, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    labels = component_labels(fingerprint_links(distinct, max_bits))
+    labels = component_labels(fingerprint_links(distinct.where("node is not null"), max_bits))
     groups = distinct.join(labels, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
@@ -275,10 +280,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def distinct_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group of near duplicates (the smallest ``doc_id``), with all its columns."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One document of each group of near duplicates (the smallest ``doc_id``), with all its columns.
+
+    Of rows that repeat exactly one stays, and a missing ``doc_id`` comes before all others.
+    """
+    rows = with_row_numbers(docs)
+    groups = near_duplicate_groups(row_texts(rows), shingle_words, max_bits)
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(ROW))
+    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm.texts import documents, ids_and_texts, slice_count, stored, text_bytes, text_chunks
+from cabflow.llm.texts import (
+    documents,
+    row_texts,
+    slice_count,
+    stored,
+    text_bytes,
+    text_chunks,
+    with_own_ids,
+    with_row_numbers,
+)
 
 REPEATED_BYTES = 50
 PACK = 6  # bytes in one sorted number
@@ -198,13 +207,16 @@ def without_repeated_strings(docs: DataFrame, length: int = REPEATED_BYTES) -> D
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept
     (the remaining UTF-8 bytes, which may begin or end within a character) and
     their digest. Repeats are judged on the input and never cross documents.
-    Null and short texts lose nothing; further columns are ignored.
+    Null and short texts lose nothing; further columns are ignored. Of rows
+    that share a ``doc_id`` one counts as the first, so of a repeated row one
+    copy keeps its bytes. A missing ``doc_id`` comes before all others.
     """
     sample = length - 2
     if not 2 * NAMED <= sample <= 3 * NAMED - 6 or (sample - NAMED) % 3:
         raise ValueError("the two sorts reach over 38 to 50 bytes, in steps of 3 from 38 on")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(slice_count(docs.sparkSession))).cast("int")
-    texts = ids_and_texts(docs)
+    rows = with_row_numbers(docs)
+    texts = row_texts(rows)
     names = sorted_names(texts.mapInArrow(_sampled_strings, "doc_id bigint, position int, a bigint, b bigint, c bigint"))
     triples = names.groupBy(part.alias("part")).applyInArrow(
         _triples(sample), "doc_id bigint, position int, a bigint, b bigint, c bigint"
@@ -217,9 +229,10 @@ def without_repeated_strings(docs: DataFrame, length: int = REPEATED_BYTES) -> D
         keys.repartition("a", "b", "c").sortWithinPartitions("a", "b", "c", "doc_id")
         .mapInArrow(_seen_before, "doc_id bigint, position int")
     )
-    return texts.groupBy(part.alias("part")).cogroup(marks.groupBy(part.alias("part"))).applyInArrow(
+    cut = texts.groupBy(part.alias("part")).cogroup(marks.groupBy(part.alias("part"))).applyInArrow(
         _cut(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string"
     )
+    return with_own_ids(cut, rows)
 
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,13 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.session import shared_dir
 from cabflow.sources.tables import read_table
 
 CHUNK_BYTES = 1 << 20
+ROW = "_document_row"
+_OWN_ID = "_document_id"  # there only if row numbers differ from it
+_ROW_BITS = 33  # monotonically_increasing_id() keeps the partition above the row number
 
 IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -44,6 +47,49 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, order: list[str], name: str, column: str) -> DataFrame:
+    """Store ``rows`` with their place (from 0) in the given order as a new column.
+
+    Ranges of rows are sorted apart, and each range starts after the rows of
+    those before it, so no task sees more than its range.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    placed = stored(ranges.withColumn(column, F.monotonically_increasing_id()), name)
+    part, start = F.shiftright(column, _ROW_BITS), f"{column}_start"
+    # One row for each range.
+    sizes = placed.groupBy(part.alias(f"{column}_part")).agg(F.count(F.lit(1)).alias("rows"))
+    before = F.sum("rows").over(Window.orderBy(f"{column}_part")) - F.col("rows")
+    starts = F.broadcast(sizes.select(f"{column}_part", before.alias(start)))
+    place = F.col(start) + F.col(column).bitwiseAND((1 << _ROW_BITS) - 1)
+    return placed.join(starts, part == F.col(f"{column}_part")).withColumn(column, place).drop(f"{column}_part", start)
+
+
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """Add a number :data:`ROW` that no two rows share, ascending with ``doc_id``.
+
+    Where every row has a ``doc_id`` of its own, that is the number. Only if
+    some are missing or repeat are the rows sorted and counted.
+    """
+    odd = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if odd.isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    return numbered(docs, ["doc_id", "text"], "numbered-documents", ROW).withColumn(_OWN_ID, F.col("doc_id"))
+
+
+def row_texts(rows: DataFrame) -> DataFrame:
+    """Row numbers under the name ``doc_id``, with their texts, for operators that work by ``doc_id``."""
+    return ids_and_texts(rows.select(F.col(ROW).alias("doc_id"), "text"))
+
+
+def with_own_ids(result: DataFrame, rows: DataFrame) -> DataFrame:
+    """Put the documents' own ``doc_id`` back into a result that has row numbers under that name."""
+    if _OWN_ID not in rows.columns:
+        return result
+    own = rows.select(F.col(ROW).alias("doc_id"), _OWN_ID)
+    return result.join(own, "doc_id").withColumn("doc_id", F.col(_OWN_ID)).drop(_OWN_ID)
+
+
 def slice_count(spark: SparkSession) -> int:
     """Parts into which packed arrays are dealt: a few for each shuffle partition."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.texts import (
     documents,
-    ids_and_texts,
     mixed,
     range_hashes,
+    row_texts,
     slice_count,
     text_bytes,
     text_chunks,
     window_hashes,
+    with_own_ids,
+    with_row_numbers,
     word_spans,
 )
 
@@ -207,10 +209,13 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
     earlier: in a document with a smaller ``doc_id``, or before it in the same
     document. Windows are judged on the input. Kept words are joined by one
     space. Null and short texts lose nothing; further columns are ignored.
+    Of rows that share a ``doc_id`` one counts as the first, so of a repeated
+    row one copy keeps its words. A missing ``doc_id`` comes before all others.
     """
+    rows = with_row_numbers(docs)
     parts = slice_count(docs.sparkSession)
     doc_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = ids_and_texts(docs)
+    texts = row_texts(rows)
     marks = (
         texts.mapInArrow(_hash_windows(parts, doc_parts, window), _PLACES)
         .groupBy("part")
@@ -223,11 +228,12 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
             yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns], ["part", "doc_id", "text"])
 
     numbered = texts.mapInArrow(number, "part int, doc_id bigint, text string")
-    return (
+    cut = (
         numbered.groupBy("part")
         .cogroup(marks.groupBy("part"))
         .applyInArrow(_cut(window), "doc_id bigint, n_words bigint, n_removed bigint, text string")
     )
+    return with_own_ids(cut, rows)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
