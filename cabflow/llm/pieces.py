@@ -4,7 +4,11 @@ Works with SentencePiece models of the byte-pair kind with byte fallback, and
 gives the ids that the library itself gives. Words of equal length advance
 together, one character a step, in a Viterbi search: for each possible last
 piece the state before it is known, hashes of substrings find the pieces among
-sorted keys, and the best allowed piece is stored as a back pointer.
+sorted keys, and the best allowed piece is stored as a back pointer. Long words
+are filled up to a common length. Text without spaces is cut into overlapping
+stretches that advance together, too. What is found at a place depends only on
+the places before that one piece can reach, so two stretches that agree on so
+many places agree from there on.
 
 What is allowed makes the result the byte-pair one. Two pieces may stand side
 by side unless byte-pair merging would have joined parts of them first: some
@@ -36,6 +40,10 @@ PROBE_BITS = 20
 MEMORY_BITS = 21
 CHUNK_BYTES = 2 << 20
 DECODED_AT_ONCE = 500
+EXACT_CHARACTERS = 24  # words up to this length are not filled up
+LONG_CHARACTERS = 512  # words beyond it are cut into stretches
+STRETCH, OVERLAP = 256, 64
+_FILL = 0xFFFFFFFF  # no character, so part of no piece
 
 
 def default_model() -> str:
@@ -174,8 +182,8 @@ class PieceModel:
             known[slots], answers[slots] = pairs[missing][first], out[missing][first]
         return out
 
-    def segment(self, codes: np.ndarray) -> np.ndarray:
-        """Pieces by their last character (else -1) for words of equal length, one a row."""
+    def _search(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every beginning of each row its last piece and how many characters that has."""
         words, length = codes.shape
         values = _character_values(codes)
         last = np.full((words, length + 1), -1)
@@ -195,15 +203,48 @@ class PieceModel:
                 better = rows[span > best[rows]]
                 best[better], last[better, end] = span, piece[better]
             size[:, end] = best
-        out = np.full((words, length), -1)
-        at = np.full(words, length)
-        rows = np.arange(words)
+        return last, size
+
+    def segment(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Pieces by their last character (else -1) for words of the given lengths, one a row."""
+        last, size = self._search(codes)
+        out = np.full(codes.shape, -1)
+        at, rows = lengths.copy(), np.arange(len(codes))
         while len(rows):
             out[rows, at[rows] - 1] = last[rows, at[rows]]
             at[rows] -= size[rows, at[rows]]
             rows = rows[at[rows] > 0]
         return out
 
+    def segment_long(self, words: list[np.ndarray], stretch: int = STRETCH, overlap: int = OVERLAP) -> list[np.ndarray]:
+        """As :meth:`segment`, for long words of any length, whose stretches all advance together."""
+        overlap = max(overlap, self.longest)
+        counts = [max(-(-(len(codes) - overlap) // stretch), 1) for codes in words]
+        views = []
+        for codes, count in zip(words, counts, strict=True):
+            filled = np.full(count * stretch + overlap, _FILL, np.uint32)
+            filled[: len(codes)] = codes[: len(filled)]
+            views.append(np.lib.stride_tricks.sliding_window_view(filled, stretch + overlap)[::stretch])
+        found = self._search(np.concatenate(views))
+        before, after = slice(stretch + overlap - self.longest + 1, None), slice(overlap - self.longest + 1, overlap + 1)
+        out, again = [np.zeros(0, np.int64)] * len(words), []
+        for i, end in enumerate(np.cumsum(counts).tolist()):
+            own = [x[end - counts[i] : end] for x in found]
+            if not all(np.array_equal(x[:-1, before], x[1:, after]) for x in own):
+                again.append(i)
+                continue
+            last, size = (np.concatenate([x[0, : overlap + 1], x[:, overlap + 1 :].ravel()]) for x in own)
+            steps, at, ends = size.tolist(), len(words[i]), []
+            while at:
+                ends.append(at)
+                at -= steps[at]
+            out[i] = np.full(len(words[i]), -1)
+            out[i][np.array(ends) - 1] = last[ends]
+        if again:  # some repeating characters are cut otherwise from every start
+            for i, pieces in zip(again, self.segment_long([words[i] for i in again], 2 * stretch, 2 * overlap), strict=True):
+                out[i] = pieces
+        return out
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where those of each text begin."""
         data, bounds = text_bytes(column)
@@ -225,17 +266,26 @@ class PieceModel:
         spaced = np.fromiter((t[:2] == "  " for t in texts), bool, len(texts))
         places, sizes = np.zeros((2, len(words)), np.int64)
         pool, used = [np.zeros(0, np.int64)], 0
-        for length in np.unique(lengths).tolist():
-            same = np.flatnonzero(lengths == length)
-            codes = np.frombuffer("".join(words[i] for i in same).encode("utf-32-le"), "<u4").reshape(len(same), length)
-            pieces = self.segment(codes)
-            sizes[same] = (pieces >= 0).sum(axis=1)
+        filled = _filled(lengths)
+        for length in np.unique(filled).tolist():
+            same = np.flatnonzero(filled == length)
+            joined = np.frombuffer("".join(words[i] for i in same).encode("utf-32-le"), "<u4")
+            if length:
+                codes = np.full((len(same), length), _FILL, np.uint32)
+                codes[np.arange(length) < lengths[same][:, None]] = joined
+                pieces = self.segment(codes, lengths[same])
+                found, odd, written = (pieces >= 0).sum(axis=1), (pieces == self.unknown).any(axis=1), pieces[pieces >= 0]
+            else:
+                pieces = self.segment_long(np.split(joined, np.cumsum(lengths[same])[:-1]))
+                found, odd = [(row >= 0).sum() for row in pieces], np.array([self.unknown in row for row in pieces])
+                written = np.concatenate([row[row >= 0] for row in pieces])
+            sizes[same] = found
             places[same] = used + np.cumsum(sizes[same]) - sizes[same]
-            pool.append(pieces[pieces >= 0])
-            used += len(pool[-1])
-            for row in np.flatnonzero((pieces == self.unknown).any(axis=1) | spaced[same]).tolist():
+            pool.append(written)
+            used += len(written)
+            for row in np.flatnonzero(odd | spaced[same]).tolist():
                 i = same[row]
-                pool.append(np.array(self._written(texts[i], words[i], pieces[row])))
+                pool.append(np.array(self._written(texts[i], words[i], pieces[row][: lengths[i]])))
                 places[i], sizes[i] = used, len(pool[-1])
                 used += len(pool[-1])
         return np.concatenate(pool), places, sizes
@@ -257,6 +307,12 @@ class PieceModel:
         return ids
 
 
+def _filled(lengths: np.ndarray) -> np.ndarray:
+    """Lengths to which words are filled up: few for those of medium length; 0 for those to be cut into stretches."""
+    steps = np.array([*range(EXACT_CHARACTERS + 1), 32, 48, 64, 96, 128, 192, 256, 384, LONG_CHARACTERS, 0])
+    return steps[np.searchsorted(steps[:-1], lengths)]
+
+
 def _units(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Units that merging never crosses: each starts with the spaces before a word, or after a line feed."""
     begins = np.zeros(len(data), bool)

@@ -10,6 +10,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -85,6 +86,10 @@ def test_redaction(made_up_credentials, no_docs):
     assert credentials.redact(no_docs).columns == no_docs.columns and credentials.redact(no_docs).count() == 0
 
 
+def _library(path: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
+
 def _ids(texts) -> dict[int, np.ndarray]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
     return {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for i, t in texts.items()}
@@ -132,6 +137,20 @@ def test_best_fit_takes_the_smallest_room():
     assert matrices.best_fit(np.array([6, 5, 4, 3, 2]), 10) == [[0, 2], [1, 3, 4]]
 
 
+def test_long_texts_without_spaces_equal_the_library():
+    """Other scripts, random letters, words of every length, and repeating characters that are cut by their start."""
+    model, library = (f(pieces.default_model()) for f in (pieces.PieceModel.load, _library))
+    rng = random.Random(9)
+    texts = [
+        "".join(chr(rng.randrange(0x4E00, 0x5200)) for _ in range(20_000)), "x" * 3000, "_" * 1500, "ab" * 2000,
+        "".join(rng.choices("abcdefghij0123ABC+/", k=20_000)), "thereforeandthen" * 300,
+        " ".join("".join(rng.choices("etaoins", k=k)) for k in range(0, 1200, 7)), "",
+    ]
+    ids, bounds = model.encode(pa.array([f" {t}" if t else t for t in texts]))
+    for text, begin, end in zip(texts, bounds, bounds[1:], strict=False):
+        assert ids[begin:end].tolist() == library.encode(text)
+
+
 def test_pieces_equal_the_library(docs, no_docs, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
     encoded = pieces.encode(docs)
