@@ -5,7 +5,8 @@ its smallest neighbour, in the second its smaller ones. Both keep components
 as they are, and together they turn each component into a star around its
 smallest node in a few rounds. The smallest neighbour is an aggregation that
 combines before the shuffle, so a node with very many links costs one row per
-task, and no component is ever gathered in one place.
+task. Its links then meet that one row in a join, which Spark splits over
+several tasks where they are too many for one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ def _hand_over(links: DataFrame, larger: bool) -> DataFrame:
     else:
         seen = links.select(F.col("high").alias("node"), F.col("low").alias("other"))
     least = seen.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+    # Adaptive execution splits a skewed join only if both sides come straight from a shuffle made for it.
+    least = least.repartition("least")
     joined = seen.join(least, "node")
     if larger:
         moved = joined.where(F.col("other") > F.col("node")).select("least", "other")

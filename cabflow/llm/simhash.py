@@ -46,6 +46,8 @@ SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
 PAIRS = ((0, 1), (1, 2), (2, 0))  # segment that deals fingerprints out, segment matched within
 GOLAY_POLYNOMIAL = 0b101011100011
 SHORT_RUN = 16
+CODEWORDS = 4096
+FULL_GROUP = 1_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -202,22 +204,45 @@ def close_links(prints: np.ndarray, keys: np.ndarray, members: np.ndarray, max_b
     return np.concatenate(left), np.concatenate(right)
 
 
-def _deal(parts: int):
+def _outer_codes(prints: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and codewords of the segment that deals fingerprints out, numbered over all pairs of segments."""
+    codes = nearby_codewords(_segment(prints, PAIRS[number][0]))
+    row, column = np.nonzero(codes >= 0)
+    return row, codes[row, column] + CODEWORDS * number
+
+
+def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(CODEWORDS * len(PAIRS), np.int64)
+    for batch in batches:
+        prints = batch.column("fingerprint").to_numpy().view(np.uint64)
+        for number in range(len(PAIRS)):
+            counts += np.bincount(_outer_codes(prints, number)[1], minlength=len(counts))
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts), dtype=np.int32)), pa.array(counts)], ["code", "rows"])
+
+
+def _deal(parts: int, full: np.ndarray):
+    """Copy fingerprints to the groups of their codewords; ``full`` groups split by the second segment's codeword."""
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = batch.column("fingerprint").to_numpy().view(np.uint64)
-            for number, (outer, _) in enumerate(PAIRS):
-                codes = nearby_codewords(_segment(prints, outer))
-                row, column = np.nonzero(codes >= 0)
-                code = codes[row, column] + 4096 * number
+            for number, (_, inner) in enumerate(PAIRS):
+                row, code = _outer_codes(prints, number)
+                second = np.full(len(row), -1)
+                split = full[code]
+                if split.any():
+                    codes = nearby_codewords(_segment(prints[row[split]], inner))
+                    at, column = np.nonzero(codes >= 0)
+                    row = np.concatenate([row[~split], row[split][at]])
+                    code = np.concatenate([code[~split], code[split][at]])
+                    second = np.concatenate([second[~split], codes[at, column]])
+                part = (code + (second + 1) * len(full)) % parts
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array((code % parts).astype(np.int32)),
-                        pa.array(code.astype(np.int32)),
-                        batch.column("fingerprint").take(pa.array(row)),
-                        batch.column("node").take(pa.array(row)),
+                        *(pa.array(x.astype(np.int32)) for x in (part, code, second)),
+                        batch.column("fingerprint").take(pa.array(row)), batch.column("node").take(pa.array(row)),
                     ],
-                    ["part", "code", "fingerprint", "node"],
+                    ["part", "code", "second", "fingerprint", "node"],
                 )
 
     return deal
@@ -225,16 +250,20 @@ def _deal(parts: int):
 
 def _verify(max_bits: int):
     def verify(table: pa.Table) -> pa.Table:
-        codes = table["code"].to_numpy().astype(np.int64)
+        codes = table["code"].to_numpy().astype(np.int64) << 13 | table["second"].to_numpy() + 1
         values = table["fingerprint"].to_numpy().view(np.uint64)
         prints, first, member = np.unique(values, return_index=True, return_inverse=True)
         nodes = table["node"].to_numpy()[first]
+        order = np.argsort(codes, kind="stable")
+        groups, begin = np.unique(codes[order], return_index=True)
         left, right = [], []
-        for code in np.unique(codes):
-            mine = member[codes == code]
-            inner = nearby_codewords(_segment(prints[mine], PAIRS[code // 4096][1]))
-            row, column = np.nonzero(inner >= 0)
-            a, b = close_links(prints, inner[row, column], mine[row], max_bits)
+        for code, mine in zip(groups.tolist(), np.split(member[order], begin[1:]), strict=True):
+            if code & 0x1FFF:
+                a, b = close_links(prints, np.zeros(len(mine), np.int64), mine, max_bits)
+            else:
+                inner = nearby_codewords(_segment(prints[mine], PAIRS[(code >> 13) // CODEWORDS][1]))
+                row, column = np.nonzero(inner >= 0)
+                a, b = close_links(prints, inner[row, column], mine[row], max_bits)
             left.append(a)
             right.append(b)
         root = local_roots(len(prints), np.concatenate(left), np.concatenate(right))
@@ -249,12 +278,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     ``prints`` has distinct ``fingerprint`` values with a ``node`` number each.
     The links span the same components as all close pairs would, without
-    listing every pair.
+    listing every pair. A codeword that more than :data:`FULL_GROUP`
+    fingerprints share is split by the codewords of the next segment, which
+    matching fingerprints share as well.
     """
     if max_bits > 5:
         raise ValueError("the search finds all links up to 5 differing bits, not beyond")
+    counts = prints.mapInArrow(_count_codes, "code int, rows bigint").groupBy("code").agg(F.sum("rows").alias("rows"))
+    full = np.zeros(CODEWORDS * len(PAIRS), bool)
+    full[[r["code"] for r in counts.where(F.col("rows") > FULL_GROUP).collect()]] = True
     dealt = prints.mapInArrow(
-        _deal(slice_count(prints.sparkSession)), "part int, code int, fingerprint bigint, node bigint"
+        _deal(slice_count(prints.sparkSession), full), "part int, code int, second int, fingerprint bigint, node bigint"
     )
     return dealt.groupBy("part").applyInArrow(_verify(max_bits), "a bigint, b bigint")
 

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -77,8 +78,10 @@ def test_close_segments_share_a_codeword(bits):
     assert ((a[:, :, None] == b[:, None, :]) & (a[:, :, None] >= 0)).any(axis=(1, 2)).all()
 
 
-def test_all_links_within_reach_are_found(spark):
+@pytest.mark.parametrize("full", [1_000_000, 100])
+def test_all_links_within_reach_are_found(spark, monkeypatch, full):
     """Chains of fingerprints a few bits apart, and one dense group of over a thousand."""
+    monkeypatch.setattr(simhash, "FULL_GROUP", full)
     rng = np.random.default_rng(3)
     chains = []
     for start in rng.integers(0, 2**63, 40, dtype=np.uint64):
@@ -98,6 +101,18 @@ def test_all_links_within_reach_are_found(spark):
     assert np.array_equal(got, want)
 
 
+def test_full_codewords_are_split():
+    """Fingerprints that all share one codeword of the first segment go to groups of their own."""
+    rng = np.random.default_rng(4)
+    prints = rng.integers(0, 1 << 42, 3000, dtype=np.uint64) << np.uint64(22)
+    batch = pa.record_batch({"fingerprint": prints.view(np.int64), "node": np.arange(3000)})
+    sizes = []
+    for full in (np.zeros(3 * 4096, bool), np.ones(3 * 4096, bool)):
+        first = next(simhash._deal(10_000, full)(iter([batch])))
+        sizes.append(np.unique(np.stack([first["code"], first["second"]]), axis=1, return_counts=True)[1].max())
+    assert sizes[0] == 3000 and sizes[1] < 60
+
+
 def test_repeated_passages(docs, texts):
     seen, want = set(), {}
     for i in sorted(texts):
