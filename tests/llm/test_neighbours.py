@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from cabflow.llm import neighbours
 from cabflow.llm.neighbours import chi_squared_quantile, largest_inner_products
 
 
@@ -11,7 +13,10 @@ def test_quantile():
     assert abs(chi_squared_quantile(0.95, 16) - 26.296) < 1e-3
 
 
-def test_search_finds_the_best(spark):
+@pytest.mark.parametrize("cell", [16_384, 400])
+def test_search_finds_the_best(spark, monkeypatch, cell):
+    """In one cell, and over several."""
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", cell)
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(3000, 12)) * rng.uniform(0.5, 2, (3000, 1))
     vectors[7] = vectors[3]  # a tie
@@ -33,8 +38,10 @@ def test_search_finds_the_best(spark):
     assert hits >= 0.9 * 600
 
 
-def test_ties_go_to_the_smaller_numbers(spark):
+@pytest.mark.parametrize("cell", [16_384, 20])
+def test_ties_go_to_the_smaller_numbers(spark, monkeypatch, cell):
     """Groups of equal vectors larger than what is wanted, and different vectors with equal products."""
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", cell)
     rng = np.random.default_rng(5)
     kinds = np.array([[3, 1, 0, 0], [3, 0, 1, 0], [3, 0, 0, 1], [1, 2, 2, 2]], float)
     vectors = kinds[rng.integers(0, 4, 2000)]
@@ -63,3 +70,14 @@ def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in largest_inner_products(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1, 0.5)]
     assert largest_inner_products(few.limit(0), few).count() == 0
+    twice = few.union(few).union(few.selectExpr("null", "embedding"))
+    assert [tuple(r) for r in largest_inner_products(twice, twice.where("vec_id = 0")).collect()] == [(0, 1, 1, 0.5)]
+
+
+def test_vectors_spread_over_cells():
+    """A tree fitted on part of the points deals all of them out evenly, and into the boxes it names."""
+    points = neighbours.projected(np.random.default_rng(1).normal(size=(40_000, 8)) / 9)
+    cells = neighbours.Cells.of(points[::10], 300_000, 1.0)
+    found = cells.find(points)
+    assert len(cells.low) == 32 and np.bincount(found, minlength=32).max() < 2 * 40_000 / 32
+    assert (cells.low[found] <= points).all() and (points <= cells.high[found]).all()
