@@ -28,7 +28,7 @@ def _hand_over(links: DataFrame, larger: bool) -> DataFrame:
         seen = links.select(F.col("high").alias("node"), F.col("low").alias("other"))
     least = seen.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
     # Adaptive execution splits a skewed join only if both sides come straight from a shuffle made for it.
-    least = least.repartition("least")
+    least = least.repartition(F.xxhash64("node"))
     joined = seen.join(least, "node")
     if larger:
         moved = joined.where(F.col("other") > F.col("node")).select("least", "other")
