@@ -59,7 +59,12 @@ ENCODINGS = (
 
 REDACTED = "[REDACTED]"
 BLOCK_CHARACTERS = 4096
-_SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
+_SPAN = "struct<start:int,place:int,end:int,kind:string>"
+
+
+def _once(value: Column, use) -> Column:
+    """use(value), with the value worked out once; Spark would repeat it wherever an expression names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _running(values: Column, combine) -> Column:
@@ -78,29 +83,42 @@ def _running(values: Column, combine) -> Column:
     )
 
 
-def _spans(text: Column, pattern: str, kind: str, value_group: int = 0, value_length: int = 0) -> Column:
-    """Places of all leftmost matches that do not overlap, in code points.
+def _matches(text: Column, pattern: str, kind: str, value_group: int = 0) -> Column:
+    """(span, value) of all leftmost matches that do not overlap, with places in code points.
 
     The text between matches comes from a split by the same pattern, so
-    adding up lengths gives each match its place.
+    adding up lengths gives each match its place. ``value`` is the text of one
+    group of the pattern.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    sizes = F.transform(whole, lambda x: F.length(x))
-    gaps = F.slice(F.transform(F.split(text, pattern, -1), lambda x: F.length(x)), F.lit(1), F.size(sizes))
-    ends = _running(F.zip_with(sizes, gaps, lambda size, gap: size + gap), lambda a, b: a + b)
-    places = F.zip_with(
-        ends, sizes,
-        lambda end, size: F.struct(
-            (end - size).alias("start"), F.lit(KINDS.index(kind)).alias("place"), end.alias("end"), F.lit(kind).alias("kind")
-        ),
+    values = whole if value_group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
+    parts = F.arrays_zip(
+        F.transform(whole, lambda x: F.length(x)).alias("size"),
+        F.transform(F.split(text, pattern, -1), lambda x: F.length(x)).alias("gap"),
+        values.alias("value"),
     )
-    if value_length:
-        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
-        places = F.filter(
-            F.zip_with(places, values, lambda span, value: F.when(F.length(value) >= value_length, span)),
-            lambda span: span.isNotNull(),
+
+    def placed(parts: Column) -> Column:
+        ends = _once(F.transform(parts, lambda p: p["gap"] + F.coalesce(p["size"], F.lit(0))), lambda x: _running(x, lambda a, b: a + b))
+        return F.zip_with(
+            parts, ends,
+            lambda part, end: F.struct(
+                F.struct(
+                    (end - part["size"]).alias("start"), F.lit(KINDS.index(kind)).alias("place"), end.alias("end"), F.lit(kind).alias("kind")
+                ).alias("span"),
+                part["value"].alias("value"),
+            ),
         )
-    return F.when(text.rlike(pattern), places).otherwise(F.array().cast(_SPANS))
+
+    # The text behind the last match comes without a value.
+    found = F.filter(_once(parts, placed), lambda m: m["value"].isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<struct<span:{_SPAN},value:string>>"))
+
+
+def _spans(text: Column, pattern: str, kind: str, value_group: int = 0, value_length: int = 0) -> Column:
+    """Places of the matches whose value has at least so many characters."""
+    found = F.filter(_matches(text, pattern, kind, value_group), lambda m: F.length(m["value"]) >= value_length)
+    return F.transform(found, lambda m: m["span"])
 
 
 def _numbers(token: Column, alphabet: str) -> Column:
@@ -171,9 +189,8 @@ def _surprise(numbers: Column, letters: int, excess: float) -> Column:
 
 def _tokens(text: Column) -> Column:
     """Spans of long tokens with their evidence, for those that the tests let through."""
-    tokens = F.zip_with(
-        _spans(text, TOKEN, "random"), F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)),
-        lambda span, token: F.struct(span.alias("span"), surprise(token).alias("bits")),
+    tokens = F.transform(
+        _matches(text, TOKEN, "random"), lambda m: F.struct(m["span"].alias("span"), surprise(m["value"]).alias("bits"))
     )
     return F.filter(tokens, lambda t: t["bits"].isNotNull())
 
