@@ -158,6 +158,8 @@ def shortest_routes(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     so the rounds stop soon after the longest is found. There are never more
     routes than pairs of nodes. Fails if ``max_rounds`` do not suffice.
     """
+    # The routes are few and joining them makes many more, so their small partitions have to stay apart.
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     routes, before = _checkpoint(links.select("src", "dst", "time", F.lit(1).alias("links"))), None
     for _ in range(max_rounds):
         state = routes.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst", "time", "links"))).first()
@@ -165,7 +167,7 @@ def shortest_routes(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
             return routes
         before = state
         onward = routes.select(F.col("src").alias("dst"), F.col("dst").alias("end"), F.col("time").alias("_time"), F.col("links").alias("_links"))
-        longer = routes.join(onward, "dst").where(F.col("src") != F.col("end")).select(
+        longer = routes.repartition(parts, "dst").join(onward.repartition(parts, "dst"), "dst").where(F.col("src") != F.col("end")).select(
             "src", F.col("end").alias("dst"), (F.col("time") + F.col("_time")).alias("time"), (F.col("links") + F.col("_links")).alias("links")
         )
         best = routes.unionByName(longer).groupBy("src", "dst").agg(F.min(F.struct("time", "links")).alias("_best"))
