@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.timestamps import pickup_date, wallclock_as_instant
 from cabflow.operators.cleaning import known_zones
 from cabflow.plans.models import FACT_TRIPS_SQL, fact_from_tables
+from cabflow.session import shared_dir
 from cabflow.sources import tables
 
 ZONE_PAIR = ["pickup_zone_id", "dropoff_zone_id"]
@@ -138,13 +139,16 @@ def public_trip_release(fact: DataFrame, min_alike: int = MIN_TRIPS_ALIKE) -> Da
             F.round("total_amount").cast("bigint").alias("total_amount"),
         )
         .agg(F.count(F.lit(1)).alias("_trips"))
-        .withColumn("level", F.lit(None).cast("string"))
+        .checkpoint()
     )
+    place = ["pickup_date", "pickup_hour", *_BOROUGHS, *ZONE_PAIR]
+    places = alike.groupBy(*place).agg(F.sum("_trips").alias("_together")).withColumn("level", F.lit(None).cast("string"))
     for level, shared in RELEASE_LEVELS:
-        waiting = F.sum(F.when(F.col("level").isNull(), F.col("_trips"))).over(Window.partitionBy(*shared))
-        alike = alike.withColumn("_waiting", waiting).withColumn(
+        waiting = F.sum(F.when(F.col("level").isNull(), F.col("_together"))).over(Window.partitionBy(*shared))
+        places = places.withColumn("_waiting", waiting).withColumn(
             "level", F.coalesce("level", F.when(F.col("_waiting") >= min_alike, F.lit(level)))
         )
+    alike = alike.join(places.select(*place, "level"), place)
 
     def where_shared(column: str) -> Column:
         levels = [level for level, shared in RELEASE_LEVELS if column in shared]

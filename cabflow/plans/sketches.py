@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.functions.timestamps import pickup_date
+from cabflow.functions.timestamps import month_start, pickup_date
+from cabflow.sinks.catalog import materialize_table
 from cabflow.sources import tables
 
 # Relative standard error asked of the distinct-key estimate.
 DISTINCT_KEYS_RSD = 0.01
 
+# Stored sketches have 2**14 registers, for a relative standard error of 0.8%.
+SKETCH_BITS = 14
+SKETCH_TABLE = "daily_zone_pair_sketches"
+
 # Quantiles of the fare summary and the summary's accuracy (rank error about 1/accuracy of n).
 FARE_QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
@@ -49,6 +54,38 @@ def approx_distinct_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx_distinct_keys(_raw(spark, tables_dir, ["VendorID"]))
 
 
+def store_daily_sketches(trips: DataFrame, keys: list[str], table: str = SKETCH_TABLE) -> DataFrame:
+    """Store one sketch of the distinct ``keys`` for each service and pickup date, with the rows behind it.
+
+    Rows that miss a key or their pickup are left out.
+    """
+    present = trips.dropna(subset=[*keys, "pickup_datetime"])
+    daily = present.groupBy("service", pickup_date("pickup_datetime").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg(F.xxhash64(*keys), SKETCH_BITS).alias("sketch")
+    )
+    return materialize_table(daily, table)
+
+
+def keys_between(sketches: DataFrame, first: str, last: str) -> DataFrame:
+    """Distinct keys per service over the pickup dates ``first`` to ``last``, from their stored sketches alone."""
+    chosen = sketches.where(F.col("pickup_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return merged_keys(chosen, "service")
+
+
+def merged_keys(sketches: DataFrame, *group) -> DataFrame:
+    """Rows and estimated distinct keys of each group of days; keys that several days share count once."""
+    return sketches.groupBy(*group).agg(
+        F.sum("rows").alias("rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_keys")
+    )
+
+
+def stored_key_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections (pickup and drop-off zone) served in each month, merged from stored daily sketches."""
+    trips = _raw(spark, tables_dir, ["PULocationID", "DOLocationID"])
+    daily = store_daily_sketches(trips, ["PULocationID", "DOLocationID"])
+    return merged_keys(daily, "service", month_start("pickup_date").alias("pickup_month"))
+
+
 def approx_quantiles(
     trips: DataFrame,
     column: str = "fare_amount",

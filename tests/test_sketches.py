@@ -41,6 +41,22 @@ def test_distinct_keys_close_to_exact(spark, folder):
         assert abs(r.approx_keys - keys) <= 0.1 * keys
 
 
+def test_stored_sketches_answer_for_any_days(spark, folder):
+    con = duck(folder)
+    exact = f"""
+        SELECT service, count(*), count(DISTINCT (PULocationID, DOLocationID)), {{}} FROM ({RAW_BOTH}) r
+        WHERE pickup IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND {{}} GROUP BY ALL
+    """
+    months = {(s, m): (n, keys) for s, n, keys, m in con.execute(exact.format("CAST(date_trunc('month', pickup) AS DATE)", "true")).fetchall()}
+    got = {(r.service, r.pickup_month): (r.rows, r.approx_keys) for r in sketches.stored_key_sketches(spark, folder).collect()}
+    days = {s: (n, keys) for s, n, keys, _ in con.execute(exact.format("0", "pickup >= '2021-02-27' AND pickup < '2021-04-03'")).fetchall()}
+    between = sketches.keys_between(spark.table(sketches.SKETCH_TABLE), "2021-02-27", "2021-04-02")
+    for want, found in ((months, got), (days, {r.service: (r.rows, r.approx_keys) for r in between.collect()})):
+        assert found.keys() == want.keys()
+        for key, (rows, keys) in want.items():
+            assert found[key][0] == rows and abs(found[key][1] - keys) <= max(0.04 * keys, 0.5)
+
+
 def test_fare_quantiles_rank_within_one_percent(spark, folder):
     con = duck(folder)
     got = {r.service: r for r in sketches.approx_fare_quantiles(spark, folder).collect()}
