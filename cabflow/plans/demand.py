@@ -129,7 +129,10 @@ def public_trip_release(fact: DataFrame, min_alike: int = MIN_TRIPS_ALIKE) -> Da
     trips without such a level are withheld. Distance and amount are rounded
     to whole miles and dollars. Trips that look the same after rounding are
     counted as one row up to the end, so a crowded place and hour stays small.
+    Trips of one zone pair and hour share their level, so levels are chosen
+    over those, whose number is bounded by zones and calendar.
     """
+    shared_dir(fact.sparkSession)
     pickup = F.col("pickup_datetime")
     alike = (
         fact.where(pickup.isNotNull())
