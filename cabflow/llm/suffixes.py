@@ -2,16 +2,19 @@
 
 The suffixes of all documents are ordered as far as a repeat must reach, with a
 difference cover modulo 3. Positions that leave remainder 1 or 2 are the
-sample. Triples of short strings are sorted and named by their order, and
-triples of those names are sorted again, which orders the sample by its first
-``length - 2`` bytes. Any two suffixes have a common shift of at most two bytes
-that takes both into the sample. So the remaining suffixes merge in by up to
-two bytes before a sampled rank, and what is missing of the length is compared
-behind it. Neighbours in that order with equal keys share ``length`` bytes, and
-all but those in the smallest document are marked.
-
-Every step is a sort or an exchange by Spark over rows of fixed size; tasks
-stream through sorted rows and hold no group of equal strings.
+sample. Triples of short strings are sorted and named by their order, then
+triples of those names, and so on: each round triples the bytes that a name
+stands for, until names reach over all but the last two to four bytes of a
+repeat. Any two suffixes have a common shift of at most two bytes that takes
+both into the sample. So the remaining suffixes merge in by up to two bytes
+before a sampled name, and what is missing of the length is compared behind it.
+Windows with equal keys are equal strings, and all but those in the smallest
+document are marked.
+
+Every step is a sort or an exchange by Spark over rows of fixed size. A common
+string may lie in any number of documents: its copies sort into several
+partitions, which agree on one name by their first and last rows, and each
+slice of documents sends on only the copies of its smallest document.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.llm.texts import (
@@ -37,8 +40,8 @@ from cabflow.llm.texts import (
 )
 
 REPEATED_BYTES = 50
-PACK = 6  # bytes in one sorted number
-NAMED = 3 * PACK
+PACK = 6  # most bytes in one sorted number
+SHORTEST = 5  # one byte in each number of a triple, and two for the shift
 
 
 def _within(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,22 +52,26 @@ def _within(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, position, np.repeat(sizes, sizes) - position
 
 
-def _sampled_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Three packed numbers for the bytes from each sampled position on."""
-    for chunk in text_chunks(batches):
-        data, bounds = text_bytes(chunk.column("text"))
-        text, position, left = _within(bounds)
-        at = np.flatnonzero((position % 3 > 0) & (left >= NAMED))
-        packed = np.zeros(max(len(data) - PACK + 1, 0), np.int64)
-        for step in range(PACK):
-            packed = packed << 8 | data[step : step + len(packed)]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(chunk.column("doc_id").to_numpy()[text[at]]), pa.array(position[at].astype(np.int32)),
-                *(pa.array(packed[at + PACK * i]) for i in range(3)),
-            ],
-            ["doc_id", "position", "a", "b", "c"],
-        )
+def _sampled_strings(pack: int):
+    """Three numbers of ``pack`` bytes each for the bytes from each sampled position on."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            data, bounds = text_bytes(chunk.column("text"))
+            text, position, left = _within(bounds)
+            at = np.flatnonzero((position % 3 > 0) & (left >= 3 * pack))
+            packed = np.zeros(max(len(data) - pack + 1, 0), np.int64)
+            for step in range(pack):
+                packed = packed << 8 | data[step : step + len(packed)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(chunk.column("doc_id").to_numpy()[text[at]]), pa.array(position[at].astype(np.int32)),
+                    *(pa.array(packed[at + pack * i]) for i in range(3)),
+                ],
+                ["doc_id", "position", "a", "b", "c"],
+            )
+
+    return strings
 
 
 def _changes(columns: list[np.ndarray], before: tuple | None) -> np.ndarray:
@@ -76,22 +83,55 @@ def _changes(columns: list[np.ndarray], before: tuple | None) -> np.ndarray:
     return new
 
 
+def _edge(name: int, triple: tuple) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(_NAMED.names, (None, None, name, *triple), strict=True))], _NAMED)
+
+
 def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Names in sort order; partitions hold consecutive ranges."""
+    """Names in sort order; partitions hold consecutive ranges.
+
+    The first and last triple of a partition follow as rows without a document.
+    """
     name, before = TaskContext.get().partitionId() << 40, None
     for batch in batches:
         if not batch.num_rows:
             continue
         columns = [batch.column(c).to_numpy() for c in "abc"]
         names = name + np.cumsum(_changes(columns, before))
+        if before is None:
+            yield _edge(int(names[0]), tuple(int(c[0]) for c in columns))
         name, before = int(names[-1]), tuple(c[-1] for c in columns)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("position"), pa.array(names)], ["doc_id", "position", "name"])
+        none = pa.nulls(batch.num_rows, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("position"), pa.array(names), none, none, none], schema=_NAMED
+        )
+    if before is not None:
+        yield _edge(name, tuple(map(int, before)))
+
+
+_NAMED = pa.schema(
+    [("doc_id", pa.int64()), ("position", pa.int32()), ("name", pa.int64()), *((c, pa.int64()) for c in "abc")]
+)
 
 
 def sorted_names(triples: DataFrame) -> DataFrame:
-    """(doc_id, position, name): equal triples (a, b, c) get one name, and names order as triples do."""
-    ranges = triples.repartitionByRange("a", "b", "c").sortWithinPartitions("a", "b", "c")
-    return ranges.mapInArrow(_number, "doc_id bigint, position int, name bigint")
+    """(doc_id, position, name): equal triples (a, b, c) get one name, and names order as triples do.
+
+    Copies of a common triple may fill several partitions. Each partition names
+    them anew, so the names at its edges give way to the first one of an equal triple.
+    """
+    order = ["a", "b", "c", "doc_id", "position"]
+    ranges = triples.repartitionByRange(*order).sortWithinPartitions(*order)
+    named = stored(
+        ranges.mapInArrow(_number, "doc_id bigint, position int, name bigint, a bigint, b bigint, c bigint"), "suffix-names"
+    )
+    first = F.min("name").over(Window.partitionBy("a", "b", "c"))
+    # At most two rows for each partition.
+    edges = named.where("doc_id is null").select("name", first.alias("first")).where("name > first").distinct()
+    return (
+        named.where("doc_id is not null").join(F.broadcast(edges), "name", "left")
+        .select("doc_id", "position", F.coalesce("first", "name").alias("name"))
+    )
 
 
 def _lookup(table: pa.Table):
@@ -113,9 +153,9 @@ def _lookup(table: pa.Table):
     return find
 
 
-def _triples(sample: int):
-    """Three names that together reach over ``sample`` bytes; steps are multiples of 3 to stay in the sample."""
-    last = sample - NAMED
+def _triples(reach: int, further: int):
+    """Three names of ``reach`` bytes that together stand for ``further``; steps of multiples of 3 stay in the sample."""
+    last = further - reach
     steps = (0, last // 2 // 3 * 3, last)
 
     def join(table: pa.Table) -> pa.Table:
@@ -129,11 +169,23 @@ def _triples(sample: int):
     return join
 
 
-def _window_keys(length: int):
+def _settled(keys: pa.Table) -> pa.Table:
+    """Windows that a smaller document of this slice has too need no further comparison: they get keys of their own."""
+    a, b, c, docs, positions = (column.to_numpy() for column in keys.columns)
+    order = np.lexsort((docs, c, b))
+    new = _changes([b[order], c[order]], None) if len(order) else np.zeros(0, bool)
+    begin = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    again = np.zeros(len(docs), bool)
+    again[order] = docs[order] > docs[order][begin]
+    columns = [np.where(again, _SETTLED, a), np.where(again, docs, b), np.where(again, positions, c), docs, positions]
+    return pa.table([pa.array(x, f.type) for x, f in zip(columns, _KEYS, strict=True)], schema=_KEYS)
+
+
+def _window_keys(length: int, reach: int):
     """Two keys for every window of ``length`` bytes, one for each other remainder it is compared with."""
 
     def keys(texts: pa.Table, ranks: pa.Table) -> pa.Table:
-        find, out = _lookup(ranks), []
+        find, out = _lookup(ranks), ([], [], [])
         for chunk in text_chunks(iter(texts.combine_chunks().to_batches())):
             data, bounds = text_bytes(chunk.column("text"))
             text, position, left = _within(bounds)
@@ -142,17 +194,18 @@ def _window_keys(length: int):
             for ahead, others in ((0, 0), (1, 2), (2, 1)):
                 at = np.flatnonzero((position % 3 != others) & (left >= length))
                 rank = find(docs[text[at]], position[at] + ahead)
-                rest = np.zeros(len(at), np.int32)
-                for step in [*range(ahead), *range(length - 2 + ahead, length)]:
+                rest = np.zeros(len(at), np.int64)
+                for step in [*range(ahead), *range(reach + ahead, length)]:
                     rest = rest << 8 | data[at + step]
-                columns = [np.full(len(at), ahead, np.int32), rank, rest, docs[text[at]], position[at].astype(np.int32)]
-                out.append(pa.table(list(map(pa.array, columns)), names=["a", "b", "c", "doc_id", "position"]))
-        return pa.concat_tables(out) if out else _KEYS.empty_table()
+                columns = [np.full(len(at), ahead), rank, rest, docs[text[at]], position[at]]
+                out[ahead].append(pa.table([pa.array(x, f.type) for x, f in zip(columns, _KEYS, strict=True)], schema=_KEYS))
+        return pa.concat_tables([_settled(pa.concat_tables(kind)) for kind in out if kind] or [_KEYS.empty_table()])
 
     return keys
 
 
-_KEYS = pa.schema([("a", pa.int32()), ("b", pa.int64()), ("c", pa.int32()), ("doc_id", pa.int64()), ("position", pa.int32())])
+_SETTLED = 3  # in place of the number of bytes before the rank
+_KEYS = pa.schema([("a", pa.int32()), ("b", pa.int64()), ("c", pa.int64()), ("doc_id", pa.int64()), ("position", pa.int32())])
 
 
 def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +220,7 @@ def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
         first = np.where(begin >= 0, docs[begin], smallest)
         before, smallest = tuple(c[-1] for c in columns), first[-1]
-        yield batch.select(["doc_id", "position"]).filter(pa.array(docs > first))
+        yield batch.select(["doc_id", "position"]).filter(pa.array((docs > first) | (columns[0] == _SETTLED)))
 
 
 def _cut(length: int):
@@ -211,19 +264,21 @@ def without_repeated_strings(docs: DataFrame, length: int = REPEATED_BYTES) -> D
     that share a ``doc_id`` one counts as the first, so of a repeated row one
     copy keeps its bytes. A missing ``doc_id`` comes before all others.
     """
-    sample = length - 2
-    if not 2 * NAMED <= sample <= 3 * NAMED - 6 or (sample - NAMED) % 3:
-        raise ValueError("the two sorts reach over 38 to 50 bytes, in steps of 3 from 38 on")
+    if length < SHORTEST:
+        raise ValueError(f"repeats have at least {SHORTEST} bytes")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(slice_count(docs.sparkSession))).cast("int")
     rows = with_row_numbers(docs)
     texts = row_texts(rows)
-    names = sorted_names(texts.mapInArrow(_sampled_strings, "doc_id bigint, position int, a bigint, b bigint, c bigint"))
-    triples = names.groupBy(part.alias("part")).applyInArrow(
-        _triples(sample), "doc_id bigint, position int, a bigint, b bigint, c bigint"
-    )
-    ranks = sorted_names(stored(triples, "suffix-triples"))
-    keys = texts.groupBy(part.alias("part")).cogroup(ranks.groupBy(part.alias("part"))).applyInArrow(
-        _window_keys(length), "a int, b bigint, c int, doc_id bigint, position int"
+    sample = (length - 2) // 3 * 3
+    pack = min(PACK, sample // 3)
+    triple, reach = "doc_id bigint, position int, a bigint, b bigint, c bigint", 3 * pack
+    names = sorted_names(texts.mapInArrow(_sampled_strings(pack), triple))
+    while reach < sample:
+        further = min(3 * reach, sample)
+        names = sorted_names(names.groupBy(part.alias("part")).applyInArrow(_triples(reach, further), triple))
+        reach = further
+    keys = texts.groupBy(part.alias("part")).cogroup(names.groupBy(part.alias("part"))).applyInArrow(
+        _window_keys(length, reach), "a int, b bigint, c bigint, doc_id bigint, position int"
     )
     marks = (
         keys.repartition("a", "b", "c").sortWithinPartitions("a", "b", "c", "doc_id")

@@ -128,20 +128,34 @@ def test_repeated_passages(docs, texts):
     assert got == want and want[5][1] == 60
 
 
-def test_repeated_strings(docs, texts):
+@pytest.mark.parametrize("length", [5, 24, 50, 75])
+def test_repeated_strings(docs, texts, length):
     seen, want = set(), {}
     for i in sorted(texts):
         data = (texts[i] or "").encode()
         gone, own = np.zeros(len(data), bool), set()
-        for at in range(len(data) - 49):
-            if data[at : at + 50] in seen:
-                gone[at : at + 50] = True
-            own.add(data[at : at + 50])
+        for at in range(len(data) - length + 1):
+            if data[at : at + length] in seen:
+                gone[at : at + length] = True
+            own.add(data[at : at + length])
         seen |= own
         spans = int(np.sum(np.diff(np.concatenate([[0], gone.astype(int)])) == 1))
         want[i] = (len(data), int(gone.sum()), spans, _digest(np.frombuffer(data, np.uint8)[~gone].tobytes()))
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in suffixes.without_repeated_strings(docs).collect()}
-    assert got == want
+    got = suffixes.without_repeated_strings(docs, length).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
+
+
+def test_common_strings_get_one_name_over_partitions(spark):
+    """A triple with most of the rows fills several partitions, which still agree on its name."""
+    triples = [(i, 0, *((5, 5, 5) if i % 10 else (i % 7, i, 1))) for i in range(20_000)]
+    df = spark.createDataFrame(triples, "doc_id bigint, position int, a bigint, b bigint, c bigint")
+    names = {r.doc_id: r.name for r in suffixes.sorted_names(df).collect()}
+    by_name = defaultdict(set)
+    for i, _, *triple in triples:
+        by_name[names[i]].add(tuple(triple))
+    assert all(len(same) == 1 for same in by_name.values())
+    ordered = [next(iter(by_name[name])) for name in sorted(by_name)]
+    assert ordered == sorted({tuple(t[2:]) for t in triples})
 
 
 def test_nothing_in_nothing_out(no_docs):
