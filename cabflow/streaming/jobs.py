@@ -6,7 +6,8 @@ the files that have landed and stops (``availableNow``), so a scheduler can
 rerun it whenever files arrive; a restart resumes from the checkpoint with
 no file lost or taken twice. Results are stated once every file has
 arrived, and no row is dropped for arriving late, except in
-:func:`start_late_rows_watermark`, whose point is to show the watermark.
+:func:`start_late_rows_watermark`, whose point is to show the watermark, and
+:func:`start_silent_zones`, which must decide at some time that a zone is silent.
 
 Output folders and checkpoints are arguments; jobs never remove them.
 """
@@ -20,7 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabflow.functions.names import snake_case
-from cabflow.functions.timestamps import instant_as_wallclock, micros_between, pickup_date, wallclock_as_instant
+from cabflow.functions.timestamps import (
+    file_month,
+    instant_as_wallclock,
+    micros_between,
+    pickup_date,
+    wallclock_as_instant,
+)
 from cabflow.operators.cleaning import clean_positive_trips, snake_case_columns
 from cabflow.plans import merge
 from cabflow.plans.models import dim_zones_model
@@ -35,6 +42,12 @@ log = logging.getLogger("cabflow.streaming")
 
 # A pickup this long or longer after the previous one starts a new session.
 SESSION_GAP_MINUTES = 30
+# A zone with so many pickups in one spell is missed after so long without one.
+SILENCE = "6 hours"
+BUSY_TRIPS = 20
+# Monthly files of both services may arrive in any order within a month.
+DELIVERY_DELAY = "31 days"
+_MERGE_IN_TASKS = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 BRONZE_COLUMNS = ["service", "source_file"] + [
     {"tpep_pickup_datetime": "pickup_datetime", "tpep_dropoff_datetime": "dropoff_datetime"}.get(c, snake_case(c))
     for c in SHARED_TRIP_COLUMNS
@@ -360,6 +373,65 @@ def late_rows_watermark(spark: SparkSession, landing: str, root: str, delay: str
     return late_rows(spark.read.parquet(f"{root}/watermark"), landed_trips(spark, landing, ["PULocationID"]), delay)
 
 
+# --------------------------------------------------------------------------- silent zones
+
+
+def start_silent_zones(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, silence: str = SILENCE, busy_trips: int = BUSY_TRIPS,
+    delay: str = DELIVERY_DELAY, files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True,
+) -> StreamingQuery:
+    """Report a busy zone once when it has had no pickup for ``silence``.
+
+    Pickups up to ``silence`` apart form one spell of activity. Once the
+    watermark, which trails the latest pickup by ``delay``, has passed the end
+    of the silence, the spell leaves the state and is written, if it had
+    ``busy_trips`` pickups or more. The state holds one row for each open
+    spell, and tasks merge the pickups of a busy zone before they exchange them.
+
+    A pickup outside the month of its file comes from a wrong meter clock. It
+    is left out, as one of them far ahead would end every spell.
+    """
+    month = F.substring(F.col("pickup_datetime").cast("string"), 1, 7)
+    pickups = timed_trip_stream(spark, landing, ["PULocationID"], files_per_trigger).where(
+        F.col("PULocationID").isNotNull() & (month == file_month("source_file"))
+    )
+    spells = (
+        pickups.withColumn("event_time", wallclock_as_instant("pickup_datetime"))
+        .withWatermark("event_time", delay)
+        .groupBy(F.session_window("event_time", silence), F.col("PULocationID").alias("pickup_zone_id"))
+        .agg(F.max("event_time").alias("last"), F.count(F.lit(1)).alias("trips"))
+        .where(F.col("trips") >= busy_trips)
+        .select(
+            "pickup_zone_id",
+            instant_as_wallclock("session_window.start").alias("active_since"),
+            instant_as_wallclock("last").alias("last_pickup"),
+            "trips",
+        )
+    )
+    writer = (
+        spells.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    # A stream keeps the settings it was started with.
+    before = spark.conf.get(_MERGE_IN_TASKS)
+    spark.conf.set(_MERGE_IN_TASKS, "true")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_MERGE_IN_TASKS, before)
+
+
+def silent_zones(
+    spark: SparkSession, landing: str, root: str, silence: str = SILENCE, busy_trips: int = BUSY_TRIPS,
+    delay: str = DELIVERY_DELAY,
+) -> DataFrame:
+    """Every silence of a busy zone reported so far, with the spell of activity before it."""
+    out = f"{root}/silent"
+    _run(start_silent_zones(spark, landing, out, f"{root}/checkpoints/silent", silence, busy_trips, delay))
+    return spark.read.parquet(out)
+
+
 # --------------------------------------------------------------------------- incremental fact
 
 

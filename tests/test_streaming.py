@@ -94,3 +94,25 @@ def test_pickup_far_ahead_hides_no_dropped_rows(spark, tmp_path):
     out = {r.window_start: (r.trips, r.rows_dropped_late) for r in jobs.late_rows_watermark(spark, landing, root).collect()}
     assert out.keys() == {T0 + i * month for i in range(5)} and out[T0] == (1, 0)
     assert all(sum(out[T0 + i * month]) == 10 for i in range(1, 5)) and out[T0 + 4 * month] == (0, 10)
+
+
+def test_each_silence_of_a_busy_zone_is_reported_once(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "root")
+    spark.createDataFrame([], RAW_SCHEMAS["yellow_trips"]).write.parquet(f"{landing}/yellow/none")
+
+    def land(name, *pickups):
+        _land(_green_rows(spark, [(f"{name}_2021-03.parquet", 1, T0 + dt.timedelta(hours=h), z) for h, z in pickups]), landing, "green", name)
+
+    def reported():
+        found = jobs.silent_zones(spark, landing, root, "3 hours", 2, "1 hour").collect()
+        return sorted((r.pickup_zone_id, (r.active_since - T0) / hour, (r.last_pickup - T0) / hour, r.trips) for r in found)
+
+    hour = dt.timedelta(hours=1)
+    # Zone 8 is not busy. The pickup a thousand hours on lies outside the month of its file.
+    land("a", (0, 7), (2, 7), (0, 8), (4, 9), (5, 9), (1000, 9))
+    assert reported() == []
+    land("b", (8, 9), (7, 7), (7.5, 7))
+    assert reported() == [(7, 0, 2, 2)]
+    assert reported() == [(7, 0, 2, 2)]
+    land("c", (20, 8))
+    assert reported() == [(7, 0, 2, 2), (7, 7, 7.5, 2), (9, 4, 8, 3)]
