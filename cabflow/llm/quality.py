@@ -1,7 +1,7 @@
 """Text quality scores from learned subword vectors.
 
 A document is the average of the vectors of its words and of its n-grams of
-three and four UTF-8 bytes (which may take in the white space beside a word),
+three and four characters (which may take in the white space beside a word),
 all hashed into one table of vectors. A softmax layer turns the average into
 class probabilities. Vectors and layer are trained together by stochastic
 gradient descent on a bounded sample of labelled documents. Because the average
@@ -47,13 +47,27 @@ class SubwordModel:
         return (self.vectors @ (self.layer[1] - self.layer[0])).astype(np.float32)
 
 
-def _grams(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram length, table entries by first byte, and which first bytes have an n-gram."""
-    inside = IS_WORD[data]
-    plain = np.where(inside, data, 0x20).astype(np.uint32)
+def characters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One number for each character of UTF-8 texts (its bytes in a row), and where each text begins among them."""
+    follows = data & 0xC0 == 0x80
+    if not follows.any():
+        return data.astype(np.uint32), bounds
+    starts = np.flatnonzero(~follows)
+    sizes = np.diff(starts, append=len(data))
+    chars = data[starts].astype(np.uint32)
+    for step in (1, 2, 3):
+        longer = np.flatnonzero(sizes > step)
+        chars[longer] = chars[longer] << np.uint32(8) | data[starts[longer] + step]
+    return chars, np.searchsorted(starts, bounds)
+
+
+def _grams(chars: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each n-gram length, table entries by first character, and which characters begin an n-gram."""
+    inside = IS_WORD[np.minimum(chars, 0xFF)]
+    plain = np.where(inside, chars, 0x20).astype(np.uint32)
     text = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
     for length in (3, 4):
-        count = len(data) - length + 1
+        count = len(chars) - length + 1
         if count <= 0:
             continue
         packed = np.full(count, length, np.uint32)
@@ -75,7 +89,7 @@ def subword_bag(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Table entries of one text and the share of each (none for a text without subwords)."""
     bounds = np.array([0, len(text)])
     entries = [_word_entries(text, bounds)[0].astype(np.int64)]
-    entries += [found[valid].astype(np.int64) for found, valid in _grams(text, bounds)]
+    entries += [found[valid].astype(np.int64) for found, valid in _grams(*characters(text, bounds))]
     together = np.concatenate(entries)
     ids, counts = np.unique(together, return_counts=True)
     return ids.astype(np.uint32), (counts / max(len(together), 1)).astype(np.float32)
@@ -86,7 +100,8 @@ def evidence_per_text(data: np.ndarray, bounds: np.ndarray, evidence: np.ndarray
     entries, first = _word_entries(data, bounds)
     sums = np.concatenate([[0.0], np.cumsum(evidence[entries], dtype=np.float64)])
     total, count = sums[first[1:]] - sums[first[:-1]], np.diff(first).astype(np.float64)
-    for found, valid in _grams(data, bounds):
+    chars, bounds = characters(data, bounds)
+    for found, valid in _grams(chars, bounds):
         edges = np.minimum(bounds, len(found))
         sums = np.concatenate([[0.0], np.cumsum(np.where(valid, evidence[found], 0), dtype=np.float64)])
         total += sums[edges[1:]] - sums[edges[:-1]]

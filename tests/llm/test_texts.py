@@ -16,6 +16,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from cabflow.llm import credentials, matrices, packing, pieces, quality, tokens
+from cabflow.llm.texts import text_bytes
 
 
 def test_quality_on_held_out_documents(spark, small):
@@ -28,6 +29,35 @@ def test_quality_on_held_out_documents(spark, small):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
 
 
+def test_characters_of_texts():
+    texts = ["", "aß", "東京 \U0001f600", "", "plain", "é"]
+    data, bounds = text_bytes(pa.array(texts))
+    chars, begin = quality.characters(data, bounds)
+    want = [int.from_bytes(c.encode()) for c in "".join(texts)]
+    assert chars.tolist() == want and np.diff(begin).tolist() == [len(t) for t in texts]
+
+
+def test_score_is_the_mean_evidence_of_words_and_character_ngrams():
+    texts = ["größe  東京 ok", "ab", "", "one two\nthree größe"]
+    evidence = np.random.default_rng(5).normal(size=1 << quality.TABLE_BITS).astype(np.float32)
+    got = quality.evidence_per_text(*text_bytes(pa.array(texts)), evidence)
+    entry_of = {}
+    for text, score in zip(texts, got, strict=True):
+        data = np.frombuffer(text.encode(), np.uint8)
+        plain, found = text.replace("\n", " "), []
+        for n, (entries, valid) in zip((3, 4), quality._grams(*quality.characters(data, np.array([0, len(data)]))), strict=False):
+            # White space may begin or end an n-gram, but not lie within.
+            starts = [i for i in range(len(text) - n + 1) if " " not in plain[i + 1 : i + n - 1]]
+            assert np.flatnonzero(valid).tolist() == starts
+            for i in starts:
+                assert entry_of.setdefault(plain[i : i + n], entries[i]) == entries[i]
+            found += entries[starts].tolist()
+        words = quality._word_entries(data, np.array([0, len(data)]))[0].tolist()
+        assert len(words) == len(text.split())
+        assert score == pytest.approx(np.mean(evidence[words + found]) if text else 0, abs=1e-5)
+    assert len(set(entry_of.values())) == len(entry_of)
+
+
 def test_quality_of_odd_documents(spark, docs, no_docs, texts):
     labels = spark.createDataFrame([(4, 1), (15, 0), (None, 1), (5, None)], "doc_id bigint, label int")
     model = quality.fit(docs, labels)
