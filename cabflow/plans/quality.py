@@ -61,33 +61,35 @@ def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame) -> list[Column]:
+    """128 bits of hash over all columns: equal for equal rows, nulls being equal to each other only."""
+    values = []
+    for name, kind in df.dtypes:
+        # Adding zero makes the two zeros one; a null leaves a hash as it was, so it is told by a flag.
+        values += [F.col(name) + F.lit(0.0) if kind == "double" else F.col(name), F.col(name).isNull()]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_digest_{seed}") for seed in (1, 2)]
+
+
 def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of each kind of dirty raw row per service and source file.
 
-    Repeated rows need a comparison of whole rows, so the raw rows are first
-    grouped by every column (nulls equal) and the per-row flags are summed
-    with the group sizes as weights; that is one shuffle of distinct rows and
-    one tiny final aggregation.
+    Repeated rows need a comparison of whole rows. Only their digests are
+    exchanged and held for it, so a task needs little memory however wide the
+    rows are. All other counts come from one pass that exchanges a row per file.
     """
-    frames = []
+    zones = _zone_ids(spark, tables_dir)
+    flagged, distinct = [], []
     for s in SERVICES:
         raw = tables.raw_trips(spark, tables_dir, s)
-        frames.append(raw.groupBy(*raw.columns).agg(_rows().alias("_copies")).withColumn("service", F.lit(s)))
-    zones = _zone_ids(spark, tables_dir)
-
-    def matched(col: str, alias: str) -> DataFrame:
-        return zones.withColumnRenamed("_zone", alias)
-
-    per_service = []
-    for s, grouped in zip(SERVICES, frames):
-        timed = tables.with_trip_times(grouped, s)
-        timed = timed.join(matched("PULocationID", "_pu"), F.col("PULocationID") == F.col("_pu"), "left")
-        timed = timed.join(matched("DOLocationID", "_do"), F.col("DOLocationID") == F.col("_do"), "left")
-        per_service.append(
+        digests = raw.select("source_file", *row_digest(raw)).distinct()
+        distinct.append(digests.groupBy("source_file").agg(_rows().alias("_distinct")).withColumn("service", F.lit(s)))
+        timed = tables.with_trip_times(raw, s)
+        for column, alias in (("PULocationID", "_pu"), ("DOLocationID", "_do")):
+            timed = timed.join(zones.withColumnRenamed("_zone", alias), F.col(column) == F.col(alias), "left")
+        flagged.append(
             timed.select(
-                "service",
+                F.lit(s).alias("service"),
                 "source_file",
-                "_copies",
                 F.col("VendorID").isNull().alias("dispatch_missing"),
                 F.col("pickup_datetime").isNull().alias("pickup_missing"),
                 (F.col("passenger_count") == 0).alias("zero_passengers"),
@@ -102,24 +104,11 @@ def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                 (F.col("_pu").isNull() | F.col("_do").isNull()).alias("zone_unmatched"),
             )
         )
-    flags = [
-        "dispatch_missing",
-        "pickup_missing",
-        "zero_passengers",
-        "zero_distance",
-        "negative_fare",
-        "pickup_outside_month",
-        "dropoff_before_pickup",
-        "zone_unmatched",
-    ]
-    weighted = [
-        F.sum(F.when(F.col(f), F.col("_copies")).otherwise(0)).cast("bigint").alias(f) for f in flags
-    ]
-    return (
-        union_services(*per_service)
-        .groupBy("service", "source_file")
-        .agg(F.sum("_copies").cast("bigint").alias("rows"), *weighted, _rows().alias("_distinct"))
-        .select("service", "source_file", "rows", *flags, (F.col("rows") - F.col("_distinct")).alias("repeated_rows"))
+    rows = union_services(*flagged)
+    flags = [c for c in rows.columns if c not in ("service", "source_file")]
+    counts = rows.groupBy("service", "source_file").agg(_rows().alias("rows"), *[F.count_if(f).alias(f) for f in flags])
+    return counts.join(union_services(*distinct), ["service", "source_file"]).select(
+        "service", "source_file", "rows", *flags, (F.col("rows") - F.col("_distinct")).alias("repeated_rows")
     )
 
 

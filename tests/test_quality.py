@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from cabflow.operators.positions import with_source_row_index
 from cabflow.plans import quality
+from cabflow.schemas import RAW_SCHEMAS
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -114,3 +115,22 @@ def test_split_works_when_one_side_is_empty(spark, small, tmp_path, reason):
     valid, quarantined = quality.split_valid_and_quarantined(rows, str(tmp_path / "split"))
     assert (valid.count(), quarantined.count()) == ((20, 0) if reason == "valid" else (0, 20))
     assert "pickup_text" in quarantined.columns
+
+
+def test_repeated_rows_are_told_by_digests(spark, tmp_path):
+    rows = [(None, 1, 0.0), (1, None, 0.0), (1, None, -0.0), (1, None, None), (1, None, None)]
+    some = spark.createDataFrame(rows, "VendorID bigint, PULocationID bigint, fare_amount double")
+    for service in ("green", "yellow"):
+        columns = [
+            F.lit(f"{service}_tripdata_2021-01.parquet").alias(f.name) if f.name == "source_file"
+            else F.col(f.name) if f.name in some.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in RAW_SCHEMAS[f"{service}_trips"]
+        ]
+        some.select(*columns).write.parquet(f"{tmp_path}/{service}_trips.parquet")
+    spark.createDataFrame([(1, "a", "b", "c")], "locationid bigint, borough string, zone string, service_zone string").write.parquet(
+        f"{tmp_path}/taxi_zones.parquet"
+    )
+    report = quality.trip_quality_report(spark, str(tmp_path))
+    assert {(r.service, r.rows, r.repeated_rows) for r in report.collect()} == {("green", 5, 2), ("yellow", 5, 2)}
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "fare_amount" in line]
