@@ -266,14 +266,16 @@ def classify_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_valid_and_quarantined(classified: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write valid rows and quarantined rows (with reason) in one pass; return both tables.
+    """Write valid rows and quarantined rows (with reason); return both tables.
 
-    Both land under ``root`` as the two partitions of one write, so each raw
-    row lands in exactly one of them and a rerun into the same ``root``
-    replaces both.
+    Each has its own folder under ``root`` and its own write. So tasks pass
+    rows on as they come, and need not sort them by outcome first. Each raw row
+    lands in exactly one of the two, and a rerun into the same ``root`` replaces
+    both.
     """
-    outcome = F.when(F.col("reason") == "valid", "valid").otherwise("quarantined")
-    classified.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(root)
+    is_valid = F.col("reason") == "valid"
+    for outcome, chosen in (("valid", is_valid), ("quarantined", ~is_valid)):
+        classified.where(chosen).write.mode("overwrite").parquet(f"{root}/outcome={outcome}")
     spark = classified.sparkSession
     schema = T.StructType([*classified.schema.fields, T.StructField("outcome", T.StringType())])
     written = spark.read.schema(schema).parquet(root)

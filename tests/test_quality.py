@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cabflow.operators.positions import with_source_row_index
@@ -134,3 +135,16 @@ def test_repeated_rows_are_told_by_digests(spark, tmp_path):
     assert {(r.service, r.rows, r.repeated_rows) for r in report.collect()} == {("green", 5, 2), ("yellow", 5, 2)}
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "fare_amount" in line]
+
+
+def test_quarantine_does_not_sort_rows_by_outcome(spark, tmp_path, monkeypatch):
+    def sorting(*_):
+        raise AssertionError("a write with partition columns sorts all rows of a task")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorting)
+    rows = spark.range(6).select(
+        F.when(F.col("id") < 4, "valid").otherwise("bad_distance").alias("reason"),
+        F.lit("a").alias("pickup_text"), F.lit("b").alias("dropoff_text"), "id",
+    )
+    valid, quarantined = quality.split_valid_and_quarantined(rows, str(tmp_path / "split"))
+    assert sorted(r.id for r in valid.collect()) == [0, 1, 2, 3] and quarantined.count() == 2
