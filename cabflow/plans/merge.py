@@ -7,6 +7,9 @@ row that comes first in the survivor order over all batches. Delivering a
 batch again replaces its own folder, and rows that are merged twice change
 nothing. :func:`compact_store` folds all batches into a new store.
 
+The store holds each row's source values once, as the order it won by, and the
+staging columns are worked out from them when it is read.
+
 Survivors carry both ends' zone attributes and ``in_fact``, which tells whether
 both ends are known zones; the trip fact is the ``in_fact`` rows. Survivors
 with unknown zones are kept because a row of the same key from another batch
@@ -38,6 +41,12 @@ BATCH = "batch"
 MERGE_KEY = ["service_type", "tripid"]
 _ZONE_COLUMNS = [f"{end}_{c}" for end in ("pickup", "dropoff") for c in ZONE_ATTRIBUTES]
 STORE_COLUMNS = [*STAGING_COLUMNS, "service_type", *_ZONE_COLUMNS, "in_fact", "_order"]
+STORED_COLUMNS = [*MERGE_KEY, "vendorid", "pickup_datetime", *_ZONE_COLUMNS, "in_fact", "_order"]
+
+
+def with_source_values(rows: DataFrame) -> DataFrame:
+    """Add the source values that ``_order`` compares, under their own names."""
+    return rows.select("*", *[F.col(f"_order.v{i}").alias(c) for i, c in enumerate(SURVIVOR_ORDER)])
 
 
 def staged_survivors(sources: DataFrame) -> DataFrame:
@@ -47,15 +56,9 @@ def staged_survivors(sources: DataFrame) -> DataFrame:
     order, typed as the staging views type it, with ``service_type`` and the
     ``_order`` it won by.
     """
-    rows = drop_null_vendor(sources).withColumn("_order", survivor_order())
-    first = rows.groupBy("service", *STAGING_KEY).agg(
-        F.min(F.struct(F.col("_order"), *[F.col(c) for c in SURVIVOR_ORDER])).alias("_first")
-    )
-    first = first.select(
-        "service", *STAGING_KEY, F.col("_first._order").alias("_order"), *[F.col(f"_first.{c}") for c in SURVIVOR_ORDER]
-    )
+    first = drop_null_vendor(sources).groupBy("service", *STAGING_KEY).agg(F.min(survivor_order()).alias("_order"))
     label = F.when(F.col("service") == "green", SERVICE_LABELS["green"]).otherwise(SERVICE_LABELS["yellow"])
-    return typed_staging(first.withColumn("service_type", label), ("service_type", "_order"))
+    return typed_staging(with_source_values(first).withColumn("service_type", label), ("service_type", "_order"))
 
 
 def with_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
@@ -72,18 +75,19 @@ def with_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
 def merge_into_store(store: str, incoming: DataFrame, batch: str) -> None:
     """Write store-shaped rows as ``batch``, replacing what an earlier attempt left of it."""
     (
-        incoming.select(*STORE_COLUMNS).withColumn(BATCH, F.lit(batch))
+        incoming.select(*STORED_COLUMNS).withColumn(BATCH, F.lit(batch))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(store)
     )
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """One row per trip key: the first in the survivor order over all batches."""
-    rest = [c for c in STORE_COLUMNS if c not in (*MERGE_KEY, "_order")]
-    best = spark.read.parquet(store).groupBy(*MERGE_KEY).agg(
-        F.min(F.struct("_order", *rest)).alias("_best")
-    )
-    return best.select(*MERGE_KEY, "_best.*").select(*STORE_COLUMNS)
+    rest = [c for c in STORED_COLUMNS if c not in (*MERGE_KEY, "_order")]
+    # Half as many bytes of each key are exchanged.
+    rows = spark.read.parquet(store).withColumn("tripid", F.unhex("tripid"))
+    best = rows.groupBy(*MERGE_KEY).agg(F.min(F.struct("_order", *rest)).alias("_best")).select("service_type", "_best.*")
+    sources = with_source_values(best).withColumnRenamed("pickup_datetime", "tpep_pickup_datetime")
+    return typed_staging(sources, ("service_type", *_ZONE_COLUMNS, "in_fact", "_order")).select(*STORE_COLUMNS)
 
 
 def compact_store(spark: SparkSession, store: str, out: str, batch: str = "compacted") -> None:
