@@ -1,7 +1,9 @@
 """Removal of byte strings that already occur in earlier documents, by sorting suffixes.
 
-The suffixes of all documents are ordered as far as a repeat must reach, with a
-difference cover modulo 3. Positions that leave remainder 1 or 2 are the
+Suffixes are ordered as far as a repeat must reach. For long repeats only those
+with a part that another document has too are sorted, see
+:mod:`cabflow.llm.anchors`. Parts of short repeats are in most documents, so
+there all suffixes are ordered, with a difference cover modulo 3. Positions that leave remainder 1 or 2 are the
 sample. Triples of short strings are sorted and named by their order, then
 triples of those names, and so on: each round triples the bytes that a name
 stands for, until names reach over all but the last two to four bytes of a
@@ -20,14 +22,15 @@ slice of documents sends on only the copies of its smallest document.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabflow.llm.anchors import SHORTEST_ANCHORED, Runs, repeated_runs
 from cabflow.llm.texts import (
     documents,
     row_texts,
@@ -223,19 +226,27 @@ def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "position"]).filter(pa.array((docs > first) | (columns[0] == _SETTLED)))
 
 
-def _cut(length: int):
+def _single(marks: pa.Table) -> Runs:
+    """Marks of single strings."""
+    return Runs(marks["doc_id"].to_numpy(), marks["position"].to_numpy(), np.ones(len(marks), np.int64))
+
+
+def _packed(marks: pa.Table) -> Runs:
+    return Runs.joined([Runs.read(row) for row in marks.to_pylist()])
+
+
+def _cut(length: int, read: Callable[[pa.Table], Runs]):
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        docs, positions = marks["doc_id"].to_numpy(), marks["position"].to_numpy()
-        order = np.argsort(docs, kind="stable")
-        docs, positions = docs[order], positions[order]
+        found = read(marks)
+        found = found[np.argsort(found.docs, kind="stable")]
         rows = []
         for chunk in text_chunks(iter(texts.combine_chunks().to_batches())):
             data, bounds = text_bytes(chunk.column("text"))
             for number, begin, end in zip(chunk.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
-                own = np.unique(positions[np.searchsorted(docs, number) : np.searchsorted(docs, number, side="right")])
+                own = found[slice(*np.searchsorted(found.docs, [number, number + 1]))]
                 change = np.zeros(end - begin + 1, np.int32)
-                change[own] += 1
-                change[own + length] -= 1
+                np.add.at(change, own.starts, 1)
+                np.add.at(change, own.starts + own.sizes + length - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 kept = data[begin:end][~gone].tobytes()
@@ -266,9 +277,22 @@ def without_repeated_strings(docs: DataFrame, length: int = REPEATED_BYTES) -> D
     """
     if length < SHORTEST:
         raise ValueError(f"repeats have at least {SHORTEST} bytes")
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(slice_count(docs.sparkSession))).cast("int")
+    slices = slice_count(docs.sparkSession)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(slices)).cast("int")
     rows = with_row_numbers(docs)
     texts = row_texts(rows)
+    if length >= SHORTEST_ANCHORED:
+        marks, read = repeated_runs(texts, part, slices, length).groupBy("part"), _packed
+    else:
+        marks, read = _repeats_of_all_suffixes(texts, part, length).groupBy(part.alias("part")), _single
+    cut = texts.groupBy(part.alias("part")).cogroup(marks).applyInArrow(
+        _cut(length, read), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string"
+    )
+    return with_own_ids(cut, rows)
+
+
+def _repeats_of_all_suffixes(texts: DataFrame, part: Column, length: int) -> DataFrame:
+    """(doc_id, position) of strings that also start in a smaller document, with every suffix sorted."""
     sample = (length - 2) // 3 * 3
     pack = min(PACK, sample // 3)
     triple, reach = "doc_id bigint, position int, a bigint, b bigint, c bigint", 3 * pack
@@ -280,14 +304,10 @@ def without_repeated_strings(docs: DataFrame, length: int = REPEATED_BYTES) -> D
     keys = texts.groupBy(part.alias("part")).cogroup(names.groupBy(part.alias("part"))).applyInArrow(
         _window_keys(length, reach), "a int, b bigint, c bigint, doc_id bigint, position int"
     )
-    marks = (
+    return (
         keys.repartition("a", "b", "c").sortWithinPartitions("a", "b", "c", "doc_id")
         .mapInArrow(_seen_before, "doc_id bigint, position int")
     )
-    cut = texts.groupBy(part.alias("part")).cogroup(marks.groupBy(part.alias("part"))).applyInArrow(
-        _cut(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string"
-    )
-    return with_own_ids(cut, rows)
 
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
