@@ -27,6 +27,7 @@ from cabflow.llm.texts import mixed, text_bytes, text_chunks
 SHORTEST_ANCHORED = 32  # parts of shorter strings are in most documents
 SUFFIXES_A_SORT = 1_000_000
 STRETCH_BYTES = 1 << 26
+CHUNK_BYTES = 1 << 17  # numbers for every byte of a chunk stay in the processor's cache
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20210102).integers(1, 2**63, 256, dtype=np.uint64)
@@ -109,11 +110,17 @@ def anchored_runs(docs: np.ndarray, data: np.ndarray, bounds: np.ndarray, length
 
 
 def _chunks(texts: pa.Table, length: int) -> Iterator[tuple]:
-    for chunk in text_chunks(iter(texts.combine_chunks().to_batches())):
+    for chunk in text_chunks(iter(texts.combine_chunks().to_batches()), CHUNK_BYTES):
         data, bounds = text_bytes(chunk.column("text"))
         yield data, *anchored_runs(chunk.column("doc_id").to_numpy(), data, bounds, length)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Each value once, ascending."""
+    ordered = np.sort(values)
+    return ordered[np.diff(ordered, prepend=ordered[:1] + ordered.dtype.type(1)) != 0]
+
+
 def _by_bucket(anchors: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order of the anchors by bucket, the buckets there are, and where each begins in that order."""
     bucket = (anchors % np.uint64(buckets)).astype(np.int32)
@@ -128,8 +135,8 @@ def _short(anchors: np.ndarray) -> np.ndarray:
 
 def _anchor_keys(length: int, buckets: int):
     def keys(part: tuple, texts: pa.Table) -> pa.Table:
-        found = [np.unique(anchors) for *_, anchors in _chunks(texts, length)]
-        anchors = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+        found = [anchors for *_, anchors in _chunks(texts, length)]
+        anchors = _distinct(np.concatenate(found)) if found else np.zeros(0, np.uint64)
         order, present, begin = _by_bucket(anchors, buckets)
         rows = []
         for bucket, at in zip(present.tolist(), np.split(order, begin[1:]), strict=False):
@@ -146,9 +153,9 @@ def _shared_keys(table: pa.Table) -> pa.Table:
     keys = [
         np.cumsum(np.frombuffer(pa.decompress(r["keys"], 4 * r["runs"], "zstd", asbytes=True), "<u4"), dtype=np.uint32) for r in rows
     ]
-    every = np.sort(np.concatenate([np.unique(k) for k in keys]))
-    shared = np.unique(every[1:][every[1:] == every[:-1]])
-    bits = [np.packbits(np.isin(k, shared)).tobytes() for k in keys]
+    every = np.sort(np.concatenate([_distinct(k) for k in keys]))
+    shared = _distinct(every[1:][every[1:] == every[:-1]])
+    bits = [np.packbits(np.searchsorted(shared, k, side="right") > np.searchsorted(shared, k)).tobytes() for k in keys]
     return _table([(r["slice"], r["bucket"], b) for r, b in zip(rows, bits, strict=True)], _SHARED)
 
 

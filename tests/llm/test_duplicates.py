@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from cabflow.llm import exact, simhash, suffixes, windows
+from cabflow.llm import anchors, exact, simhash, suffixes, windows
 from cabflow.llm.components import component_labels
 from cabflow.llm.exact import CountingQuotientFilter
 
@@ -163,3 +163,14 @@ def test_nothing_in_nothing_out(no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
     assert windows.without_repeated_passages(no_docs).count() == 0
     assert suffixes.without_repeated_strings(no_docs).count() == 0
+
+
+def test_only_shared_stretches_are_sent_on():
+    """Of texts made up for this test, only what two of them share leaves its slice of documents."""
+    rng = np.random.default_rng(6)
+    texts = ["".join(map(chr, rng.integers(97, 123, 5000))) for _ in range(20)]
+    texts[7] = texts[7][:2000] + texts[3][1000:1400] + texts[7][2400:]
+    table = pa.table({"doc_id": list(range(20)), "text": texts})
+    sent = anchors._stretches(50, 8)((pa.scalar(0),), table, anchors._SHARED.empty_table())
+    runs = anchors.Runs.joined([anchors.Runs.read(row) for row in sent.to_pylist()])
+    assert set(runs.docs) == {3, 7} and 351 <= runs.sizes.sum() / 2 < 500
