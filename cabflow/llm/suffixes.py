@@ -22,6 +22,7 @@ slice of documents sends on only the copies of its smallest document.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -45,6 +46,8 @@ from cabflow.llm.texts import (
 REPEATED_BYTES = 50
 PACK = 6  # most bytes in one sorted number
 SHORTEST = 5  # one byte in each number of a triple, and two for the shift
+FEWEST_SLICES = 8
+BYTES_A_MESSAGE = 1 << 14
 
 
 def _within(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -265,6 +268,17 @@ _CUT = pa.schema(
 )
 
 
+def _slices(texts: DataFrame) -> int:
+    """Into how many slices the documents are dealt.
+
+    Every slice sends every other a message. So that their number stays in
+    proportion to the text, each gets some kilobytes of it, however many
+    partitions an exchange has.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(slice_count(texts.sparkSession), max(FEWEST_SLICES, math.isqrt(size // BYTES_A_MESSAGE)))
+
+
 def without_repeated_strings(docs: DataFrame, length: int = REPEATED_BYTES) -> DataFrame:
     """Each document without the strings of ``length`` bytes that also start in a smaller ``doc_id``.
 
@@ -277,10 +291,10 @@ def without_repeated_strings(docs: DataFrame, length: int = REPEATED_BYTES) -> D
     """
     if length < SHORTEST:
         raise ValueError(f"repeats have at least {SHORTEST} bytes")
-    slices = slice_count(docs.sparkSession)
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(slices)).cast("int")
     rows = with_row_numbers(docs)
     texts = row_texts(rows)
+    slices = _slices(texts)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(slices)).cast("int")
     if length >= SHORTEST_ANCHORED:
         marks, read = repeated_runs(texts, part, slices, length).groupBy("part"), _packed
     else:

@@ -174,3 +174,16 @@ def test_only_shared_stretches_are_sent_on():
     sent = anchors._stretches(50, 8)((pa.scalar(0),), table, anchors._SHARED.empty_table())
     runs = anchors.Runs.joined([anchors.Runs.read(row) for row in sent.to_pylist()])
     assert set(runs.docs) == {3, 7} and 351 <= runs.sizes.sum() / 2 < 500
+
+
+def test_messages_between_slices_stay_in_proportion_to_the_text(docs, texts, monkeypatch):
+    seen, find = [], suffixes.repeated_runs
+
+    def run(found, part, slices, length):
+        seen.append(slices)
+        return find(found, part, slices, length)
+
+    monkeypatch.setattr(suffixes, "repeated_runs", run)
+    monkeypatch.setattr(suffixes, "slice_count", lambda spark: 4 * 500)
+    suffixes.without_repeated_strings(docs)
+    assert 1 < seen[0] ** 2 <= max(64, sum(len((t or "").encode()) for t in texts.values()) / 10_000)
