@@ -116,3 +116,13 @@ def test_each_silence_of_a_busy_zone_is_reported_once(spark, tmp_path):
     assert reported() == [(7, 0, 2, 2)]
     land("c", (20, 8))
     assert reported() == [(7, 0, 2, 2), (7, 7, 7.5, 2), (9, 4, 8, 3)]
+
+
+def test_seen_trips_are_kept_on_disk(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "root")
+    spark.createDataFrame([], RAW_SCHEMAS["yellow_trips"]).write.parquet(f"{landing}/yellow/none")
+    _land(_green_rows(spark, [("g1", 1, T0, 7), ("g1", 1, T0, 7)]), landing, "green", "g1")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert jobs.dedupe_trips(spark, landing, root).count() == 1
+    assert "RocksDB" in (tmp_path / "root/checkpoints/dedupe/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
