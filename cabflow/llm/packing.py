@@ -135,20 +135,18 @@ def in_sequences(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("pieces").alias("n")).collect()}
     plan = pieces.sparkSession.sparkContext.broadcast(places(pack_patterns(histogram, size)))
     up_to = F.sum("pieces").over(Window.partitionBy("length").orderBy("task"))
-    ranked = pieces.join(
-        counts.select("length", "task", (up_to - F.col("pieces")).alias("earlier")), ["length", "task"]
-    ).withColumn("rank", F.col("earlier") + F.col("task_rank"))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = plan.value.find(batch.column("length").to_numpy(), batch.column("rank").to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(sequence), pa.array(offset)], [*batch.schema.names, "sequence_id", "offset"]
-            )
-
-    kept = ranked.select(*(c for c in pieces.columns if c not in ("task", "task_rank")), "rank")
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(place, f"{fields}, sequence_id bigint, offset bigint").drop("rank")
+    # At most one row for each length and task. The pieces with their ids stay where they are.
+    earlier = F.broadcast(counts.select("length", "task", (up_to - F.col("pieces")).alias("earlier")))
+    ranked = pieces.join(earlier, ["length", "task"])
+
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        found = plan.value.find(length.to_numpy(), rank.to_numpy())
+        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in found], ["sequence_id", "offset"])
+
+    kept = [c for c in pieces.columns if c not in ("task", "task_rank")]
+    placed = ranked.select(*kept, place("length", F.col("earlier") + F.col("task_rank")).alias("place"))
+    return placed.select(*kept, "place.sequence_id", "place.offset")
 
 
 def pack(docs: DataFrame, vocabulary: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:

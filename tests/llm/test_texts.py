@@ -137,6 +137,16 @@ def test_packing(docs, no_docs, texts):
     assert packing.pack(no_docs).count() == 0
 
 
+def test_token_ids_are_not_exchanged(spark, docs):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        plan = packing.pack(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ids" in plan and "SortMergeJoin" not in plan
+
+
 def test_plan_is_tight_and_complete():
     rng = np.random.default_rng(2)
     lengths, counts = np.unique(np.minimum(rng.geometric(1 / 500, 30_000), 2048), return_counts=True)
