@@ -32,6 +32,7 @@ TEST_MONTHS = ("2021-11", "2021-12")
 MAX_TRIP_SECONDS = 3 * 3600
 MAX_TRIP_MILES = 100.0
 QUANTILE_ACCURACY = 10_000
+TRAINING_ROWS_A_TASK = 500_000
 
 _RAW_COLUMNS = [
     "pickup_datetime",
@@ -118,13 +119,25 @@ def regression_pipeline(
     return Pipeline(stages=stages)
 
 
+def evenly_dealt(train: DataFrame, most: int = TRAINING_ROWS_A_TASK) -> DataFrame:
+    """Deal the rows out anew if a task would hold more than ``most`` of them.
+
+    A row takes many times its size in the file once its features are laid out.
+    """
+    sizes = train.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("rows"))
+    largest, rows = sizes.agg(F.max("rows"), F.sum("rows")).first()
+    if (largest or 0) <= most:
+        return train
+    return train.repartition(max(train.sparkSession.sparkContext.defaultParallelism, -(-rows // most)))
+
+
 def fit_on_train(pipeline: Pipeline, rows: DataFrame, path: str) -> PipelineModel:
     """Fit on the training split only, keep the columns it learns from for the passes, save the model."""
     stages = pipeline.getStages()
     used = {c for stage in stages if stage.hasParam("inputCols") for c in stage.getInputCols()}
     used.add(stages[-1].getLabelCol())
     train = rows.where(F.col("split") == "train").select(*[c for c in rows.columns if c in used])
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = evenly_dealt(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = pipeline.fit(train)
     finally:

@@ -113,3 +113,11 @@ def test_zone_clusters_assign_nearest_centre(spark, folder):
         assert r.distance_to_centre == pytest.approx(d[r.cluster], abs=1e-9)
         assert r.peak_hour_of_week == int(np.argmax(vec[r.zone_id]))
     assert set(learning.kmeans_zone_profiles(spark, folder).columns) >= {"zone_id", "cluster"}
+
+
+def test_training_rows_are_dealt_out_evenly(spark):
+    rows = spark.range(0, 1000, 1, 1)
+    assert learning.evenly_dealt(rows, 1000).rdd.getNumPartitions() == 1
+    sizes = [len(part) for part in learning.evenly_dealt(rows, 50).rdd.glom().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 60
+    assert learning.evenly_dealt(rows.limit(0), 50).count() == 0
