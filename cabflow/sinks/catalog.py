@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.session import table_dir
@@ -35,20 +37,27 @@ def materialize_table(df: DataFrame, name: str, partition_by: tuple[str, ...] =
     return spark.table(name)
 
 
-def publish_table(df: DataFrame, name: str) -> DataFrame:
+def shown_table(spark: SparkSession, name: str) -> str | None:
+    """Which of its two stored tables the published ``name`` shows now; None before the first."""
+    if not spark.catalog.tableExists(name):
+        return None
+    text = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}["View Text"]
+    return next(t for t in (f"{name}_a", f"{name}_b") if re.search(rf"\b{re.escape(t)}\b", text))
+
+
+def publish_table(df: DataFrame, name: str, query: str = "SELECT * FROM {stored}") -> DataFrame:
     """Show ``df`` under ``name`` from one moment to the next: readers find the rows before or after, never between.
 
     ``name`` is a view over one of two stored tables. The one not shown is
     written in full, then the view changes over, and the other is emptied.
+    ``query`` is what the view says of the ``{stored}`` table.
     """
     spark = df.sparkSession
-    new, old, shown = f"{name}_a", f"{name}_b", ""
-    if spark.catalog.tableExists(name):
-        shown = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}["View Text"]
-    if shown.endswith(new):
+    new, old, shown = f"{name}_a", f"{name}_b", shown_table(spark, name)
+    if shown == new:
         new, old = old, new
     stored = materialize_table(df, new)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {new}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query.format(stored=new)}")
     if shown:
         materialize_table(stored.limit(0), old)
     return spark.table(name)
