@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,14 @@ def test_sessions_split_at_thirty_minutes(spark, tmp_path):
     ]
 
 
+def test_sessions_keep_one_row_a_zone_and_half_hour(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    spark.createDataFrame([], RAW_SCHEMAS["yellow_trips"]).write.parquet(f"{landing}/yellow/none")
+    _land(_green_rows(spark, [("g1", 1, T0 + dt.timedelta(minutes=m), 7) for m in range(120)]), landing, "green", "g1")
+    assert [r.trips for r in jobs.zone_activity_sessions(spark, landing, out).collect()] == [120]
+    assert sum(spark.read.parquet(p).count() for p in glob.glob(f"{out}/*/batch_id=*")) == 4
+
+
 def test_bronze_rejects_mistyped_file_and_resumes_without_doubles(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "root")
     spark.createDataFrame([], RAW_SCHEMAS["yellow_trips"]).write.parquet(f"{landing}/yellow/none")
