Waiting cabs: exchange the events of a slice once

Symptom: cab_waiting_times shuffled 79 MB and read back 108 MB for 420,000 trips, several times what it reads.
Evidence: events were exchanged by moment to count them, checkpointed, then exchanged by slice of time once for the summaries and once more for the join with the starts.
Fix: events go straight to the partition of their slice, which summaries and matches both read; each slice counts its own moments, and no checkpoint is written. Trips without a service or zone are left out instead of failing the job.
Effect: at 1 GB of input CPU 2383 -> 1830 s, shuffle 5.91 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 45 -> 47 s, peak JVM execution memory of a task 680 -> 713 MB; at 6 GB of input CPU 5988 -> 4391 s, shuffle 23.45 -> 16.46 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.19 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2384 -> 1821 s, shuffle 5.72 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 713 -> 713 MB.

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.timestamps import wallclock_as_instant
 from cabflow.plans.models import fact_from_tables
-from cabflow.session import shared_dir
 
 MAX_WAIT_SECONDS = 1800
 SLICE_SECONDS = 86_400
@@ -32,39 +31,33 @@ def _micros(time: str) -> Column:
 
 
 def cab_events(fact: DataFrame, max_wait: int, slice_length: int) -> DataFrame:
-    """Counts of drop-offs (``cabs``) and pickups by service, zone and moment, dealt out to slices of time.
+    """Drop-offs (``is_cab``) and pickups by service, zone and moment, dealt out to slices of time.
 
-    Cabs that can still be waiting when their slice ends also come, as ``carried``, in the next one.
+    Cabs that can still be waiting when their slice ends also come in the next
+    one. The rows of a slice lie in one partition, so that grouping or joining
+    by slice moves none of them again.
     """
     trips = fact.select("service_type", "pickup_zone_id", "dropoff_zone_id", _micros("pickup_datetime").alias("start"), _micros("dropoff_datetime").alias("end"))
     trips = trips.where(F.col("end") > F.col("start"))
     ends = F.array(
-        F.struct(F.col("dropoff_zone_id").alias("zone_id"), F.col("end").alias("at"), F.lit(1).alias("cabs")),
-        F.struct(F.col("pickup_zone_id").alias("zone_id"), F.col("start").alias("at"), F.lit(0).alias("cabs")),
+        F.struct(F.col("dropoff_zone_id").alias("zone_id"), F.col("end").alias("at"), F.lit(True).alias("is_cab")),
+        F.struct(F.col("pickup_zone_id").alias("zone_id"), F.col("start").alias("at"), F.lit(False).alias("is_cab")),
     )
-    moments = (
-        trips.select("service_type", F.inline(ends))
-        .groupBy(*_ZONE, "at")
-        .agg(F.sum("cabs").alias("cabs"), (F.count(F.lit(1)) - F.sum("cabs")).alias("pickups"))
-        .withColumns({"slice": F.floor(F.col("at") / slice_length), "carried": F.lit(False)})
-    )
-    late = (F.col("cabs") > 0) & (F.col("at") >= (F.col("slice") + 1) * slice_length - max_wait)
-    carried = moments.where(late).withColumns(
-        {"slice": F.col("slice") + 1, "carried": F.lit(True), "pickups": F.lit(0).cast("bigint")}
-    )
-    return moments.unionByName(carried)
+    until = F.when(F.col("is_cab"), F.col("at") + max_wait).otherwise(F.col("at"))
+    slices = F.sequence(F.floor(F.col("at") / slice_length), F.floor(until / slice_length))
+    events = trips.select("service_type", F.inline(ends)).where("service_type IS NOT NULL AND zone_id IS NOT NULL")
+    return events.select("*", F.explode(slices).alias("slice")).repartition(*_ZONE, "slice")
 
 
 class Moments:
     """The events of one slice in order of time; cabs are numbered as they come."""
 
-    def __init__(self, events: pa.Table, max_wait: int) -> None:
-        events = events.sort_by("at")
-        at, cabs, pickups = (events[c].to_numpy() for c in ("at", "cabs", "pickups"))
-        dropped, asked = cabs > 0, pickups > 0
-        self.cab_times, self.carried = at[dropped], events["carried"].to_numpy()[dropped]
-        self.arrived = np.cumsum(cabs[dropped])
-        self.pickup_times, self.pickups = at[asked], pickups[asked]
+    def __init__(self, events: pa.Table, start: int, max_wait: int) -> None:
+        at, is_cab = events["at"].to_numpy(), events["is_cab"].to_numpy()
+        self.cab_times, cabs = np.unique(at[is_cab], return_counts=True)
+        self.pickup_times, self.pickups = np.unique(at[~is_cab], return_counts=True)
+        self.carried = self.cab_times < start
+        self.arrived = np.cumsum(cabs)
         arrived = np.concatenate([[0], self.arrived])
         self.gone = arrived[np.searchsorted(self.cab_times, self.pickup_times - max_wait)]
         self.here = arrived[np.searchsorted(self.cab_times, self.pickup_times, side="right")]
@@ -88,8 +81,8 @@ def _summary(max_wait: int, slice_length: int):
     """How many cabs are gone at the end of a slice, for the least and the most that can be gone at its start."""
 
     def summary(key: tuple, events: pa.Table) -> pa.Table:
-        moments = Moments(events, max_wait)
         start = key[2].as_py() * slice_length
+        moments = Moments(events, start, max_wait)
         most = moments.first_before(start)
         low, high = (int(moments.taken(n)[1][-1]) if len(moments.pickups) else n for n in (0, most))
         values = [*(k.as_py() for k in key), int(moments.pickups.sum()), low, high, moments.first_before(start + slice_length - max_wait)]
@@ -110,11 +103,11 @@ def _chain(slices: pa.Table) -> pa.Table:
     return slices.select([*_ZONE, "slice"]).append_column("gone", pa.array(starts, pa.int64()))
 
 
-def _match(max_wait: int):
+def _match(max_wait: int, slice_length: int):
     """Drop-offs, cabs taken and their waits by hour of the drop-off."""
 
     def match(key: tuple, events: pa.Table) -> pa.Table:
-        moments = Moments(events, max_wait)
+        moments = Moments(events, key[2].as_py() * slice_length, max_wait)
         hour = moments.cab_times // _HOUR % 24
         drops, taken, waited = (np.zeros(24, np.int64) for _ in range(3))
         own = ~moments.carried
@@ -150,9 +143,8 @@ def cab_waiting_times(fact: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS,
     """
     if max_wait_seconds > slice_seconds:
         raise ValueError("cabs cannot wait longer than a slice of time lasts")
-    shared_dir(fact.sparkSession)
     max_wait, length = max_wait_seconds * _SECOND, slice_seconds * _SECOND
-    events = cab_events(fact, max_wait, length).checkpoint()
+    events = cab_events(fact, max_wait, length)
     slices = events.groupBy(*_ZONE, "slice").applyInArrow(
         _summary(max_wait, length),
         "service_type string, zone_id bigint, slice bigint, pickups bigint, low bigint, high bigint, before bigint",
@@ -161,7 +153,7 @@ def cab_waiting_times(fact: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS,
     hours = (
         events.join(starts, [*_ZONE, "slice"])
         .groupBy(*_ZONE, "slice")
-        .applyInArrow(_match(max_wait), "service_type string, zone_id bigint, hour int, dropoffs bigint, taken bigint, waited bigint")
+        .applyInArrow(_match(max_wait, length), "service_type string, zone_id bigint, hour int, dropoffs bigint, taken bigint, waited bigint")
     )
     return hours.groupBy(*_ZONE, "hour").agg(
         F.sum("dropoffs").alias("dropoffs"), F.sum("taken").alias("taken"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict, deque
 
 import pytest
@@ -63,6 +64,20 @@ def test_waiting_over_the_fact(spark, small):
     assert _got(run_cab_waiting_times(spark, small)) == _queues([tuple(r) for r in fact.collect()], 1800)
 
 
+def test_events_are_exchanged_once(spark, tiny):
+    waits = run_cab_waiting_times(spark, tiny)
+    waits.collect()
+    plan = waits._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    moved = re.findall(r"(ReusedExchange \[.*)?Exchange hashpartitioning\(service_type#\d+, zone_id#\d+L, slice#\d+L, \d+\), REPARTITION_BY_COL", plan)
+    assert sorted(map(bool, moved)) == [False, True]
+
+
+def test_trips_without_a_zone_or_service_wait_nowhere(spark):
+    first, end = dt.datetime(2021, 3, 13, 23, 50), dt.datetime(2021, 3, 13, 23, 55)
+    trips = [("Green", None, 1, first, end), (None, 1, 1, first, end), ("Green", 1, None, end, end + dt.timedelta(minutes=10))]
+    assert _got(cab_waiting_times(spark.createDataFrame(trips, COLUMNS))) == {("Green", 1, 23): (1, 1, 0.0)}
+
+
 def test_waits_longer_than_a_slice_are_refused(spark):
     with pytest.raises(ValueError, match="slice"):
         cab_waiting_times(spark.createDataFrame([], COLUMNS), 100, 50)
